@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hearthmart.functions.frames import literal_frame
+
 # Band code, label, first age, last age.
 AGE_BANDS: tuple[tuple[int, str, int, int], ...] = (
     (1, "young", 15, 24),
@@ -30,7 +32,7 @@ def age_band_rows() -> list[tuple[int, str, str, int, int]]:
 
 def age_band_frame(spark: SparkSession) -> DataFrame:
     """The band table as a DataFrame; it has exactly ``len(AGE_BANDS)`` rows, so it is safe to broadcast."""
-    return spark.createDataFrame(age_band_rows(), AGE_BAND_SCHEMA)
+    return literal_frame(spark, age_band_rows(), AGE_BAND_SCHEMA)
 
 
 # Payment members: key and method. NOT_PAID stands for no payment or an unknown method.
@@ -45,4 +47,4 @@ PAYMENT_SCHEMA = T.StructType([
 
 def payment_frame(spark: SparkSession) -> DataFrame:
     """The payment-method members; three rows, safe to broadcast."""
-    return spark.createDataFrame(list(PAYMENT_MEMBERS), PAYMENT_SCHEMA)
+    return literal_frame(spark, list(PAYMENT_MEMBERS), PAYMENT_SCHEMA)

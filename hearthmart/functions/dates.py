@@ -33,3 +33,8 @@ def age_at(birth: Column, reference: dt.date | str) -> Column:
     ref = F.lit(as_date(reference))
     months = months_apart(birth, ref)
     return (F.when(months >= 0, F.floor(months / 12)).otherwise(-F.floor(-months / 12))).cast("int")
+
+
+def timestamp_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal (wall-clock time, independent of any time zone)."""
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")

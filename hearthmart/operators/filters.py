@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthmart.functions.dates import as_date, as_timestamp
+from hearthmart.functions.dates import as_date, timestamp_literal
 
 
 def status_filter(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
@@ -36,7 +36,7 @@ def incremental_extract(df: DataFrame, ts_col: str, since, until=None) -> DataFr
     Deletes are not visible, and a row changed again later shows only its last state.
     The predicate reaches the Parquet scan as a pushed filter.
     """
-    cond = F.col(ts_col) >= F.lit(as_timestamp(since))
+    cond = F.col(ts_col) >= timestamp_literal(since)
     if until is not None:
-        cond = cond & (F.col(ts_col) < F.lit(as_timestamp(until)))
+        cond = cond & (F.col(ts_col) < timestamp_literal(until))
     return df.where(cond)

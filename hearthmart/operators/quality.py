@@ -40,7 +40,8 @@ def column_audit(df: DataFrame, table: str, not_null: Iterable[str], max_length:
     for c, n in max_length.items():
         checks.append((c, "max_length", F.count_if(F.length(F.col(c)) > n)))
     if not checks:
-        return df.sparkSession.createDataFrame([], "table_name string, column_name string, rule string, violations bigint")
+        return df.sparkSession.range(0).select(F.lit("").alias("table_name"), F.lit("").alias("column_name"),
+                                               F.lit("").alias("rule"), F.lit(0).cast("bigint").alias("violations"))
     row = df.agg(*[expr.alias(f"v{i}") for i, (_, _, expr) in enumerate(checks)])
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"v{i}").alias("violations"))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from hearthmart.functions.bands import age_band_frame, payment_frame
 from hearthmart.functions.dates import as_date
+from hearthmart.functions.frames import empty_frame
 from hearthmart.operators.keys import max_key, surrogate_keys
 
 CALENDAR_SCHEMA = T.StructType([
@@ -55,7 +56,7 @@ def dim_calendar(spark: SparkSession, start, end, existing: DataFrame | None = N
     maximum in that order; existing rows and keys never change. The output is the whole calendar.
     """
     start, end = as_date(start), as_date(end)
-    existing = existing if existing is not None else spark.createDataFrame([], CALENDAR_SCHEMA)
+    existing = existing if existing is not None else empty_frame(spark, CALENDAR_SCHEMA)
     days = _day_rows(spark, start, end)
     present = existing.where(F.col("level") == "DAY").select("date")
     new_days = days.join(F.broadcast(present), "date", "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthmart.functions.dates import as_date
+from hearthmart.functions.dates import as_date, timestamp_literal
 from hearthmart.functions.bands import AGE_BAND_SCHEMA, PAYMENT_SCHEMA, age_band_frame, payment_frame
 from hearthmart.operators.joins import band_join, calendar_lookup, current_version_lookup, member_lookup
 from hearthmart.operators.keys import max_key, surrogate_keys
@@ -118,7 +118,7 @@ def quarantine_schema(entity: str) -> T.StructType:
 
 def stamp_rejected(bad: DataFrame, entity: str, p: LoadParams) -> DataFrame:
     cols = STAGING_SCHEMAS[entity].fieldNames()
-    return bad.select(*cols, F.lit(p.run_ts).alias("violated_at"), REASONS)
+    return bad.select(*cols, timestamp_literal(p.run_ts).alias("violated_at"), REASONS)
 
 
 def merge_dimension(spec: DimensionSpec, current: DataFrame, accepted: DataFrame, p: LoadParams) -> DataFrame:

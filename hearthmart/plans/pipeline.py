@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthmart.functions.frames import empty_frame
 from hearthmart.plans.generated import CALENDAR_SCHEMA, dim_age_band, dim_calendar, dim_payment
 from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, TABLE_SCHEMAS, fact_completed_month, load_dimension,
                                       load_facts)
@@ -107,7 +108,7 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
     f = load_facts(wh, old_fact, base.partitions.get("fact_service", {}), dims, calendar, p, run_id)
     partitions = {"fact_service": f["partitions"]}
     fact = (spark.read.schema(FACT_SCHEMA).parquet(*f["partitions"].values()) if f["partitions"]
-            else spark.createDataFrame([], FACT_SCHEMA))
+            else empty_frame(spark, FACT_SCHEMA))
     counts["fact_service"] = {"loaded": None, "rejected": f["rejected"]}
     steps["fact_service"] = {"accepted": f["accepted"], "rejected": f["rejected"]}
     _maybe_stop("fact_service", stop_after)

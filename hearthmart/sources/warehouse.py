@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearthmart.functions.frames import empty_frame
 from hearthmart.sources import fs
 
 
@@ -50,7 +51,7 @@ class Manifest:
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return empty_frame(spark, schema)
 
 
 class Warehouse:
