@@ -129,3 +129,88 @@ duplicate_applications_job = _on_sources(duplicate_applications)
 city_spelling_audit_job = _on_sources(city_spelling_audit)
 tax_id_conflicts_job = _on_sources(tax_id_conflicts)
 application_counts_job = _on_sources(application_counts)
+
+
+# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+
+def _sql_file(name: str) -> str:
+    from pathlib import Path
+    return (Path(__file__).with_name(name)).read_text()
+
+
+# Every declared NOT NULL and length rule of the source schema, one SELECT per rule.
+SOURCE_COLUMN_AUDIT_SQL = _sql_file("source_column_audit.sql")
+
+STATUS_DOMAIN_AUDIT_SQL = """
+SELECT 'opportunities' AS table_name, 'status' AS column_name, status AS value, count(*) AS rows FROM opportunities
+WHERE status IS NOT NULL AND status NOT IN ('OPEN', 'FILLED', 'CLOSED') GROUP BY status
+UNION ALL
+SELECT 'services', 'status', status, count(*) FROM services
+WHERE status IS NOT NULL AND status NOT IN ('IN_PROGRESS', 'CANCELLED', 'COMPLETED') GROUP BY status
+UNION ALL
+SELECT 'payments', 'method', method, count(*) FROM payments
+WHERE method IS NOT NULL AND method NOT IN ('CASH', 'CARD') GROUP BY method
+UNION ALL
+SELECT 'service_status_log', 'status', status, count(*) FROM service_status_log
+WHERE status IS NOT NULL AND status NOT IN ('IN_PROGRESS', 'CANCELLED', 'COMPLETED') GROUP BY status
+"""
+
+_PK = """SELECT '{t}' AS table_name, '{k}' AS key_columns,
+       CAST(COALESCE(sum(n) FILTER (WHERE has_null), 0) AS BIGINT) AS null_keys,
+       CAST(count(*) FILTER (WHERE NOT has_null AND n > 1) AS BIGINT) AS repeated_keys,
+       CAST(COALESCE(sum(n - 1) FILTER (WHERE NOT has_null AND n > 1), 0) AS BIGINT) AS excess_rows
+FROM (SELECT ({nulls}) AS has_null, count(*) AS n FROM {t} GROUP BY {cols})"""
+
+PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    _PK.format(t=t, k=",".join(k), cols=", ".join(k), nulls=" OR ".join(f"{c} IS NULL" for c in k))
+    for t, k in [("app_users", ("user_id",)), ("provider_profiles", ("provider_id",)), ("care_types", ("type_id",)),
+                 ("addresses", ("address_id",)), ("opportunities", ("opportunity_id",)),
+                 ("applications", ("application_id",)), ("services", ("service_id",)), ("meetings", ("meeting_id",)),
+                 ("payments", ("payment_id",)), ("service_status_log", ("service_id", "status", "changed_at")),
+                 ("applications", ("provider_id", "opportunity_id"))])
+
+_FK = """SELECT '{c}.{col}' AS reference,
+       (SELECT count(*) FROM {c} x WHERE x.{col} IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pcol} = x.{col})) AS orphans"""
+
+FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
+    _FK.format(c=c, col=col, p=p, pcol=pcol) for c, col, p, pcol in [
+        ("addresses", "user_id", "app_users", "user_id"), ("provider_profiles", "provider_id", "app_users", "user_id"),
+        ("opportunities", "client_id", "app_users", "user_id"), ("opportunities", "type_id", "care_types", "type_id"),
+        ("applications", "provider_id", "provider_profiles", "provider_id"),
+        ("applications", "opportunity_id", "opportunities", "opportunity_id"),
+        ("services", "opportunity_id", "opportunities", "opportunity_id"),
+        ("meetings", "service_id", "services", "service_id"), ("payments", "service_id", "services", "service_id")])
+
+AMBIGUOUS_LOOKUP_AUDIT_SQL = """
+SELECT s.service_id, s.status,
+       (SELECT count(*) FROM meetings m WHERE m.service_id = s.service_id) AS meetings,
+       (SELECT count(*) FROM payments p WHERE p.service_id = s.service_id) AS payments
+FROM services s
+WHERE (SELECT count(*) FROM meetings m WHERE m.service_id = s.service_id) >= 2
+   OR (SELECT count(*) FROM payments p WHERE p.service_id = s.service_id) >= 2
+"""
+
+DUPLICATE_APPLICATIONS_SQL = """
+SELECT provider_id, opportunity_id, count(*) AS applications, min(updated_at) AS first_at, max(updated_at) AS last_at
+FROM applications GROUP BY provider_id, opportunity_id HAVING count(*) >= 2
+"""
+
+CITY_SPELLING_AUDIT_SQL = """
+SELECT lower(trim(nfc_normalize(city))) AS city_normalized, count(DISTINCT city) AS spellings, count(*) AS rows
+FROM meetings WHERE city IS NOT NULL GROUP BY 1 HAVING count(DISTINCT city) >= 2
+"""
+
+TAX_ID_CONFLICTS_SQL = """
+SELECT tax_digits, count(*) AS users, list_sort(list(user_id)) AS user_ids
+FROM (SELECT user_id, regexp_replace(tax_id, '[^0-9]', '', 'g') AS tax_digits FROM app_users WHERE tax_id IS NOT NULL)
+WHERE tax_digits <> '' GROUP BY tax_digits HAVING count(*) >= 2
+"""
+
+APPLICATION_COUNTS_SQL = """
+SELECT o.opportunity_id,
+       (SELECT count(*) FROM applications a WHERE a.opportunity_id = o.opportunity_id) AS candidate_count,
+       (SELECT count(DISTINCT provider_id) FROM applications a WHERE a.opportunity_id = o.opportunity_id)
+           AS distinct_providers
+FROM opportunities o
+"""

@@ -55,3 +55,30 @@ def incremental_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Services changed in June 2024: ``[2024-06-01, 2024-07-01)``."""
     return incremental_extract(SourceTables(spark, source_dir).services, "updated_at",
                                dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1))
+
+
+# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+
+AGE_BAND_ASSIGNMENT_SQL = """
+SELECT user_id, age, CASE WHEN age BETWEEN 15 AND 24 THEN 'young' WHEN age BETWEEN 25 AND 64 THEN 'adult'
+                          WHEN age BETWEEN 65 AND 135 THEN 'senior' END AS band
+FROM (SELECT user_id, CAST(((2025 - year(birth_date)) * 12 + 1 - month(birth_date)) // 12 AS INTEGER) AS age
+      FROM app_users)
+"""
+
+PAYMENT_METHOD_RESOLUTION_SQL = """
+SELECT s.service_id, COALESCE(p.method, 'NOT_PAID') AS payment_method,
+       CAST(CASE COALESCE(p.method, 'NOT_PAID') WHEN 'CASH' THEN 1 WHEN 'CARD' THEN 2 WHEN 'NOT_PAID' THEN 3 END AS BIGINT)
+           AS payment_key
+FROM services s LEFT JOIN payments p ON p.service_id = s.service_id
+WHERE s.status IN ('COMPLETED', 'CANCELLED')
+"""
+
+SURROGATE_KEY_ASSIGNMENT_SQL = """
+SELECT meeting_id, CAST(1000 + row_number() OVER (ORDER BY meeting_id) AS BIGINT) AS location_key FROM meetings
+"""
+
+INCREMENTAL_EXTRACT_SQL = """
+SELECT * FROM services
+WHERE updated_at >= TIMESTAMP '2024-06-01 00:00:00' AND updated_at < TIMESTAMP '2024-07-01 00:00:00'
+"""

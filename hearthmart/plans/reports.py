@@ -278,3 +278,136 @@ payment_mix_by_month_job = _job(payment_mix_by_month)
 age_band_matrix_job = _job(age_band_matrix)
 fact_service_job = _job(fact_rows)
 fact_completed_month_job = _job(completed_months)
+
+
+# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+
+# The facts of the standard backfill, derived directly from the source tables: finished services
+# changed since 2019-01-01 whose client, provider (each staged, complete and in an age band), meeting
+# (single, complete, amount set, dated inside the 2018-01-01..2030-01-01 calendar), FILLED and
+# complete opportunity and described care type all resolve.
+BACKFILL_FACTS_SQL = """
+WITH
+people AS (
+    SELECT u.*, CAST(((2025 - year(birth_date)) * 12 + 1 - month(birth_date)) // 12 AS INTEGER) AS age
+    FROM app_users u WHERE updated_at >= TIMESTAMP '2019-01-01 00:00:00'),
+banded AS (
+    SELECT *, CASE WHEN age BETWEEN 15 AND 24 THEN 'young' WHEN age BETWEEN 25 AND 64 THEN 'adult'
+                   WHEN age BETWEEN 65 AND 135 THEN 'senior' END AS band
+    FROM people
+    WHERE full_name IS NOT NULL AND tax_id IS NOT NULL AND phone IS NOT NULL AND gender IS NOT NULL
+      AND username IS NOT NULL AND birth_date IS NOT NULL),
+ok_clients AS (
+    SELECT b.* FROM banded b
+    WHERE NOT EXISTS (SELECT 1 FROM provider_profiles p WHERE p.provider_id = b.user_id)),
+ok_providers AS (
+    SELECT b.*, p.hourly_rate FROM banded b JOIN provider_profiles p ON p.provider_id = b.user_id
+    WHERE p.hourly_rate IS NOT NULL),
+ok_locations AS (
+    SELECT meeting_id FROM meetings
+    WHERE updated_at >= TIMESTAMP '2019-01-01 00:00:00' AND state IS NOT NULL AND city IS NOT NULL
+      AND street IS NOT NULL AND district IS NOT NULL),
+ok_opportunities AS (
+    SELECT * FROM opportunities
+    WHERE updated_at >= TIMESTAMP '2019-01-01 00:00:00' AND status = 'FILLED' AND title IS NOT NULL
+      AND description IS NOT NULL AND type_id IS NOT NULL AND is_public IS NOT NULL),
+ok_types AS (
+    SELECT * FROM care_types
+    WHERE updated_at >= TIMESTAMP '2019-01-01 00:00:00' AND type_name IS NOT NULL AND description IS NOT NULL),
+candidates AS (SELECT opportunity_id, count(*) AS candidate_count FROM applications GROUP BY opportunity_id),
+facts AS (
+    SELECT s.service_id, s.client_id, s.provider_id, m.meeting_id, s.opportunity_id, o.type_id, t.type_name,
+           s.status, CAST(m.service_date AS DATE) AS fact_date,
+           COALESCE(pay.method, 'NOT_PAID') AS payment_method, c.band AS client_band, pr.band AS provider_band,
+           1 AS quantity, CAST(m.amount AS DECIMAL(18,2)) AS amount, m.state, m.city, o.is_public,
+           COALESCE(cand.candidate_count, 0) AS candidate_count, pr.full_name AS provider_name
+    FROM services s
+    JOIN meetings m ON m.service_id = s.service_id
+    LEFT JOIN payments pay ON pay.service_id = s.service_id
+    JOIN ok_opportunities o ON o.opportunity_id = s.opportunity_id
+    JOIN ok_types t ON t.type_id = o.type_id
+    JOIN ok_clients c ON c.user_id = s.client_id
+    JOIN ok_providers pr ON pr.user_id = s.provider_id
+    LEFT JOIN candidates cand ON cand.opportunity_id = o.opportunity_id
+    WHERE s.updated_at >= TIMESTAMP '2019-01-01 00:00:00' AND s.status IN ('COMPLETED', 'CANCELLED')
+      AND m.amount IS NOT NULL AND m.meeting_id IN (SELECT meeting_id FROM ok_locations)
+      AND CAST(m.service_date AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2030-01-01'
+      AND c.band IS NOT NULL AND pr.band IS NOT NULL),
+period AS (SELECT * FROM facts WHERE fact_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31')
+"""
+
+SERVICE_COUNT_SQL = BACKFILL_FACTS_SQL + "SELECT count(*) AS service_count FROM period"
+COMPLETED_COUNT_SQL = BACKFILL_FACTS_SQL + "SELECT count(*) AS completed_count FROM period WHERE status = 'COMPLETED'"
+CANCELLED_COUNT_SQL = BACKFILL_FACTS_SQL + "SELECT count(*) AS cancelled_count FROM period WHERE status = 'CANCELLED'"
+COMPLETED_TOTALS_SQL = BACKFILL_FACTS_SQL + """
+SELECT count(*) AS services, CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,2)) AS total_amount
+FROM period WHERE status = 'COMPLETED'"""
+CASH_TOTALS_SQL = BACKFILL_FACTS_SQL + """
+SELECT count(*) AS services, CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,2)) AS total_amount
+FROM period WHERE payment_method = 'CASH'"""
+CARD_TOTALS_SQL = BACKFILL_FACTS_SQL + """
+SELECT count(*) AS services, CAST(COALESCE(sum(amount), 0) AS DECIMAL(38,2)) AS total_amount
+FROM period WHERE payment_method = 'CARD'"""
+AVG_AMOUNT_ON_DAY_SQL = BACKFILL_FACTS_SQL + """
+SELECT sum(CAST(amount AS DOUBLE)) / count(amount) AS avg_amount FROM facts WHERE fact_date = DATE '2024-06-14'"""
+AVG_CANDIDATES_PUBLIC_SQL = BACKFILL_FACTS_SQL + """
+SELECT sum(CAST(candidate_count AS DOUBLE)) / count(*) AS avg_candidates
+FROM (SELECT DISTINCT opportunity_id, candidate_count FROM period WHERE is_public = 1)"""
+TOP_CLIENT_AGE_BAND_SQL = BACKFILL_FACTS_SQL + """
+SELECT (SELECT client_band FROM facts GROUP BY client_band ORDER BY count(*) DESC, client_band LIMIT 1) AS band,
+       CAST(COALESCE((SELECT max(n) FROM (SELECT count(*) AS n FROM facts GROUP BY client_band)), 0) AS BIGINT) AS services"""
+TOP_PROVIDER_AGE_BAND_SQL = BACKFILL_FACTS_SQL + """
+SELECT (SELECT provider_band FROM facts GROUP BY provider_band ORDER BY count(*) DESC, provider_band LIMIT 1) AS band,
+       CAST(COALESCE((SELECT max(n) FROM (SELECT count(*) AS n FROM facts GROUP BY provider_band)), 0) AS BIGINT) AS services"""
+TOP_REQUESTED_TYPES_SQL = BACKFILL_FACTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY services DESC, type_name, type_id) AS INTEGER) AS rank, type_id, type_name, services
+FROM (SELECT type_id, type_name, count(*) AS services FROM facts WHERE is_public = 0 GROUP BY type_id, type_name)
+QUALIFY rank <= 2"""
+TOP_OFFERED_TYPE_SQL = BACKFILL_FACTS_SQL + """
+, counted AS (SELECT type_id, type_name, count(*) AS services FROM period WHERE is_public = 1 GROUP BY type_id, type_name),
+best AS (SELECT * FROM counted ORDER BY services DESC, type_name, type_id LIMIT 1)
+SELECT b.type_id, b.type_name, CAST(COALESCE(b.services, 0) AS BIGINT) AS services
+FROM (SELECT 1 AS one) x LEFT JOIN best b ON TRUE"""
+TOP_TYPES_BY_CANDIDATES_SQL = BACKFILL_FACTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY candidates DESC, type_name, type_id) AS INTEGER) AS rank, type_id, type_name,
+       CAST(candidates AS BIGINT) AS candidates
+FROM (SELECT type_id, type_name, sum(candidate_count) AS candidates
+      FROM (SELECT DISTINCT opportunity_id, type_id, type_name, candidate_count FROM facts) GROUP BY type_id, type_name)
+QUALIFY rank <= 2"""
+TOP_STATES_SQL = BACKFILL_FACTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY services DESC, state) AS INTEGER) AS rank, state, services
+FROM (SELECT state, count(*) AS services FROM period GROUP BY state)
+QUALIFY rank <= 5"""
+CITY_SERVICE_COUNT_SQL = BACKFILL_FACTS_SQL + """
+SELECT count(*) AS services FROM period WHERE lower(rtrim(city, ' ')) = lower(rtrim('porto celeste', ' '))"""
+MONTHLY_REVENUE_BY_STATE_SQL = BACKFILL_FACTS_SQL + """
+SELECT state, CAST(year(fact_date) AS INTEGER) AS year, CAST(month(fact_date) AS INTEGER) AS month,
+       count(*) AS services, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
+FROM facts WHERE status = 'COMPLETED' GROUP BY ALL"""
+CANCELLATION_RATE_BY_TYPE_SQL = BACKFILL_FACTS_SQL + """
+SELECT type_id, type_name, count(*) AS services, count_if(status = 'CANCELLED') AS cancelled,
+       CAST(count_if(status = 'CANCELLED') AS DOUBLE) / count(*) AS cancel_rate
+FROM facts GROUP BY type_id, type_name"""
+TOP_PROVIDERS_BY_REVENUE_SQL = BACKFILL_FACTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, services DESC, provider_id) AS INTEGER) AS rank,
+       provider_id, full_name, services, total_amount
+FROM (SELECT provider_id, any_value(provider_name) AS full_name, count(*) AS services,
+             CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
+      FROM facts WHERE status = 'COMPLETED' GROUP BY provider_id)
+QUALIFY rank <= 10"""
+PAYMENT_MIX_BY_MONTH_SQL = BACKFILL_FACTS_SQL + """
+SELECT CAST(year(fact_date) AS INTEGER) AS year, CAST(month(fact_date) AS INTEGER) AS month, payment_method,
+       count(*) AS services, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
+FROM facts WHERE status = 'COMPLETED' GROUP BY ALL"""
+AGE_BAND_MATRIX_SQL = BACKFILL_FACTS_SQL + """
+SELECT client_band, provider_band, count(*) AS services, count_if(status = 'COMPLETED') AS completed,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
+FROM facts GROUP BY client_band, provider_band"""
+FACT_SERVICE_SQL = BACKFILL_FACTS_SQL + """
+SELECT service_id, client_id, provider_id, meeting_id, opportunity_id, type_id, status, fact_date, payment_method,
+       client_band, provider_band, CAST(quantity AS INTEGER) AS quantity, amount, DATE '2025-01-01' AS load_date
+FROM facts"""
+FACT_COMPLETED_MONTH_SQL = BACKFILL_FACTS_SQL + """
+SELECT CAST(year(fact_date) AS INTEGER) AS year, CAST(month(fact_date) AS INTEGER) AS month,
+       count(*) AS completed, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
+FROM facts WHERE status = 'COMPLETED' GROUP BY ALL"""

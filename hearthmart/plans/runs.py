@@ -311,3 +311,238 @@ def staging_empty_rerun_job(spark, source_dir):
 def completed_month_load_dated_job(spark, source_dir):
     star = completed_month_load_dated(spark, SourceTables(spark, source_dir))
     return star.fact_completed_month.select("year", "month", "completed", "total_amount")
+
+
+# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+
+# The seven staged batches of the standard backfill (load date 2025-01-01, rows changed since
+# 2019-01-01), the dimensions they produce in an empty warehouse, and the fact validation.
+BACKFILL_STAGING_SQL = """
+WITH
+changed_users AS (
+    SELECT *, CAST(((2025 - year(birth_date)) * 12 + 1 - month(birth_date)) // 12 AS INTEGER) AS age
+    FROM app_users WHERE updated_at >= TIMESTAMP '2019-01-01 00:00:00'),
+st_client AS (
+    SELECT DATE '2025-01-01' AS load_date, user_id AS client_id, full_name, tax_id, phone, gender, username,
+           birth_date, age
+    FROM changed_users u WHERE NOT EXISTS (SELECT 1 FROM provider_profiles p WHERE p.provider_id = u.user_id)),
+st_provider AS (
+    SELECT DATE '2025-01-01' AS load_date, u.user_id AS provider_id, full_name, tax_id, phone, gender, username,
+           birth_date, age, p.hourly_rate
+    FROM changed_users u JOIN provider_profiles p ON p.provider_id = u.user_id),
+st_location AS (
+    SELECT DATE '2025-01-01' AS load_date, meeting_id AS location_id, state, city, street, district, service_id
+    FROM meetings WHERE updated_at >= TIMESTAMP '2019-01-01 00:00:00'),
+st_opportunity AS (
+    SELECT DATE '2025-01-01' AS load_date, opportunity_id, title, description, status, is_public, type_id,
+           (SELECT count(*) FROM applications a WHERE a.opportunity_id = o.opportunity_id) AS candidate_count
+    FROM opportunities o WHERE updated_at >= TIMESTAMP '2019-01-01 00:00:00' AND status = 'FILLED'),
+st_service AS (
+    SELECT DATE '2025-01-01' AS load_date, s.service_id, s.client_id, s.provider_id, s.opportunity_id,
+           CAST(m.amount AS DECIMAL(18,2)) AS amount, s.status
+    FROM services s LEFT JOIN meetings m ON m.service_id = s.service_id
+    WHERE s.updated_at >= TIMESTAMP '2019-01-01 00:00:00' AND s.status IN ('COMPLETED', 'CANCELLED')),
+st_service_type AS (
+    SELECT DATE '2025-01-01' AS load_date, type_id, type_name, description
+    FROM care_types WHERE updated_at >= TIMESTAMP '2019-01-01 00:00:00'),
+st_fact AS (
+    SELECT DATE '2025-01-01' AS load_date, s.service_id, s.client_id, s.provider_id, m.meeting_id AS location_id,
+           s.opportunity_id, o.type_id, CAST(m.service_date AS DATE) AS fact_date,
+           COALESCE(p.method, 'NOT_PAID') AS payment_method,
+           CASE WHEN c.age BETWEEN 15 AND 24 THEN 'young' WHEN c.age BETWEEN 25 AND 64 THEN 'adult'
+                WHEN c.age BETWEEN 65 AND 135 THEN 'senior' END AS client_band,
+           CASE WHEN pr.age BETWEEN 15 AND 24 THEN 'young' WHEN pr.age BETWEEN 25 AND 64 THEN 'adult'
+                WHEN pr.age BETWEEN 65 AND 135 THEN 'senior' END AS provider_band,
+           1 AS quantity, s.amount
+    FROM st_service s
+    LEFT JOIN meetings m ON m.service_id = s.service_id
+    LEFT JOIN payments p ON p.service_id = s.service_id
+    LEFT JOIN opportunities o ON o.opportunity_id = s.opportunity_id
+    LEFT JOIN st_client c ON c.client_id = s.client_id
+    LEFT JOIN st_provider pr ON pr.provider_id = s.provider_id),
+dim_client AS (
+    SELECT * FROM st_client WHERE client_id IS NOT NULL AND full_name IS NOT NULL AND tax_id IS NOT NULL
+      AND phone IS NOT NULL AND gender IS NOT NULL AND username IS NOT NULL AND age IS NOT NULL
+      AND birth_date IS NOT NULL),
+dim_provider AS (
+    SELECT * FROM st_provider WHERE provider_id IS NOT NULL AND full_name IS NOT NULL AND tax_id IS NOT NULL
+      AND phone IS NOT NULL AND gender IS NOT NULL AND username IS NOT NULL AND age IS NOT NULL
+      AND birth_date IS NOT NULL AND hourly_rate IS NOT NULL),
+dim_location AS (
+    SELECT * FROM st_location WHERE location_id IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL
+      AND street IS NOT NULL AND district IS NOT NULL),
+dim_service_type AS (
+    SELECT * FROM st_service_type WHERE type_id IS NOT NULL AND type_name IS NOT NULL AND description IS NOT NULL),
+dim_opportunity AS (
+    SELECT * FROM st_opportunity WHERE opportunity_id IS NOT NULL AND status IS NOT NULL AND type_id IS NOT NULL
+      AND is_public IS NOT NULL AND candidate_count IS NOT NULL AND title IS NOT NULL AND description IS NOT NULL),
+dim_service AS (
+    SELECT * FROM st_service WHERE service_id IS NOT NULL AND status IS NOT NULL AND client_id IS NOT NULL
+      AND provider_id IS NOT NULL AND opportunity_id IS NOT NULL AND amount IS NOT NULL),
+fact_checks AS (
+    SELECT f.*,
+           dc.client_id IS NULL AS no_client, dp.provider_id IS NULL AS no_provider,
+           dl.location_id IS NULL AS no_location, dop.opportunity_id IS NULL AS no_opportunity,
+           ds.service_id IS NULL AS no_service, dt.type_id IS NULL AS no_service_type,
+           (f.fact_date IS NULL OR f.fact_date NOT BETWEEN DATE '2018-01-01' AND DATE '2030-01-01') AS no_calendar,
+           dc.age IS NULL OR dc.age NOT BETWEEN 15 AND 135 AS no_client_band,
+           dp.age IS NULL OR dp.age NOT BETWEEN 15 AND 135 AS no_provider_band
+    FROM st_fact f
+    LEFT JOIN dim_client dc ON dc.client_id = f.client_id
+    LEFT JOIN dim_provider dp ON dp.provider_id = f.provider_id
+    LEFT JOIN dim_location dl ON dl.location_id = f.location_id
+    LEFT JOIN dim_opportunity dop ON dop.opportunity_id = f.opportunity_id
+    LEFT JOIN dim_service ds ON ds.service_id = f.service_id
+    LEFT JOIN dim_service_type dt ON dt.type_id = f.type_id),
+fact_ok AS (
+    SELECT * FROM fact_checks
+    WHERE NOT (no_client OR no_provider OR no_location OR no_opportunity OR no_service OR no_service_type
+               OR no_calendar OR no_client_band OR no_provider_band))
+"""
+
+STAGE_CLIENTS_SQL = BACKFILL_STAGING_SQL + "SELECT * FROM st_client"
+STAGE_PROVIDERS_SQL = BACKFILL_STAGING_SQL + "SELECT * FROM st_provider"
+STAGE_LOCATIONS_SQL = BACKFILL_STAGING_SQL + "SELECT * FROM st_location"
+STAGE_OPPORTUNITIES_SQL = BACKFILL_STAGING_SQL + "SELECT * FROM st_opportunity"
+STAGE_SERVICES_SQL = BACKFILL_STAGING_SQL + "SELECT * FROM st_service"
+STAGE_SERVICE_TYPES_SQL = BACKFILL_STAGING_SQL + "SELECT * FROM st_service_type"
+STAGE_FACTS_SQL = BACKFILL_STAGING_SQL + "SELECT * FROM st_fact"
+
+# Surrogate keys follow natural-key order in an empty warehouse.
+DIM_CLIENT_SQL = BACKFILL_STAGING_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY client_id) AS BIGINT) AS client_key, client_id, full_name, tax_id, phone,
+       gender, username, age, birth_date FROM dim_client"""
+DIM_PROVIDER_SQL = BACKFILL_STAGING_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY provider_id) AS BIGINT) AS provider_key, provider_id, full_name, tax_id,
+       phone, gender, username, age, birth_date, hourly_rate FROM dim_provider"""
+DIM_LOCATION_SQL = BACKFILL_STAGING_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY location_id) AS BIGINT) AS location_key, location_id, state, city, street,
+       district FROM dim_location"""
+DIM_SERVICE_TYPE_SQL = BACKFILL_STAGING_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY type_id) AS BIGINT) AS type_key, type_id, type_name, description
+FROM dim_service_type"""
+DIM_OPPORTUNITY_SQL = BACKFILL_STAGING_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY opportunity_id) AS BIGINT) AS opportunity_key, opportunity_id, title,
+       description, status, is_public = 1 AS is_public, candidate_count, DATE '2025-01-01' AS valid_from,
+       CAST(NULL AS DATE) AS valid_to, TRUE AS is_current FROM dim_opportunity"""
+DIM_SERVICE_SQL = BACKFILL_STAGING_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY service_id) AS BIGINT) AS service_key, service_id, status,
+       DATE '2025-01-01' AS valid_from, CAST(NULL AS DATE) AS valid_to, TRUE AS is_current FROM dim_service"""
+
+_DIM_COUNTS = """
+counts AS (
+    SELECT 'dim_client' AS t, (SELECT count(*) FROM dim_client) AS n, (SELECT count(*) FROM st_client) AS staged
+    UNION ALL SELECT 'dim_provider', (SELECT count(*) FROM dim_provider), (SELECT count(*) FROM st_provider)
+    UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location), (SELECT count(*) FROM st_location)
+    UNION ALL SELECT 'dim_service_type', (SELECT count(*) FROM dim_service_type), (SELECT count(*) FROM st_service_type)
+    UNION ALL SELECT 'dim_opportunity', (SELECT count(*) FROM dim_opportunity), (SELECT count(*) FROM st_opportunity)
+    UNION ALL SELECT 'dim_service', (SELECT count(*) FROM dim_service), (SELECT count(*) FROM st_service)
+    UNION ALL SELECT 'fact_service', (SELECT count(*) FROM fact_ok), (SELECT count(*) FROM st_fact)
+    UNION ALL SELECT 'fact_completed_month',
+        (SELECT count(DISTINCT date_trunc('month', fact_date)) FROM fact_ok f
+          JOIN dim_service s ON s.service_id = f.service_id WHERE s.status = 'COMPLETED'), NULL
+    UNION ALL SELECT 'dim_calendar', 4540, NULL
+    UNION ALL SELECT 'dim_age_band', 3, NULL
+    UNION ALL SELECT 'dim_payment', 3, NULL)
+"""
+
+LOAD_DIMENSIONS_SQL = BACKFILL_STAGING_SQL + "," + _DIM_COUNTS + """
+SELECT t AS dimension, n AS rows, staged - n AS rejected FROM counts WHERE t LIKE 'dim_%' AND staged IS NOT NULL"""
+FULL_LOAD_SQL = BACKFILL_STAGING_SQL + "," + _DIM_COUNTS + """
+SELECT t AS table_name, CAST(n AS BIGINT) AS loaded, CAST(COALESCE(staged - n, 0) AS BIGINT) AS rejected FROM counts"""
+RUN_WAREHOUSE_SQL = BACKFILL_STAGING_SQL + "," + _DIM_COUNTS + """
+SELECT t AS step, CAST(n AS BIGINT) AS accepted, CAST(COALESCE(staged - n, 0) AS BIGINT) AS rejected FROM counts
+WHERE t NOT IN ('dim_calendar', 'dim_age_band', 'dim_payment')"""
+RUN_STAGING_SQL = BACKFILL_STAGING_SQL + """
+SELECT 'client' AS staging_table, count(*) AS staged FROM st_client
+UNION ALL SELECT 'provider', count(*) FROM st_provider UNION ALL SELECT 'location', count(*) FROM st_location
+UNION ALL SELECT 'opportunity', count(*) FROM st_opportunity UNION ALL SELECT 'service', count(*) FROM st_service
+UNION ALL SELECT 'service_type', count(*) FROM st_service_type UNION ALL SELECT 'fact', count(*) FROM st_fact"""
+LOAD_RECONCILIATION_SQL = BACKFILL_STAGING_SQL + "," + _DIM_COUNTS + """
+SELECT CASE t WHEN 'dim_client' THEN 'client' WHEN 'dim_provider' THEN 'provider' WHEN 'dim_location' THEN 'location'
+              WHEN 'dim_service_type' THEN 'service_type' WHEN 'dim_opportunity' THEN 'opportunity'
+              WHEN 'dim_service' THEN 'service' WHEN 'fact_service' THEN 'fact' END AS entity,
+       CAST(staged AS BIGINT) AS staged, CAST(n AS BIGINT) AS accepted, CAST(staged - n AS BIGINT) AS rejected,
+       TRUE AS balanced
+FROM counts WHERE staged IS NOT NULL
+UNION ALL
+SELECT 'completed_month', count(*), count(*), 0, TRUE
+FROM fact_ok f JOIN dim_service s ON s.service_id = f.service_id WHERE s.status = 'COMPLETED'"""
+
+_NULLS = """SELECT '{e}' AS quarantine_table, '{c}' AS failing_column, count(*) AS rejected_rows
+FROM {st} WHERE {c} IS NULL"""
+QUARANTINE_SUMMARY_SQL = BACKFILL_STAGING_SQL + """
+SELECT quarantine_table, failing_column, CAST(rejected_rows AS BIGINT) AS rejected_rows FROM (
+""" + "\nUNION ALL\n".join(
+    [_NULLS.format(e=e, c=c, st=st) for e, st, cols in [
+        ("client", "st_client", ("client_id", "full_name", "tax_id", "phone", "gender", "username", "age", "birth_date")),
+        ("provider", "st_provider", ("provider_id", "full_name", "tax_id", "phone", "gender", "username", "age",
+                                     "birth_date", "hourly_rate")),
+        ("location", "st_location", ("location_id", "state", "city", "street", "district")),
+        ("service_type", "st_service_type", ("type_id", "type_name", "description")),
+        ("opportunity", "st_opportunity", ("opportunity_id", "status", "type_id", "is_public", "candidate_count",
+                                           "title", "description")),
+        ("service", "st_service", ("service_id", "status", "client_id", "provider_id", "opportunity_id", "amount")),
+    ] for c in cols]
+    + [f"SELECT 'fact', '{k}', count_if(no_{k}) FROM fact_checks" for k in
+       ("client", "provider", "location", "opportunity", "service", "service_type", "calendar", "client_band",
+        "provider_band")]) + "\n) WHERE rejected_rows > 0"
+
+STAGING_EMPTY_RERUN_SQL = """
+SELECT DATE '2024-06-30' AS load_date, s.service_id, s.client_id, s.provider_id, s.opportunity_id,
+       CAST(m.amount AS DECIMAL(18,2)) AS amount, s.status
+FROM services s LEFT JOIN meetings m ON m.service_id = s.service_id
+WHERE s.updated_at >= TIMESTAMP '2024-06-30 00:00:00' AND s.updated_at < TIMESTAMP '2024-07-01 00:00:00'
+  AND s.status IN ('COMPLETED', 'CANCELLED')
+"""
+
+COMPLETED_MONTH_LOAD_DATED_SQL = BACKFILL_STAGING_SQL + """
+SELECT 2025 AS year, 1 AS month, count(*) AS completed, CAST(sum(f.amount) AS DECIMAL(38,2)) AS total_amount
+FROM fact_checks f
+WHERE NOT (no_client OR no_provider OR no_location OR no_opportunity OR no_service OR no_service_type
+           OR no_client_band OR no_provider_band) AND f.service_id IN (SELECT service_id FROM dim_service WHERE status = 'COMPLETED')
+HAVING count(*) > 0"""
+
+RERUN_AFTER_STOP_SQL = FULL_LOAD_SQL
+RELOAD_UNCHANGED_BATCH_SQL = FULL_LOAD_SQL
+
+# Calendar rows for a date range: DAY rows, a MONTH row after each month's last day and a YEAR row
+# after 31 December, keyed in that order.
+_CALENDAR_ROWS = """
+SELECT d AS _at, 0 AS _rank, 'DAY' AS level, d AS date, CAST(day(d) AS INTEGER) AS day, dayname(d) AS day_name,
+       CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(quarter(d) AS VARCHAR) || '° / ' || CAST(year(d) AS VARCHAR) AS quarter_name,
+       CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS semester,
+       CAST(CASE WHEN month(d) <= 6 THEN 1 ELSE 2 END AS VARCHAR) || '° / ' || CAST(year(d) AS VARCHAR) AS semester_name,
+       CAST(year(d) AS INTEGER) AS year FROM {days}
+UNION ALL
+SELECT d, 1, 'MONTH', NULL, NULL, NULL, CAST(month(d) AS INTEGER), monthname(d), NULL, NULL, NULL, NULL,
+       CAST(year(d) AS INTEGER) FROM {days} WHERE d = last_day(d)
+UNION ALL
+SELECT d, 2, 'YEAR', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, CAST(year(d) AS INTEGER)
+FROM {days} WHERE month(d) = 12 AND day(d) = 31
+"""
+_DAYS = "(SELECT CAST(g AS DATE) AS d FROM generate_series(DATE '{a}', DATE '{b}', INTERVAL 1 DAY) t(g))"
+_CAL_COLS = "level, date, day, day_name, month, month_name, quarter, quarter_name, semester, semester_name, year"
+
+DIM_CALENDAR_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY _at, _rank) AS BIGINT) AS calendar_key, {_CAL_COLS}
+FROM ({_CALENDAR_ROWS.format(days=_DAYS.format(a='2018-01-01', b='2030-01-01'))})"""
+
+CALENDAR_EXTEND_SQL = DIM_CALENDAR_SQL + f"""
+UNION ALL
+SELECT CAST(4540 + row_number() OVER (ORDER BY _at, _rank) AS BIGINT) AS calendar_key, {_CAL_COLS}
+FROM ({_CALENDAR_ROWS.format(days=_DAYS.format(a='2030-01-02', b='2031-12-31'))})"""
+
+DIM_AGE_BAND_SQL = """
+SELECT * FROM (VALUES (1, 'young', 'young, ages 15 to 24', 15, 24), (2, 'adult', 'adult, ages 25 to 64', 25, 64),
+                      (3, 'senior', 'senior, ages 65 to 135', 65, 135))
+       t(band_code, label, description, age_from, age_to)"""
+
+DIM_PAYMENT_SQL = """
+SELECT CAST(payment_key AS BIGINT) AS payment_key, method
+FROM (VALUES (1, 'CASH'), (2, 'CARD'), (3, 'NOT_PAID')) t(payment_key, method)"""
+
+PRELOAD_DIMENSIONS_SQL = f"""
+SELECT 'dim_calendar' AS table_name, count(*) AS row_count FROM ({DIM_CALENDAR_SQL})
+UNION ALL SELECT 'dim_age_band', 3 UNION ALL SELECT 'dim_payment', 3"""

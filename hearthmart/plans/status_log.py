@@ -119,3 +119,52 @@ def history_integrity_audit_job(spark: SparkSession, source_dir: str) -> DataFra
 def apply_status_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     return apply_status_changes(src.services, src.service_status_log, dt.datetime(2025, 1, 1))
+
+
+# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+
+STATUS_LOG_DEDUP_SQL = """
+SELECT service_id, status, changed_at, min(received_at) AS first_received_at, count(*) AS deliveries,
+       (list(channel ORDER BY received_at, channel))[1] AS channel
+FROM service_status_log GROUP BY service_id, status, changed_at
+"""
+
+SERVICE_STATUS_AS_OF_SQL = """
+SELECT service_id, (list(status ORDER BY changed_at DESC, status DESC))[1] AS status, max(changed_at) AS since
+FROM service_status_log WHERE changed_at <= TIMESTAMP '2023-12-31 23:59:59.999999' GROUP BY service_id
+"""
+
+SERVICE_STATUS_HISTORY_SQL = """
+WITH daily AS (
+    SELECT service_id, CAST(changed_at AS DATE) AS day,
+           (list(status ORDER BY changed_at DESC, status DESC))[1] AS status
+    FROM service_status_log GROUP BY service_id, CAST(changed_at AS DATE)),
+marked AS (SELECT *, lag(status) OVER (PARTITION BY service_id ORDER BY day) AS prev FROM daily),
+versions AS (SELECT service_id, status, day AS valid_from FROM marked WHERE prev IS NULL OR prev <> status)
+SELECT service_id, status, valid_from, lead(valid_from) OVER (PARTITION BY service_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY service_id ORDER BY valid_from) IS NULL AS is_current
+FROM versions
+"""
+
+# Brute force over version pairs of one service; fine for a test oracle.
+HISTORY_INTEGRITY_AUDIT_SQL = "WITH history AS (" + SERVICE_STATUS_HISTORY_SQL + """),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY service_id ORDER BY valid_from) AS i FROM history)
+SELECT (SELECT count(DISTINCT service_id) FROM history) AS services,
+       (SELECT count(*) FROM history) AS versions,
+       (SELECT count(*) FROM (SELECT service_id FROM history GROUP BY service_id HAVING count_if(is_current) <> 1))
+           AS no_single_current,
+       (SELECT count(*) FROM numbered a JOIN numbered b ON a.service_id = b.service_id AND a.i < b.i
+         WHERE greatest(a.valid_from, b.valid_from) < least(COALESCE(a.valid_to, DATE '9999-12-31'),
+                                                             COALESCE(b.valid_to, DATE '9999-12-31'))) AS overlaps,
+       (SELECT count(*) FROM numbered a JOIN numbered b ON a.service_id = b.service_id AND b.i = a.i + 1
+         WHERE a.valid_to IS DISTINCT FROM b.valid_from) AS broken_chains
+"""
+
+APPLY_STATUS_CHANGES_SQL = """
+WITH latest AS (
+    SELECT service_id, (list(status ORDER BY changed_at DESC, received_at DESC, status DESC))[1] AS status
+    FROM service_status_log GROUP BY service_id)
+SELECT s.service_id, s.opportunity_id, s.client_id, s.provider_id, COALESCE(l.status, s.status) AS status,
+       CASE WHEN l.service_id IS NULL THEN s.updated_at ELSE TIMESTAMP '2025-01-01 00:00:00' END AS updated_at
+FROM services s LEFT JOIN latest l ON l.service_id = s.service_id
+"""
