@@ -15,31 +15,43 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import as_date
 from hearthmart.operators.keys import max_key, surrogate_keys
-from hearthmart.operators.quality import assert_unique
+
+
+def unique_batch(batch: DataFrame, key: str, cols: Sequence[str], what: str) -> DataFrame:
+    """One row per ``key``; a key repeated in the batch fails the job.
+
+    The check is part of the merge plan: the aggregation is hash-partitioned on the key, which is
+    the partitioning the merge join needs anyway, so it adds no shuffle and no extra job.
+    """
+    agg = batch.groupBy(key).agg(F.count("*").alias("_n"), *[F.any_value(F.col(c)).alias(c) for c in cols])
+    guard = F.when(F.col("_n") > 1, F.raise_error(F.concat(
+        F.lit(f"{what}: key "), F.col(key).cast("string"), F.lit(" appears more than once in the batch"))))
+    return agg.where(guard.otherwise(F.lit(True))).drop("_n")
 
 
 def scd1_merge(dim: DataFrame, batch: DataFrame, key: str, cols: Sequence[str], surrogate: str,
-               insert_only: Sequence[str] = ()) -> DataFrame:
+               insert_only: Sequence[str] = (), start_key: int | None = None) -> DataFrame:
     """Merge ``batch`` into ``dim`` (overwrite dimension).
 
     A known ``key`` takes every column of the batch row (except ``insert_only`` ones) and keeps its
     surrogate key; a new key is inserted with the next surrogate key; keys absent from the batch
-    are untouched. A key repeated in the batch is an error.
+    are untouched. A key repeated in the batch is an error. ``start_key`` is the current largest
+    surrogate key when the caller knows it (computed from ``dim`` otherwise).
     """
-    assert_unique(batch, [key], f"merge into {surrogate}")
-    b = batch.select(key, *cols).withColumn("_in_batch", F.lit(True))
+    b = unique_batch(batch, key, cols, f"merge into {surrogate}").withColumn("_in_batch", F.lit(True))
     d = dim.select(surrogate, key, *cols)
     existing = d.alias("d").join(b.alias("b"), key, "left").select(
         F.col(f"d.{surrogate}").alias(surrogate), F.col(key),
         *[(F.col(f"d.{c}") if c in insert_only else
            F.when(F.col("b._in_batch"), F.col(f"b.{c}")).otherwise(F.col(f"d.{c}"))).alias(c) for c in cols])
     new = b.join(d.select(key), key, "left_anti").drop("_in_batch")
-    keyed = surrogate_keys(new, surrogate, [key], max_key(d, surrogate))
+    start = start_key if start_key is not None else max_key(d, surrogate)
+    keyed = surrogate_keys(new, surrogate, [key], start)
     return existing.unionByName(keyed.select(surrogate, key, *cols))
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str], cols: Sequence[str],
-               surrogate: str, effective: str | dt.date) -> DataFrame:
+               surrogate: str, effective: str | dt.date, start_key: int | None = None) -> DataFrame:
     """Merge ``batch`` into a history dimension with ``valid_from``, ``valid_to``, ``is_current``.
 
     Compared with the **current** version of each key (NULL-safe, exact): a new key opens a version;
@@ -49,12 +61,11 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence
     version's start is rejected, since history must be loaded in order.
     """
     eff = as_date(effective)
-    assert_unique(batch, [key], f"merge into {surrogate}")
     hist_cols = [surrogate, key, *cols, "valid_from", "valid_to", "is_current"]
     h = history.select(*hist_cols)
     closed_before = h.where(~F.col("is_current"))
     current = h.where(F.col("is_current"))
-    b = batch.select(key, *cols).withColumn("_in_batch", F.lit(True))
+    b = unique_batch(batch, key, cols, f"merge into {surrogate}").withColumn("_in_batch", F.lit(True))
 
     same = F.lit(True)
     for c in tracked:
@@ -83,7 +94,8 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence
     )
     opened = j.where(F.col("_in_batch") & (~F.col("_has_current") | changed)).select(
         F.col(key), *[F.col(f"_b_{c}").alias(c) for c in cols])
-    keyed = surrogate_keys(opened, surrogate, [key], max_key(h, surrogate)).select(
+    start = start_key if start_key is not None else max_key(h, surrogate)
+    keyed = surrogate_keys(opened, surrogate, [key], start).select(
         surrogate, key, *cols, F.lit(eff).alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
         F.lit(True).alias("is_current"))
     return closed_before.unionByName(kept_or_closed).unionByName(keyed)

@@ -47,13 +47,15 @@ def _day_rows(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     )
 
 
-def dim_calendar(spark: SparkSession, start, end, existing: DataFrame | None = None) -> DataFrame:
+def dim_calendar(spark: SparkSession, start, end, existing: DataFrame | None = None,
+                 start_key: int | None = None) -> DataFrame:
     """Build or extend the calendar for ``start..end`` (inclusive); a reversed range adds nothing.
 
     One DAY row per date not already present. A MONTH row (month, month name, year) follows the
     DAY row of a month's last day, and a YEAR row (year only) follows 31 December; both come only
     with their DAY row, so skipped dates skip them too. New rows take keys after the current
-    maximum in that order; existing rows and keys never change. The output is the whole calendar.
+    maximum (``start_key`` when the caller knows it) in that order; existing rows and keys never
+    change. The output is the whole calendar.
     """
     start, end = as_date(start), as_date(end)
     existing = existing if existing is not None else empty_frame(spark, CALENDAR_SCHEMA)
@@ -74,7 +76,8 @@ def dim_calendar(spark: SparkSession, start, end, existing: DataFrame | None = N
     month_rows = shaped(new_days.where(F.col("date") == F.last_day("date")), "MONTH", {"month", "month_name", "year"})
     year_rows = shaped(new_days.where((F.month("date") == 12) & (F.dayofmonth("date") == 31)), "YEAR", {"year"})
     added = day_rows.unionByName(month_rows).unionByName(year_rows)
-    keyed = surrogate_keys(added, "calendar_key", ["_at", "_rank"], max_key(existing, "calendar_key"))
+    start = start_key if start_key is not None else max_key(existing, "calendar_key")
+    keyed = surrogate_keys(added, "calendar_key", ["_at", "_rank"], start)
     return existing.select(*CALENDAR_SCHEMA.fieldNames()).unionByName(keyed.select(*CALENDAR_SCHEMA.fieldNames()))
 
 

@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 from hearthmart.functions.dates import as_date, timestamp_literal
 from hearthmart.functions.bands import AGE_BAND_SCHEMA, PAYMENT_SCHEMA, age_band_frame, payment_frame
 from hearthmart.operators.joins import band_join, calendar_lookup, current_version_lookup, member_lookup
-from hearthmart.operators.keys import max_key, surrogate_keys
-from hearthmart.operators.quality import REASONS, required_split
+from hearthmart.operators.keys import surrogate_keys
+from hearthmart.operators.quality import REASONS, null_reasons
 from hearthmart.operators.scd import scd1_merge, scd2_merge
 from hearthmart.plans.generated import CALENDAR_SCHEMA
 from hearthmart.plans.params import LoadParams
-from hearthmart.plans.staging import STAGING_SCHEMAS, counted_write, read_staged
+from hearthmart.plans.staging import STAGING_SCHEMAS, observed_write, read_staged
 
 _L, _S, _D, _I, _B = T.LongType(), T.StringType(), T.DateType(), T.IntegerType(), T.BooleanType()
 
@@ -121,32 +121,49 @@ def stamp_rejected(bad: DataFrame, entity: str, p: LoadParams) -> DataFrame:
     return bad.select(*cols, timestamp_literal(p.run_ts).alias("violated_at"), REASONS)
 
 
-def merge_dimension(spec: DimensionSpec, current: DataFrame, accepted: DataFrame, p: LoadParams) -> DataFrame:
+def merge_dimension(spec: DimensionSpec, current: DataFrame, accepted: DataFrame, p: LoadParams,
+                    start_key: int | None = None) -> DataFrame:
     """The dimension after merging the accepted batch rows, in the dimension's column order."""
     batch = accepted.select(spec.key, *spec.cols)
     if "is_public" in spec.cols:
         batch = batch.withColumn("is_public", F.col("is_public") == 1)
     if spec.history:
-        merged = scd2_merge(current, batch, spec.key, spec.tracked, spec.cols, spec.surrogate, p.effective)
+        merged = scd2_merge(current, batch, spec.key, spec.tracked, spec.cols, spec.surrogate, p.effective,
+                            start_key=start_key)
     else:
-        merged = scd1_merge(current, batch, spec.key, spec.cols, spec.surrogate, spec.insert_only)
+        merged = scd1_merge(current, batch, spec.key, spec.cols, spec.surrogate, spec.insert_only,
+                            start_key=start_key)
     return merged.select(*spec.schema.fieldNames())
 
 
-def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, run_id: str) -> dict:
+def validate_batch(wh, entity: str, batch: DataFrame, required, p: LoadParams) -> tuple[DataFrame, dict]:
+    """Quarantine the batch rows with a NULL required column; return the accepted rows and counts.
+
+    The staged and rejected counts are observed while the quarantine partition is written.
+    """
+    tagged = batch.withColumn(REASONS, null_reasons(required))
+    m = observed_write(tagged, lambda d: wh.replace_batch(
+        "quarantine", entity, p.load_date_str, stamp_rejected(d.where(F.size(REASONS) > 0), entity, p)),
+        rejected=F.count_if(F.size(REASONS) > 0))
+    staged, rejected = int(m["rows"] or 0), int(m["rejected"] or 0)
+    return tagged.where(F.size(REASONS) == 0).drop(REASONS), {"staged": staged, "rejected": rejected,
+                                                              "accepted": staged - rejected}
+
+
+def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, run_id: str, start_key: int) -> dict:
     """Validate one staged batch, quarantine its rejects and write the merged dimension version.
 
-    Returns the written paths and the counts: staged, accepted, rejected, rows.
+    ``start_key`` is the dimension's largest surrogate key so far. Returns the written paths, the
+    counts (staged, accepted, rejected, rows) and the new largest key.
     """
     batch = read_staged(wh, spec.entity, p.load_date_str)
-    ok, bad = required_split(batch, spec.required)
-    rejected = counted_write(stamp_rejected(bad, spec.entity, p),
-                             lambda d: wh.replace_batch("quarantine", spec.entity, p.load_date_str, d))
-    merged = merge_dimension(spec, current, ok, p)
+    ok, counts = validate_batch(wh, spec.entity, batch, spec.required, p)
+    merged = merge_dimension(spec, current, ok, p, start_key)
     written = {}
-    rows = counted_write(merged, lambda d: written.setdefault("paths", wh.write_version(spec.table, run_id, d)))
-    accepted = int(ok.count())
-    return {"paths": written["paths"], "accepted": accepted, "rejected": rejected, "rows": rows}
+    m = observed_write(merged, lambda d: written.setdefault("paths", wh.write_version(spec.table, run_id, d)),
+                       max_key=F.max(spec.surrogate))
+    return {"paths": written["paths"], **counts, "rows": int(m["rows"] or 0),
+            "max_key": int(m["max_key"]) if m["max_key"] is not None else start_key}
 
 
 def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
@@ -176,43 +193,54 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataF
     return f.withColumn(REASONS, reasons)
 
 
-def load_facts(wh, manifest_fact: DataFrame, old_partitions: dict[str, str], dims: dict[str, DataFrame],
-               calendar: DataFrame, p: LoadParams, run_id: str) -> dict:
+def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_counts: dict[str, int],
+               dims: dict[str, DataFrame], calendar: DataFrame, p: LoadParams, run_id: str, start_key: int) -> dict:
     """Resolve the staged facts, quarantine unresolved ones and write the new fact partitions.
 
     One fact per service: an accepted fact for a service already in the table replaces it and
     keeps its fact key; a rejected reload leaves the old fact. Only the load-date partitions that
-    hold superseded facts are rewritten; the others are carried over unchanged.
+    hold superseded facts are rewritten; the others are carried over unchanged. Row counts per
+    partition are observed during the write and kept with the published version.
     """
     ld = p.load_date_str
     staged = read_staged(wh, "fact", ld)
     resolved = resolve_facts(staged, dims, calendar)
-    bad = resolved.where(F.size(REASONS) > 0)
-    rejected = counted_write(stamp_rejected(bad, "fact", p),
-                             lambda d: wh.replace_batch("quarantine", "fact", ld, d))
+    m = observed_write(resolved, lambda d: wh.replace_batch(
+        "quarantine", "fact", ld, stamp_rejected(d.where(F.size(REASONS) > 0), "fact", p)),
+        rejected=F.count_if(F.size(REASONS) > 0))
+    staged_n, rejected = int(m["rows"] or 0), int(m["rejected"] or 0)
     good = resolved.where(F.size(REASONS) == 0).select(
         *[c for c in FACT_SCHEMA.fieldNames() if c not in ("fact_key", "load_date")])
-    old = manifest_fact.select("fact_key", "service_id", "load_date")
+    old = old_fact.select("fact_key", "service_id", "load_date")
     kept_keys = good.join(old.select("service_id", "fact_key"), "service_id", "inner")
     new_rows = good.join(old.select("service_id"), "service_id", "left_anti")
-    new_keyed = surrogate_keys(new_rows, "fact_key", ["service_id"], max_key(old, "fact_key"))
+    new_keyed = surrogate_keys(new_rows, "fact_key", ["service_id"], start_key)
     accepted = kept_keys.unionByName(new_keyed).withColumn("load_date", F.lit(p.load_date))
-    affected = [r[0].isoformat() for r in
-                old.join(good.select("service_id"), "service_id", "left_semi").select("load_date").distinct().collect()]
+    if old_partitions:
+        affected = sorted(r[0].isoformat() for r in old.join(good.select("service_id"), "service_id", "left_semi")
+                          .select("load_date").distinct().collect())
+    else:
+        affected = []
     if ld in old_partitions and ld not in affected:
         affected.append(ld)
-    if affected:
-        old_rows = manifest_fact.where(F.col("load_date").isin([as_date(a) for a in affected]))
-        carried = old_rows.join(good.select("service_id"), "service_id", "left_anti")
-    else:
-        carried = manifest_fact.limit(0)
+    carried = (old_fact.where(F.col("load_date").isin([as_date(a) for a in affected]))
+               .join(good.select("service_id"), "service_id", "left_anti") if affected else old_fact.limit(0))
     out = carried.select(*FACT_SCHEMA.fieldNames()).unionByName(accepted.select(*FACT_SCHEMA.fieldNames()))
-    root = wh.write_partitions("fact_service", run_id, out, "load_date")
-    written = wh.partition_dirs(root, "load_date")
-    partitions = {k: v for k, v in old_partitions.items() if k not in affected}
-    partitions.update(written)
-    loaded = int(good.count())
-    return {"partitions": partitions, "accepted": loaded, "rejected": rejected}
+    dates = sorted(set(affected) | {ld})
+    holder = {}
+    w = observed_write(out, lambda d: holder.setdefault("root", wh.write_partitions("fact_service", run_id, d, "load_date")),
+                       max_key=F.max("fact_key"),
+                       **{f"n_{i}": F.count_if(F.col("load_date") == F.lit(as_date(x))) for i, x in enumerate(dates)})
+    partitions = {k: v for k, v in old_partitions.items() if k not in dates}
+    counts = {k: v for k, v in old_counts.items() if k not in dates}
+    for i, x in enumerate(dates):
+        n = int(w[f"n_{i}"] or 0)
+        if n:
+            partitions[x] = f"{holder['root']}/_load_date={x}"
+            counts[x] = n
+    return {"partitions": partitions, "partition_counts": counts, "accepted": staged_n - rejected,
+            "rejected": rejected, "staged": staged_n,
+            "max_key": int(w["max_key"]) if w["max_key"] is not None else start_key}
 
 
 def fact_completed_month(fact: DataFrame, dim_service: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthmart.functions.frames import empty_frame
 from hearthmart.plans.generated import CALENDAR_SCHEMA, dim_age_band, dim_calendar, dim_payment
 from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, TABLE_SCHEMAS, fact_completed_month, load_dimension,
                                       load_facts)
 from hearthmart.plans.params import LoadParams, backfill_params
-from hearthmart.plans.staging import counted_write, run_staging
+from hearthmart.plans.staging import counted_write, observed_write, run_staging
 from hearthmart.session import scratch_dir
 from hearthmart.sources.tables import SourceTables
 from hearthmart.sources.warehouse import Manifest, Warehouse
@@ -66,16 +67,19 @@ class Star:
         raise AttributeError(name)
 
 
-def _generate(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams, run_id: str,
-              tables: dict, counts: dict) -> None:
+def _generate(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams, run_id: str, m: Manifest) -> None:
     existing = wh.read_table("dim_calendar", CALENDAR_SCHEMA, base)
-    generated = {"dim_calendar": dim_calendar(spark, p.calendar_start, p.calendar_end, existing),
+    start = base.max_keys.get("dim_calendar", 0)
+    generated = {"dim_calendar": dim_calendar(spark, p.calendar_start, p.calendar_end, existing, start_key=start),
                  "dim_age_band": dim_age_band(spark), "dim_payment": dim_payment(spark)}
     for name, df in generated.items():
         out = {}
-        rows = counted_write(df, lambda d, n=name: out.setdefault("p", wh.write_version(n, run_id, d)))
-        tables[name] = out["p"]
-        counts[name] = {"loaded": rows, "rejected": 0}
+        extra = {"max_key": F.max("calendar_key")} if name == "dim_calendar" else {}
+        w = observed_write(df, lambda d, n=name: out.setdefault("p", wh.write_version(n, run_id, d)), **extra)
+        m.tables[name] = out["p"]
+        m.counts[name] = {"loaded": int(w["rows"] or 0), "rejected": 0}
+        if name == "dim_calendar":
+            m.max_keys[name] = int(w["max_key"]) if w["max_key"] is not None else start
 
 
 def preload_dimensions(spark: SparkSession, wh: Warehouse, p: LoadParams) -> Manifest:
@@ -85,52 +89,59 @@ def preload_dimensions(spark: SparkSession, wh: Warehouse, p: LoadParams) -> Man
     so rerunning changes nothing.
     """
     base = wh.manifest()
-    m = Manifest(load_date=base.load_date, base=base.seq, tables=dict(base.tables),
-                 partitions=dict(base.partitions), counts={})
-    _generate(spark, wh, base, p, wh.new_run_id(), m.tables, m.counts)
+    m = _next_manifest(base, base.load_date)
+    _generate(spark, wh, base, p, wh.new_run_id(), m)
     return wh.publish(m)
 
 
+def _next_manifest(base: Manifest, load_date: str | None) -> Manifest:
+    return Manifest(load_date=load_date, base=base.seq, tables=dict(base.tables), partitions=dict(base.partitions),
+                    counts=dict(base.counts), max_keys=dict(base.max_keys),
+                    partition_counts={k: dict(v) for k, v in base.partition_counts.items()})
+
+
 def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams, run_id: str,
-                    tables: dict, counts: dict, stop_after: str | None) -> dict:
+                    m: Manifest, stop_after: str | None) -> None:
     steps = {}
     dims = {}
     for spec in DIMENSIONS:
         current = wh.read_table(spec.table, spec.schema, base)
-        r = load_dimension(spec, wh, current, p, run_id)
-        tables[spec.table] = r["paths"]
+        r = load_dimension(spec, wh, current, p, run_id, base.max_keys.get(spec.table, 0))
+        m.tables[spec.table] = r["paths"]
+        m.max_keys[spec.table] = r["max_key"]
         dims[spec.table] = spark.read.schema(spec.schema).parquet(*r["paths"])
-        counts[spec.table] = {"loaded": r["rows"], "rejected": r["rejected"]}
-        steps[spec.table] = {"accepted": r["accepted"], "rejected": r["rejected"]}
+        m.counts[spec.table] = {"loaded": r["rows"], "rejected": r["rejected"]}
+        steps[spec.table] = {"accepted": r["accepted"], "rejected": r["rejected"], "staged": r["staged"]}
         _maybe_stop(spec.table, stop_after)
-    calendar = spark.read.schema(CALENDAR_SCHEMA).parquet(*tables["dim_calendar"])
+    calendar = spark.read.schema(CALENDAR_SCHEMA).parquet(*m.tables["dim_calendar"])
     old_fact = wh.read_table("fact_service", FACT_SCHEMA, base)
-    f = load_facts(wh, old_fact, base.partitions.get("fact_service", {}), dims, calendar, p, run_id)
-    partitions = {"fact_service": f["partitions"]}
+    f = load_facts(wh, old_fact, base.partitions.get("fact_service", {}),
+                   base.partition_counts.get("fact_service", {}), dims, calendar, p, run_id,
+                   base.max_keys.get("fact_service", 0))
+    m.partitions["fact_service"] = f["partitions"]
+    m.partition_counts["fact_service"] = f["partition_counts"]
+    m.max_keys["fact_service"] = f["max_key"]
+    m.counts["fact_service"] = {"loaded": sum(f["partition_counts"].values()), "rejected": f["rejected"]}
+    steps["fact_service"] = {"accepted": f["accepted"], "rejected": f["rejected"], "staged": f["staged"]}
+    _maybe_stop("fact_service", stop_after)
     fact = (spark.read.schema(FACT_SCHEMA).parquet(*f["partitions"].values()) if f["partitions"]
             else empty_frame(spark, FACT_SCHEMA))
-    counts["fact_service"] = {"loaded": None, "rejected": f["rejected"]}
-    steps["fact_service"] = {"accepted": f["accepted"], "rejected": f["rejected"]}
-    _maybe_stop("fact_service", stop_after)
     monthly = fact_completed_month(fact, dims["dim_service"], calendar)
     out = {}
     rows = counted_write(monthly, lambda d: out.setdefault("p", wh.write_version("fact_completed_month", run_id, d)))
-    tables["fact_completed_month"] = out["p"]
-    counts["fact_completed_month"] = {"loaded": rows, "rejected": 0}
+    m.tables["fact_completed_month"] = out["p"]
+    m.counts["fact_completed_month"] = {"loaded": rows, "rejected": 0}
     steps["fact_completed_month"] = {"accepted": rows, "rejected": 0}
-    counts["fact_service"]["loaded"] = int(fact.count())
+    m.counts["_steps"] = steps
     _maybe_stop("fact_completed_month", stop_after)
-    return {"partitions": partitions, "steps": steps}
 
 
 def run_warehouse(spark: SparkSession, wh: Warehouse, p: LoadParams, stop_after: str | None = None) -> Manifest:
     """Load the staged batch of ``p.load_date``: six dimension merges, the fact, the monthly aggregate."""
     base = base_manifest(wh, p.load_date)
-    run_id = wh.new_run_id()
-    tables, counts = dict(base.tables), {}
-    r = _load_warehouse(spark, wh, base, p, run_id, tables, counts, stop_after)
-    m = Manifest(load_date=p.load_date_str, base=base.seq, tables=tables,
-                 partitions={**base.partitions, **r["partitions"]}, counts={**counts, "_steps": r["steps"]})
+    m = _next_manifest(base, p.load_date_str)
+    m.counts.pop("_staged", None)
+    _load_warehouse(spark, wh, base, p, wh.new_run_id(), m, stop_after)
     return wh.publish(m)
 
 
@@ -143,15 +154,12 @@ def full_load(spark: SparkSession, src: SourceTables, wh: Warehouse, p: LoadPara
     """
     base = base_manifest(wh, p.load_date)
     run_id = wh.new_run_id()
-    tables, counts = dict(base.tables), {}
-    _generate(spark, wh, base, p, run_id, tables, counts)
+    m = _next_manifest(base, p.load_date_str)
+    _generate(spark, wh, base, p, run_id, m)
     _maybe_stop("generate", stop_after)
-    staged = run_staging(src, wh, p)
+    m.counts["_staged"] = run_staging(src, wh, p)
     _maybe_stop("staging", stop_after)
-    r = _load_warehouse(spark, wh, base, p, run_id, tables, counts, stop_after)
-    m = Manifest(load_date=p.load_date_str, base=base.seq, tables=tables,
-                 partitions={**base.partitions, **r["partitions"]},
-                 counts={**counts, "_steps": r["steps"], "_staged": staged})
+    _load_warehouse(spark, wh, base, p, run_id, m, stop_after)
     return wh.publish(m)
 
 

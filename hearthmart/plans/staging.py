@@ -148,11 +148,20 @@ def with_load_date(df: DataFrame, load_date) -> DataFrame:
     return df.select(F.lit(load_date).cast("date").alias("load_date"), *df.columns)
 
 
+def observed_write(df: DataFrame, write, **metrics) -> dict:
+    """Run ``write(df_observed)`` and return ``rows`` plus the named aggregate ``metrics``.
+
+    The metrics are computed by the write itself (Spark observations), so they cost no extra scan.
+    """
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in metrics.items()]))
+    got = obs.get
+    return {k: got.get(k) for k in ["rows", *metrics]}
+
+
 def counted_write(df: DataFrame, write) -> int:
     """Run ``write(df_observed)`` and return the number of rows it wrote, measured during the write."""
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get.get("rows", 0) or 0)
+    return int(observed_write(df, write)["rows"] or 0)
 
 
 def run_staging(src: SourceTables, wh: Warehouse, p: LoadParams) -> dict[str, int]:

@@ -41,6 +41,8 @@ class Manifest:
     tables: dict[str, list[str]] = field(default_factory=dict)
     partitions: dict[str, dict[str, str]] = field(default_factory=dict)
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
+    max_keys: dict[str, int] = field(default_factory=dict)
+    partition_counts: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True, indent=1)
