@@ -9,6 +9,7 @@ earlier run instead of stacking on it. Loads must arrive in load-date order.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,11 +68,30 @@ class Star:
         raise AttributeError(name)
 
 
-def _generate(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams, run_id: str, m: Manifest) -> None:
-    existing = wh.read_table("dim_calendar", CALENDAR_SCHEMA, base)
+def _calendar_covered(base: Manifest, p: LoadParams) -> bool:
+    """True when an earlier run already generated every date of the requested calendar range."""
+    a, b = p.calendar_start.isoformat(), p.calendar_end.isoformat()
+    return a > b or any(lo <= a and b <= hi for lo, hi in base.calendar_ranges)
+
+
+def _generate(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams, run_id: str, m: Manifest,
+              keep_static: bool = False) -> None:
+    """Write the calendar (extended when the range has new dates) and the static dimensions.
+
+    With ``keep_static`` the band and payment tables already published are carried over, since
+    they never change; otherwise they are overwritten.
+    """
+    generated = {}
+    for name, build in (("dim_age_band", dim_age_band), ("dim_payment", dim_payment)):
+        if not (keep_static and name in base.tables):
+            generated[name] = build(spark)
+    if not ("dim_calendar" in base.tables and _calendar_covered(base, p)):
+        existing = wh.read_table("dim_calendar", CALENDAR_SCHEMA, base)
+        generated["dim_calendar"] = dim_calendar(spark, p.calendar_start, p.calendar_end, existing,
+                                                 start_key=base.max_keys.get("dim_calendar", 0))
+        if p.calendar_start <= p.calendar_end:
+            m.calendar_ranges = [*base.calendar_ranges, [p.calendar_start.isoformat(), p.calendar_end.isoformat()]]
     start = base.max_keys.get("dim_calendar", 0)
-    generated = {"dim_calendar": dim_calendar(spark, p.calendar_start, p.calendar_end, existing, start_key=start),
-                 "dim_age_band": dim_age_band(spark), "dim_payment": dim_payment(spark)}
     for name, df in generated.items():
         out = {}
         extra = {"max_key": F.max("calendar_key")} if name == "dim_calendar" else {}
@@ -102,11 +122,18 @@ def _next_manifest(base: Manifest, load_date: str | None) -> Manifest:
 
 def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams, run_id: str,
                     m: Manifest, stop_after: str | None) -> None:
+    """Merge the six dimensions (independent, so they run as concurrent Spark jobs), then resolve
+    the facts against them and rebuild the monthly aggregate."""
     steps = {}
     dims = {}
-    for spec in DIMENSIONS:
+
+    def load(spec):
         current = wh.read_table(spec.table, spec.schema, base)
-        r = load_dimension(spec, wh, current, p, run_id, base.max_keys.get(spec.table, 0))
+        return load_dimension(spec, wh, current, p, run_id, base.max_keys.get(spec.table, 0))
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        results = list(pool.map(load, DIMENSIONS))
+    for spec, r in zip(DIMENSIONS, results):
         m.tables[spec.table] = r["paths"]
         m.max_keys[spec.table] = r["max_key"]
         dims[spec.table] = spark.read.schema(spec.schema).parquet(*r["paths"])
@@ -155,7 +182,7 @@ def full_load(spark: SparkSession, src: SourceTables, wh: Warehouse, p: LoadPara
     base = base_manifest(wh, p.load_date)
     run_id = wh.new_run_id()
     m = _next_manifest(base, p.load_date_str)
-    _generate(spark, wh, base, p, run_id, m)
+    _generate(spark, wh, base, p, run_id, m, keep_static=True)
     _maybe_stop("generate", stop_after)
     m.counts["_staged"] = run_staging(src, wh, p)
     _maybe_stop("staging", stop_after)

@@ -164,6 +164,39 @@ def staging_empty_rerun(spark: SparkSession, src: SourceTables) -> DataFrame:
     return wh.read_batches("staging", "service", STAGING_SCHEMAS["service"])
 
 
+DAILY_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("load_date", T.DateType()), ("staged_facts", T.LongType()), ("accepted_facts", T.LongType()),
+    ("rejected_facts", T.LongType()), ("fact_rows", T.LongType()), ("service_versions", T.LongType()),
+    ("opportunity_versions", T.LongType())]])
+
+
+def _daily_row(m) -> tuple:
+    steps = m.counts["_steps"]
+    return (dt.date.fromisoformat(m.load_date), steps["fact_service"]["staged"], steps["fact_service"]["accepted"],
+            steps["fact_service"]["rejected"], m.counts["fact_service"]["loaded"], m.counts["dim_service"]["loaded"],
+            m.counts["dim_opportunity"]["loaded"])
+
+
+def incremental_daily_loads(spark: SparkSession, src: SourceTables, first_day: dt.date = dt.date(2024, 6, 1),
+                            days: int = 30) -> tuple[Star, DataFrame]:
+    """An initial load of everything changed before ``first_day``, then one load per day.
+
+    Each daily load extracts only the rows changed that day (``[day, day + 1)``), dates its facts by
+    the load date and runs its history merges with that day as effective date. Returns the final
+    warehouse and one row per load: staged, accepted and rejected facts, fact rows and versions.
+    """
+    wh = _fresh(spark, "daily")
+    initial = LoadParams(load_date=first_day - dt.timedelta(days=1), since=dt.datetime(2019, 1, 1),
+                         until=dt.datetime(first_day.year, first_day.month, first_day.day))
+    rows = [_daily_row(full_load(spark, src, wh, initial))]
+    for i in range(days):
+        day = first_day + dt.timedelta(days=i)
+        start = dt.datetime(day.year, day.month, day.day)
+        p = LoadParams(load_date=day, since=start, until=start + dt.timedelta(days=1))
+        rows.append(_daily_row(full_load(spark, src, wh, p)))
+    return Star(wh), literal_frame(spark, rows, DAILY_SCHEMA)
+
+
 def calendar_extend(spark: SparkSession) -> DataFrame:
     """Generate the 2018-2030 calendar, then extend it with 2029-06-01..2031-12-31."""
     wh = _fresh(spark, "calendar")
@@ -308,6 +341,10 @@ def staging_empty_rerun_job(spark, source_dir):
     return staging_empty_rerun(spark, SourceTables(spark, source_dir))
 
 
+def incremental_daily_loads_job(spark, source_dir):
+    return incremental_daily_loads(spark, SourceTables(spark, source_dir))[1]
+
+
 def completed_month_load_dated_job(spark, source_dir):
     star = completed_month_load_dated(spark, SourceTables(spark, source_dir))
     return star.fact_completed_month.select("year", "month", "completed", "total_amount")

@@ -10,6 +10,7 @@ change is not in the batch.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -167,8 +168,9 @@ def counted_write(df: DataFrame, write) -> int:
 def run_staging(src: SourceTables, wh: Warehouse, p: LoadParams) -> dict[str, int]:
     """Stage one batch: replace the load date's partition of all seven staging tables.
 
-    Runs clients, providers, locations, opportunities, services, service types, then facts, which
-    read the people and services just staged. Returns the staged row count per table.
+    Clients, providers, locations, opportunities, services and service types are independent and
+    run as concurrent Spark jobs; facts run last, since they read the people and services just
+    staged. Returns the staged row count per table.
     """
     ld = p.load_date_str
     jobs = {
@@ -181,10 +183,14 @@ def run_staging(src: SourceTables, wh: Warehouse, p: LoadParams) -> dict[str, in
         "fact": lambda: stage_facts(src, p, read_staged(wh, "service", ld), read_staged(wh, "client", ld),
                                     read_staged(wh, "provider", ld)),
     }
-    counts = {}
-    for name in STAGING_ORDER:
-        counts[name] = counted_write(jobs[name](), lambda d, n=name: wh.replace_batch("staging", n, ld, d))
-    return counts
+    def stage(name: str) -> int:
+        return counted_write(jobs[name](), lambda d: wh.replace_batch("staging", name, ld, d))
+
+    independent = [n for n in STAGING_ORDER if n != "fact"]
+    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+        counts = dict(zip(independent, pool.map(stage, independent)))
+    counts["fact"] = stage("fact")
+    return {n: counts[n] for n in STAGING_ORDER}
 
 
 def read_staged(wh: Warehouse, name: str, load_date: str) -> DataFrame:

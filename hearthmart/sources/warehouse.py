@@ -43,6 +43,7 @@ class Manifest:
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
     max_keys: dict[str, int] = field(default_factory=dict)
     partition_counts: dict[str, dict[str, int]] = field(default_factory=dict)
+    calendar_ranges: list[list[str]] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True, indent=1)
