@@ -7,6 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A batch with at most this many rows is small enough to broadcast its distinct keys (8 bytes each).
+SMALL_BATCH_ROWS = 1_000_000
+
+
+def keys_if_small(df: DataFrame, key: str, rows: int | None, limit: int = SMALL_BATCH_ROWS) -> DataFrame | None:
+    """The distinct non-NULL keys of ``df`` marked for broadcast, when its row count is known to be small.
+
+    ``rows`` must be a measured count (for example observed while the batch was written); with no
+    count, or a large one, the result is None and callers fall back to shuffle joins.
+    """
+    if rows is None or rows > limit:
+        return None
+    return F.broadcast(df.select(key).where(F.col(key).isNotNull()).distinct())
+
+
+def restrict_to(table: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
+    """Semi-join reduction: keep the rows of a large ``table`` whose key is in the broadcast ``keys``.
+
+    The filter runs map-side, so the large table is scanned but never shuffled.
+    """
+    return table if keys is None else table.join(keys, key, "left_semi")
+
 
 def unique_lookup(df: DataFrame, other: DataFrame, on: str, cols: Sequence[str], other_on: str | None = None,
                   what: str = "lookup", count_col: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import as_date
+from hearthmart.operators.joins import keys_if_small
 from hearthmart.operators.keys import max_key, surrogate_keys
 
 
@@ -30,35 +31,47 @@ def unique_batch(batch: DataFrame, key: str, cols: Sequence[str], what: str) ->
 
 
 def scd1_merge(dim: DataFrame, batch: DataFrame, key: str, cols: Sequence[str], surrogate: str,
-               insert_only: Sequence[str] = (), start_key: int | None = None) -> DataFrame:
+               insert_only: Sequence[str] = (), start_key: int | None = None,
+               batch_rows: int | None = None) -> DataFrame:
     """Merge ``batch`` into ``dim`` (overwrite dimension).
 
     A known ``key`` takes every column of the batch row (except ``insert_only`` ones) and keeps its
     surrogate key; a new key is inserted with the next surrogate key; keys absent from the batch
     are untouched. A key repeated in the batch is an error. ``start_key`` is the current largest
     surrogate key when the caller knows it (computed from ``dim`` otherwise).
+
+    When ``batch_rows`` (a measured count) shows the batch is small, the dimension is split map-side
+    by a broadcast of the batch keys, and only the touched members take part in the merge join;
+    otherwise the whole dimension is shuffle-joined with the batch.
     """
     b = unique_batch(batch, key, cols, f"merge into {surrogate}").withColumn("_in_batch", F.lit(True))
     d = dim.select(surrogate, key, *cols)
+    keys = keys_if_small(b, key, batch_rows)
+    untouched = None if keys is None else d.join(keys, key, "left_anti")
+    d = d if keys is None else d.join(keys, key, "left_semi")
     existing = d.alias("d").join(b.alias("b"), key, "left").select(
         F.col(f"d.{surrogate}").alias(surrogate), F.col(key),
         *[(F.col(f"d.{c}") if c in insert_only else
            F.when(F.col("b._in_batch"), F.col(f"b.{c}")).otherwise(F.col(f"d.{c}"))).alias(c) for c in cols])
     new = b.join(d.select(key), key, "left_anti").drop("_in_batch")
-    start = start_key if start_key is not None else max_key(d, surrogate)
+    start = start_key if start_key is not None else max_key(dim, surrogate)
     keyed = surrogate_keys(new, surrogate, [key], start)
-    return existing.unionByName(keyed.select(surrogate, key, *cols))
+    merged = existing.unionByName(keyed.select(surrogate, key, *cols))
+    return merged if untouched is None else untouched.unionByName(merged)
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str], cols: Sequence[str],
-               surrogate: str, effective: str | dt.date, start_key: int | None = None) -> DataFrame:
+               surrogate: str, effective: str | dt.date, start_key: int | None = None,
+               batch_rows: int | None = None) -> DataFrame:
     """Merge ``batch`` into a history dimension with ``valid_from``, ``valid_to``, ``is_current``.
 
     Compared with the **current** version of each key (NULL-safe, exact): a new key opens a version;
     a change in any ``tracked`` column closes the current version (``valid_to`` = ``effective``) and
     opens one with a new surrogate key; anything else changes nothing. Closed versions are never
     touched. Versions are half-open ``[valid_from, valid_to)``. A batch dated before the current
-    version's start is rejected, since history must be loaded in order.
+    version's start is rejected, since history must be loaded in order. A small batch (by the
+    measured ``batch_rows``) only joins the current versions it touches, found map-side through a
+    broadcast of its keys.
     """
     eff = as_date(effective)
     hist_cols = [surrogate, key, *cols, "valid_from", "valid_to", "is_current"]
@@ -66,6 +79,9 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence
     closed_before = h.where(~F.col("is_current"))
     current = h.where(F.col("is_current"))
     b = unique_batch(batch, key, cols, f"merge into {surrogate}").withColumn("_in_batch", F.lit(True))
+    keys = keys_if_small(b, key, batch_rows)
+    untouched = None if keys is None else current.join(keys, key, "left_anti")
+    current = current if keys is None else current.join(keys, key, "left_semi")
 
     same = F.lit(True)
     for c in tracked:
@@ -98,4 +114,5 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence
     keyed = surrogate_keys(opened, surrogate, [key], start).select(
         surrogate, key, *cols, F.lit(eff).alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
         F.lit(True).alias("is_current"))
-    return closed_before.unionByName(kept_or_closed).unionByName(keyed)
+    out = closed_before.unionByName(kept_or_closed).unionByName(keyed)
+    return out if untouched is None else out.unionByName(untouched)

@@ -81,6 +81,18 @@ def dim_calendar(spark: SparkSession, start, end, existing: DataFrame | None = N
     return existing.select(*CALENDAR_SCHEMA.fieldNames()).unionByName(keyed.select(*CALENDAR_SCHEMA.fieldNames()))
 
 
+def calendar_gaps(calendar: DataFrame, dated: DataFrame, ts_col: str) -> DataFrame:
+    """Dates of ``dated[ts_col]`` that have no DAY row in ``calendar``, with their row counts.
+
+    Rows are counted per date first (partial aggregation), then checked against the broadcast
+    calendar; facts on these dates would be quarantined for their calendar key.
+    """
+    per_day = (dated.where(F.col(ts_col).isNotNull()).groupBy(F.to_date(F.col(ts_col)).alias("date"))
+               .agg(F.count("*").alias("rows")))
+    days = calendar.where(F.col("level") == "DAY").select("date")
+    return per_day.join(F.broadcast(days), "date", "left_anti")
+
+
 def dim_age_band(spark: SparkSession) -> DataFrame:
     """The three static age bands: young 15-24, adult 25-64, senior 65-135 (inclusive)."""
     return age_band_frame(spark)

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from hearthmart.functions.dates import as_date, timestamp_literal
 from hearthmart.functions.bands import AGE_BAND_SCHEMA, PAYMENT_SCHEMA, age_band_frame, payment_frame
-from hearthmart.operators.joins import band_join, calendar_lookup, current_version_lookup, member_lookup
+from hearthmart.operators.joins import (band_join, calendar_lookup, current_version_lookup, keys_if_small, member_lookup,
+                                        restrict_to)
 from hearthmart.operators.keys import surrogate_keys
 from hearthmart.operators.quality import REASONS, null_reasons
 from hearthmart.operators.scd import scd1_merge, scd2_merge
@@ -122,17 +123,17 @@ def stamp_rejected(bad: DataFrame, entity: str, p: LoadParams) -> DataFrame:
 
 
 def merge_dimension(spec: DimensionSpec, current: DataFrame, accepted: DataFrame, p: LoadParams,
-                    start_key: int | None = None) -> DataFrame:
+                    start_key: int | None = None, batch_rows: int | None = None) -> DataFrame:
     """The dimension after merging the accepted batch rows, in the dimension's column order."""
     batch = accepted.select(spec.key, *spec.cols)
     if "is_public" in spec.cols:
         batch = batch.withColumn("is_public", F.col("is_public") == 1)
     if spec.history:
         merged = scd2_merge(current, batch, spec.key, spec.tracked, spec.cols, spec.surrogate, p.effective,
-                            start_key=start_key)
+                            start_key=start_key, batch_rows=batch_rows)
     else:
         merged = scd1_merge(current, batch, spec.key, spec.cols, spec.surrogate, spec.insert_only,
-                            start_key=start_key)
+                            start_key=start_key, batch_rows=batch_rows)
     return merged.select(*spec.schema.fieldNames())
 
 
@@ -158,7 +159,7 @@ def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, r
     """
     batch = read_staged(wh, spec.entity, p.load_date_str)
     ok, counts = validate_batch(wh, spec.entity, batch, spec.required, p)
-    merged = merge_dimension(spec, current, ok, p, start_key)
+    merged = merge_dimension(spec, current, ok, p, start_key, batch_rows=counts["accepted"])
     written = {}
     m = observed_write(merged, lambda d: written.setdefault("paths", wh.write_version(spec.table, run_id, d)),
                        max_key=F.max(spec.surrogate))
@@ -166,27 +167,35 @@ def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, r
             "max_key": int(m["max_key"]) if m["max_key"] is not None else start_key}
 
 
-def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataFrame) -> DataFrame:
+def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataFrame,
+                  staged_rows: int | None = None) -> DataFrame:
     """Attach every surrogate key to the staged facts; unresolved keys stay NULL.
 
     Bands are recomputed from the dimensions' ages, ignoring the staged bands. Opportunity and
     service resolve to their current history version. Fact-sized dimensions (location,
     opportunity, service) are shuffle-joined; the calendar, bands and payment members are bounded
-    by construction and broadcast.
+    by construction and broadcast. When ``staged_rows`` shows the batch is small, each dimension is
+    first reduced map-side to the members the batch refers to (broadcast keys), so a daily batch
+    never shuffles a fact-sized dimension.
     """
     spark = staged.sparkSession
+
+    def dim(name: str, key: str) -> DataFrame:
+        return restrict_to(dims[name], keys_if_small(staged, key, staged_rows), key)
+
     f = staged
-    f = f.join(dims["dim_client"].select("client_id", "client_key", F.col("age").alias("_client_age")), "client_id", "left")
-    f = f.join(dims["dim_provider"].select("provider_id", "provider_key", F.col("age").alias("_provider_age")),
-               "provider_id", "left")
+    f = f.join(dim("dim_client", "client_id").select("client_id", "client_key", F.col("age").alias("_client_age")),
+               "client_id", "left")
+    f = f.join(dim("dim_provider", "provider_id").select("provider_id", "provider_key",
+                                                        F.col("age").alias("_provider_age")), "provider_id", "left")
     bands = age_band_frame(spark)
     f = band_join(f, "_client_age", bands, "age_from", "age_to", ["band_code"], "client_")
     f = band_join(f, "_provider_age", bands, "age_from", "age_to", ["band_code"], "provider_")
     f = f.withColumnRenamed("client_band_code", "client_band_key").withColumnRenamed("provider_band_code", "provider_band_key")
-    f = f.join(dims["dim_location"].select("location_id", "location_key"), "location_id", "left")
-    f = current_version_lookup(f, dims["dim_opportunity"], "opportunity_id", ["opportunity_key"])
-    f = current_version_lookup(f, dims["dim_service"], "service_id", ["service_key"])
-    f = f.join(dims["dim_service_type"].select("type_id", "type_key"), "type_id", "left")
+    f = f.join(dim("dim_location", "location_id").select("location_id", "location_key"), "location_id", "left")
+    f = current_version_lookup(f, dim("dim_opportunity", "opportunity_id"), "opportunity_id", ["opportunity_key"])
+    f = current_version_lookup(f, dim("dim_service", "service_id"), "service_id", ["service_key"])
+    f = f.join(dim("dim_service_type", "type_id").select("type_id", "type_key"), "type_id", "left")
     f = calendar_lookup(f, calendar, "fact_date", "calendar_key")
     f = member_lookup(f, payment_frame(spark), "payment_method", "method", "payment_key")
     reasons = F.array_compact(F.array(*[F.when(F.col(k).isNull(), F.lit(name)) for name, k in FACT_KEYS]))
@@ -194,7 +203,8 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataF
 
 
 def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_counts: dict[str, int],
-               dims: dict[str, DataFrame], calendar: DataFrame, p: LoadParams, run_id: str, start_key: int) -> dict:
+               dims: dict[str, DataFrame], calendar: DataFrame, p: LoadParams, run_id: str, start_key: int,
+               staged_rows: int | None = None) -> dict:
     """Resolve the staged facts, quarantine unresolved ones and write the new fact partitions.
 
     One fact per service: an accepted fact for a service already in the table replaces it and
@@ -204,14 +214,15 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
     """
     ld = p.load_date_str
     staged = read_staged(wh, "fact", ld)
-    resolved = resolve_facts(staged, dims, calendar)
+    resolved = resolve_facts(staged, dims, calendar, staged_rows if staged_rows is not None else staged.count())
     m = observed_write(resolved, lambda d: wh.replace_batch(
         "quarantine", "fact", ld, stamp_rejected(d.where(F.size(REASONS) > 0), "fact", p)),
         rejected=F.count_if(F.size(REASONS) > 0))
     staged_n, rejected = int(m["rows"] or 0), int(m["rejected"] or 0)
     good = resolved.where(F.size(REASONS) == 0).select(
         *[c for c in FACT_SCHEMA.fieldNames() if c not in ("fact_key", "load_date")])
-    old = old_fact.select("fact_key", "service_id", "load_date")
+    good_keys = keys_if_small(good, "service_id", staged_n - rejected)
+    old = restrict_to(old_fact.select("fact_key", "service_id", "load_date"), good_keys, "service_id")
     kept_keys = good.join(old.select("service_id", "fact_key"), "service_id", "inner")
     new_rows = good.join(old.select("service_id"), "service_id", "left_anti")
     new_keyed = surrogate_keys(new_rows, "fact_key", ["service_id"], start_key)
@@ -223,8 +234,9 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
         affected = []
     if ld in old_partitions and ld not in affected:
         affected.append(ld)
+    superseded_keys = good_keys if good_keys is not None else good.select("service_id")
     carried = (old_fact.where(F.col("load_date").isin([as_date(a) for a in affected]))
-               .join(good.select("service_id"), "service_id", "left_anti") if affected else old_fact.limit(0))
+               .join(superseded_keys, "service_id", "left_anti") if affected else old_fact.limit(0))
     out = carried.select(*FACT_SCHEMA.fieldNames()).unionByName(accepted.select(*FACT_SCHEMA.fieldNames()))
     dates = sorted(set(affected) | {ld})
     holder = {}
@@ -238,27 +250,56 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
         if n:
             partitions[x] = f"{holder['root']}/_load_date={x}"
             counts[x] = n
-    return {"partitions": partitions, "partition_counts": counts, "accepted": staged_n - rejected,
+    return {"partitions": partitions, "partition_counts": counts, "accepted": staged_n - rejected, "affected": affected,
             "rejected": rejected, "staged": staged_n,
             "max_key": int(w["max_key"]) if w["max_key"] is not None else start_key}
 
 
-def fact_completed_month(fact: DataFrame, dim_service: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Completed facts and their exact total per calendar month, keyed to the calendar's MONTH row.
+def _completed_by_month(facts: DataFrame, dim_service: DataFrame, days: DataFrame, sign: int,
+                        rows: int | None) -> DataFrame:
+    statuses = restrict_to(dim_service.where(F.col("status") == "COMPLETED").select("service_key"),
+                           keys_if_small(facts, "service_key", rows), "service_key")
+    completed = (facts.select("service_key", "calendar_key", "quantity", "amount")
+                 .join(statuses, "service_key", "left_semi").join(F.broadcast(days), "calendar_key"))
+    return completed.groupBy("year", "month").agg(
+        (F.sum(F.col("quantity").cast("bigint")) * sign).alias("completed"),
+        (F.sum(F.col("amount").cast("decimal(38,2)")) * sign).cast("decimal(38,2)").alias("total_amount"))
 
-    A month with completed facts but no MONTH row fails the job rather than being dropped.
-    """
-    days = calendar.where(F.col("level") == "DAY").select("calendar_key", "year", "month")
+
+def _keyed_to_months(agg: DataFrame, calendar: DataFrame) -> DataFrame:
     months = calendar.where(F.col("level") == "MONTH").select(F.col("calendar_key").alias("month_key"), "year", "month")
-    completed = (fact.select("service_key", "calendar_key", "quantity", "amount")
-                 .join(dim_service.where(F.col("status") == "COMPLETED").select("service_key"), "service_key", "left_semi")
-                 .join(F.broadcast(days), "calendar_key"))
-    agg = completed.groupBy("year", "month").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("completed"),
-        F.sum(F.col("amount").cast("decimal(38,2)")).cast("decimal(38,2)").alias("total_amount"))
     keyed = agg.join(F.broadcast(months), ["year", "month"], "left")
     guard = F.when(F.col("month_key").isNull(), F.raise_error(F.concat(
         F.lit("calendar has no MONTH row for "), F.col("year").cast("string"), F.lit("-"),
         F.col("month").cast("string")))).otherwise(F.lit(True))
     return keyed.where(guard).select(F.col("month_key").alias("calendar_key"), F.col("year").cast("int"),
-                                     F.col("month").cast("int"), "completed", "total_amount")
+                                     F.col("month").cast("int"), F.col("completed").cast("bigint"),
+                                     F.col("total_amount").cast("decimal(38,2)"))
+
+
+def monthly_after_load(old_monthly: DataFrame, added: DataFrame, removed: DataFrame, dim_service: DataFrame,
+                       calendar: DataFrame, added_rows: int | None = None) -> DataFrame:
+    """The monthly aggregate after a load, updated by difference instead of rescanning every fact.
+
+    Facts never change in place: a load adds facts and removes the ones it supersedes. So the new
+    totals are the old ones plus the completed facts added minus the completed facts removed, per
+    month; a month whose completed count drops to zero disappears. Equal to
+    :func:`fact_completed_month` over the whole new fact table, at the cost of the batch only.
+    """
+    days = calendar.where(F.col("level") == "DAY").select("calendar_key", "year", "month")
+    delta = (_completed_by_month(added, dim_service, days, 1, added_rows)
+             .unionByName(_completed_by_month(removed, dim_service, days, -1, added_rows)))
+    totals = (old_monthly.select("year", "month", "completed", "total_amount").unionByName(delta)
+              .groupBy("year", "month").agg(F.sum("completed").alias("completed"),
+                                            F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
+              .where(F.col("completed") > 0))
+    return _keyed_to_months(totals, calendar)
+
+
+def fact_completed_month(fact: DataFrame, dim_service: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Completed facts and their exact total per calendar month, keyed to the calendar's MONTH row.
+
+    A month with completed facts but no MONTH row fails the job rather than being dropped.
+    """
+    days = calendar.where(F.col("level") == "DAY").select("calendar_key", "year", "month")
+    return _keyed_to_months(_completed_by_month(fact, dim_service, days, 1, None), calendar)

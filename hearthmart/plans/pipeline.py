@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.frames import empty_frame
 from hearthmart.plans.generated import CALENDAR_SCHEMA, dim_age_band, dim_calendar, dim_payment
-from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, TABLE_SCHEMAS, fact_completed_month, load_dimension,
-                                      load_facts)
+from hearthmart.operators.joins import keys_if_small
+from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, MONTHLY_SCHEMA, TABLE_SCHEMAS, load_dimension,
+                                      load_facts, monthly_after_load)
 from hearthmart.plans.params import LoadParams, backfill_params
 from hearthmart.plans.staging import counted_write, observed_write, run_staging
 from hearthmart.session import scratch_dir
@@ -121,7 +122,7 @@ def _next_manifest(base: Manifest, load_date: str | None) -> Manifest:
 
 
 def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams, run_id: str,
-                    m: Manifest, stop_after: str | None) -> None:
+                    m: Manifest, stop_after: str | None, staged_facts: int | None = None) -> None:
     """Merge the six dimensions (independent, so they run as concurrent Spark jobs), then resolve
     the facts against them and rebuild the monthly aggregate."""
     steps = {}
@@ -144,7 +145,7 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
     old_fact = wh.read_table("fact_service", FACT_SCHEMA, base)
     f = load_facts(wh, old_fact, base.partitions.get("fact_service", {}),
                    base.partition_counts.get("fact_service", {}), dims, calendar, p, run_id,
-                   base.max_keys.get("fact_service", 0))
+                   base.max_keys.get("fact_service", 0), staged_rows=staged_facts)
     m.partitions["fact_service"] = f["partitions"]
     m.partition_counts["fact_service"] = f["partition_counts"]
     m.max_keys["fact_service"] = f["max_key"]
@@ -153,7 +154,15 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
     _maybe_stop("fact_service", stop_after)
     fact = (spark.read.schema(FACT_SCHEMA).parquet(*f["partitions"].values()) if f["partitions"]
             else empty_frame(spark, FACT_SCHEMA))
-    monthly = fact_completed_month(fact, dims["dim_service"], calendar)
+    added = fact.where(F.col("load_date") == F.lit(p.load_date))
+    if f["affected"]:
+        keys = keys_if_small(added, "service_id", f["accepted"])
+        removed = (old_fact.where(F.col("load_date").isin([dt.date.fromisoformat(x) for x in f["affected"]]))
+                   .join(keys if keys is not None else added.select("service_id"), "service_id", "left_semi"))
+    else:
+        removed = old_fact.limit(0)
+    old_monthly = wh.read_table("fact_completed_month", MONTHLY_SCHEMA, base)
+    monthly = monthly_after_load(old_monthly, added, removed, dims["dim_service"], calendar, f["accepted"])
     out = {}
     rows = counted_write(monthly, lambda d: out.setdefault("p", wh.write_version("fact_completed_month", run_id, d)))
     m.tables["fact_completed_month"] = out["p"]
@@ -186,7 +195,7 @@ def full_load(spark: SparkSession, src: SourceTables, wh: Warehouse, p: LoadPara
     _maybe_stop("generate", stop_after)
     m.counts["_staged"] = run_staging(src, wh, p)
     _maybe_stop("staging", stop_after)
-    _load_warehouse(spark, wh, base, p, run_id, m, stop_after)
+    _load_warehouse(spark, wh, base, p, run_id, m, stop_after, staged_facts=m.counts["_staged"]["fact"])
     return wh.publish(m)
 
 

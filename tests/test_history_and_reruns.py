@@ -185,3 +185,18 @@ def test_empty_period_reports(spark, tmp_path):
     assert R.city_service_count(star, "PORTO CELESTE  ", dt.date(2023, 1, 1), dt.date(2023, 12, 31)).collect()[0][0] == 3
     assert R.avg_amount_on_day(star, dt.date(2023, 3, 10)).collect()[0][0] == pytest.approx((100 + 10.5 + 7.25) / 3)
     assert F is not None
+
+
+def test_monthly_aggregate_by_difference_equals_full_recompute(spark, tmp_path):
+    from hearthmart.plans.loading import fact_completed_month
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    t = B.small_marketplace()
+    _load(spark, tmp_path, t, wh, 1)
+    t["services"][2] = B.service(22, 10, 1, 4, status="CANCELLED")
+    t["meetings"][0] = B.meeting(30, 20, day=dt.datetime(2023, 4, 2, 9, 0))
+    _load(spark, tmp_path, t, wh, 2)
+    star = Star(wh)
+    stored = sorted(tuple(r) for r in star.fact_completed_month.collect())
+    full = sorted(tuple(r) for r in fact_completed_month(star.fact_service, star.dim_service, star.dim_calendar).collect())
+    assert stored == full
+    assert [(r[1], r[2], r[3]) for r in stored] == [(2023, 4, 1)]
