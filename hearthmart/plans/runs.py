@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from hearthmart.functions.frames import literal_frame
 from hearthmart.operators.quality import REASONS
-from hearthmart.plans.generated import CALENDAR_SCHEMA, calendar_gaps
+from hearthmart.plans.generated import calendar_gaps
 from hearthmart.plans.loading import DIMENSIONS, quarantine_schema
 from hearthmart.plans.params import LoadParams, backfill_params
 from hearthmart.plans.pipeline import (WAREHOUSE_TABLES, LoadStopped, Star, backfill_warehouse, full_load,

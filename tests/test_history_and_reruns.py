@@ -184,7 +184,6 @@ def test_empty_period_reports(spark, tmp_path):
     assert R.top_states(star, *empty).count() == 0
     assert R.city_service_count(star, "PORTO CELESTE  ", dt.date(2023, 1, 1), dt.date(2023, 12, 31)).collect()[0][0] == 3
     assert R.avg_amount_on_day(star, dt.date(2023, 3, 10)).collect()[0][0] == pytest.approx((100 + 10.5 + 7.25) / 3)
-    assert F is not None
 
 
 def test_monthly_aggregate_by_difference_equals_full_recompute(spark, tmp_path):
