@@ -84,10 +84,3 @@ def foreign_key_audit(child: DataFrame, col: str, parent: DataFrame, parent_col:
     orphans = per_value.join(parents, "_ref", "left_anti")
     return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans")).select(
         F.lit(name).alias("reference"), "orphans")
-
-
-def assert_unique(df: DataFrame, key: Sequence[str], what: str) -> None:
-    """Fail with a clear message when a key repeats; runs as one pre-aggregated job."""
-    dup = df.groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"{what}: key {dict(dup[0].asDict())} appears more than once in the batch")

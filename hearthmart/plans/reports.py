@@ -205,10 +205,7 @@ def top_providers_by_revenue(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` providers with the highest completed revenue, with their dimension name."""
     per = _sums(_completed(star), ["provider_key"])
     named = per.join(star.dim_provider.select("provider_key", "provider_id", "full_name"), "provider_key")
-    by_provider = named.groupBy("provider_id").agg(
-        F.first("full_name").alias("full_name"), F.sum("services").cast("bigint").alias("services"),
-        F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
-    top = top_k(by_provider, [F.desc("total_amount"), F.desc("services"), F.asc("provider_id")], k)
+    top = top_k(named, [F.desc("total_amount"), F.desc("services"), F.asc("provider_id")], k)
     return top.select("rank", "provider_id", "full_name", "services", "total_amount")
 
 

@@ -30,11 +30,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one Parquet data file."""
-    return any(n.endswith(".parquet") for n in list_names(spark, path))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)

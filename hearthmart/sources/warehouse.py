@@ -143,15 +143,6 @@ class Warehouse:
         df.withColumn(f"_{by}", F.col(by)).write.mode("overwrite").partitionBy(f"_{by}").parquet(path)
         return path
 
-    def partition_dirs(self, written_root: str, by: str) -> dict[str, str]:
-        """Map partition value to folder for the folders a :meth:`write_partitions` call produced."""
-        out = {}
-        for name in fs.list_names(self.spark, written_root):
-            prefix = f"_{by}="
-            if name.startswith(prefix) and fs.has_data_files(self.spark, f"{written_root}/{name}"):
-                out[name[len(prefix):]] = f"{written_root}/{name}"
-        return out
-
     def publish(self, manifest: Manifest) -> Manifest:
         """Publish ``manifest`` as the next state: all tables it names become current together."""
         seqs = self.manifests()
