@@ -226,6 +226,14 @@ def age_band_matrix(star: Star) -> DataFrame:
         F.sum(F.col("amount").cast("decimal(38,2)")).cast("decimal(38,2)").alias("total_amount"))
 
 
+def repeat_clients_by_type(star: Star) -> DataFrame:
+    """Per care type: clients with two or more facts of that type, and how many facts they account for."""
+    per_client = star.fact_service.groupBy("type_key", "client_key").agg(F.count("*").alias("n"))
+    repeats = per_client.where(F.col("n") >= 2).groupBy("type_key").agg(
+        F.count("*").cast("bigint").alias("repeat_clients"), F.sum("n").cast("bigint").alias("services"))
+    return with_type(repeats, star).select("type_id", "type_name", "repeat_clients", "services")
+
+
 def fact_rows(star: Star) -> DataFrame:
     """The fact table presented with natural keys and attributes instead of surrogate keys."""
     f = star.fact_service
@@ -273,6 +281,7 @@ cancellation_rate_by_type_job = _job(cancellation_rate_by_type)
 top_providers_by_revenue_job = _job(top_providers_by_revenue)
 payment_mix_by_month_job = _job(payment_mix_by_month)
 age_band_matrix_job = _job(age_band_matrix)
+repeat_clients_by_type_job = _job(repeat_clients_by_type)
 fact_service_job = _job(fact_rows)
 fact_completed_month_job = _job(completed_months)
 
@@ -400,6 +409,10 @@ AGE_BAND_MATRIX_SQL = BACKFILL_FACTS_SQL + """
 SELECT client_band, provider_band, count(*) AS services, count_if(status = 'COMPLETED') AS completed,
        CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
 FROM facts GROUP BY client_band, provider_band"""
+REPEAT_CLIENTS_BY_TYPE_SQL = BACKFILL_FACTS_SQL + """
+SELECT type_id, type_name, count(*) AS repeat_clients, CAST(sum(n) AS BIGINT) AS services
+FROM (SELECT type_id, type_name, client_id, count(*) AS n FROM facts GROUP BY type_id, type_name, client_id)
+WHERE n >= 2 GROUP BY type_id, type_name"""
 FACT_SERVICE_SQL = BACKFILL_FACTS_SQL + """
 SELECT service_id, client_id, provider_id, meeting_id, opportunity_id, type_id, status, fact_date, payment_method,
        client_band, provider_band, CAST(quantity AS INTEGER) AS quantity, amount, DATE '2025-01-01' AS load_date

@@ -2,8 +2,9 @@
 
 Layout under the warehouse root::
 
-    staging/<table>/load_date=YYYY-MM-DD/       one batch per load date, replaced on rerun
-    quarantine/<table>/load_date=YYYY-MM-DD/    rejected rows of that batch, replaced on rerun
+    staging/<table>/load_date=YYYY-MM-DD/run=<id>/     one folder per write of a load date's batch
+    staging/<table>/_current/load_date=.../<n>.json  numbered pointers; the newest names the current batch
+    quarantine/<table>/...                           rejected rows, laid out the same way
     tables/<table>/run=<id>/...                 immutable versions of dimensions, fact, aggregate
     _manifests/<seq>.json                       which version of every table is current
 
@@ -69,26 +70,51 @@ class Warehouse:
     def _batch_dir(self, area: str, table: str) -> str:
         return f"{self.root}/{area}/{table}"
 
+    def _pointer_dir(self, area: str, table: str, load_date: str) -> str:
+        return f"{self._batch_dir(area, table)}/_current/load_date={load_date}"
+
     def replace_batch(self, area: str, table: str, load_date: str, df: DataFrame) -> None:
-        """Replace the ``load_date`` partition of ``area/table`` with ``df`` (which has no load_date column).
+        """Replace the ``load_date`` batch of ``area/table`` with ``df`` (which has no load_date column).
 
-        The partition folder itself is overwritten, so an empty ``df`` leaves it empty, and the
-        partitions of other load dates are untouched.
+        The rows go to a fresh folder under ``load_date=<date>/``; the batch becomes current when a
+        numbered pointer naming that folder is published. Readers follow the newest pointer, so an
+        empty ``df`` leaves the date empty, a stopped write is never seen, other dates are untouched
+        and nothing written earlier is deleted.
         """
-        df.write.mode("overwrite").parquet(f"{self._batch_dir(area, table)}/load_date={load_date}")
-
-    def read_batches(self, area: str, table: str, schema: T.StructType) -> DataFrame:
-        """All partitions of ``area/table``; ``schema`` lists the stored columns, load_date is added."""
+        folder = f"{self._batch_dir(area, table)}/load_date={load_date}/run={uuid.uuid4().hex[:16]}"
+        df.select(F.lit(load_date).cast("date").alias("load_date"), *df.columns).write.parquet(folder)
+        pointers = self._pointer_dir(area, table, load_date)
+        seqs = [int(n[:-5]) for n in fs.list_names(self.spark, pointers) if n.endswith(".json") and n[:-5].isdigit()]
+        fs.write_text_atomic(self.spark, f"{pointers}/{(max(seqs) if seqs else 0) + 1:08d}.json",
+                             json.dumps({"path": folder}))
+
+    def _current_batch(self, area: str, table: str, load_date: str) -> str | None:
+        pointers = self._pointer_dir(area, table, load_date)
+        seqs = [int(n[:-5]) for n in fs.list_names(self.spark, pointers) if n.endswith(".json") and n[:-5].isdigit()]
+        if not seqs:
+            return None
+        return json.loads(fs.read_text(self.spark, f"{pointers}/{max(seqs):08d}.json"))["path"]
+
+    def batch_dates(self, area: str, table: str) -> list[str]:
+        prefix = "load_date="
+        return [n[len(prefix):] for n in fs.list_names(self.spark, f"{self._batch_dir(area, table)}/_current")
+                if n.startswith(prefix)]
+
+    def _read_paths(self, paths: list[str], schema: T.StructType) -> DataFrame:
         full = T.StructType([T.StructField("load_date", T.DateType(), True), *schema.fields])
-        path = self._batch_dir(area, table)
-        if not fs.exists(self.spark, path):
+        if not paths:
             return _empty(self.spark, full)
-        df = self.spark.read.schema(full).option("basePath", path).parquet(path)
-        return df.select(*full.fieldNames())
+        return self.spark.read.schema(full).parquet(*paths).select(*full.fieldNames())
+
+    def read_batches(self, area: str, table: str, schema: T.StructType) -> DataFrame:
+        """The current batch of every load date of ``area/table``, with its load_date column."""
+        paths = [self._current_batch(area, table, d) for d in self.batch_dates(area, table)]
+        return self._read_paths([p for p in paths if p], schema)
 
     def read_batch(self, area: str, table: str, load_date: str, schema: T.StructType) -> DataFrame:
-        """One load date's partition, pruned at planning time."""
-        return self.read_batches(area, table, schema).where(F.col("load_date") == F.lit(load_date).cast("date"))
+        """The current batch of one load date; ``schema`` lists the stored columns besides load_date."""
+        path = self._current_batch(area, table, load_date)
+        return self._read_paths([path] if path else [], schema)
 
     # ---- published table versions -------------------------------------------------------------
 
@@ -128,9 +154,9 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def write_version(self, table: str, run_id: str, df: DataFrame) -> list[str]:
-        """Write a complete new version of ``table``; it becomes visible only once published."""
-        path = self.version_dir(table, run_id)
-        df.write.mode("overwrite").parquet(path)
+        """Write a complete new version of ``table`` into a fresh folder; it is visible once published."""
+        path = f"{self.version_dir(table, run_id)}/part={uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
         return [path]
 
     def write_partitions(self, table: str, run_id: str, df: DataFrame, by: str) -> str:
@@ -139,8 +165,8 @@ class Warehouse:
         The partition column stays inside the files as well, so any set of partition folders can
         be read together without partition discovery.
         """
-        path = self.version_dir(table, run_id)
-        df.withColumn(f"_{by}", F.col(by)).write.mode("overwrite").partitionBy(f"_{by}").parquet(path)
+        path = f"{self.version_dir(table, run_id)}/part={uuid.uuid4().hex[:8]}"
+        df.withColumn(f"_{by}", F.col(by)).write.partitionBy(f"_{by}").parquet(path)
         return path
 
     def publish(self, manifest: Manifest) -> Manifest:

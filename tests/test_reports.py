@@ -26,6 +26,7 @@ CASES = [
     (R.top_providers_by_revenue_job, R.TOP_PROVIDERS_BY_REVENUE_SQL),
     (R.payment_mix_by_month_job, R.PAYMENT_MIX_BY_MONTH_SQL),
     (R.age_band_matrix_job, R.AGE_BAND_MATRIX_SQL),
+    (R.repeat_clients_by_type_job, R.REPEAT_CLIENTS_BY_TYPE_SQL),
     (R.fact_service_job, R.FACT_SERVICE_SQL),
     (R.fact_completed_month_job, R.FACT_COMPLETED_MONTH_SQL),
 ]

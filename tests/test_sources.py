@@ -2,6 +2,7 @@
 
 import pytest
 
+from hearthmart.plans import activity as V
 from hearthmart.plans import audits as A
 from hearthmart.plans import lookups as L
 from hearthmart.plans import status_log as S
@@ -17,6 +18,7 @@ CASES = [
     (A.city_spelling_audit_job, A.CITY_SPELLING_AUDIT_SQL),
     (A.tax_id_conflicts_job, A.TAX_ID_CONFLICTS_SQL),
     (A.application_counts_job, A.APPLICATION_COUNTS_SQL),
+    (V.provider_conversion_job, V.PROVIDER_CONVERSION_SQL),
     (L.age_band_assignment_job, L.AGE_BAND_ASSIGNMENT_SQL),
     (L.payment_method_resolution_job, L.PAYMENT_METHOD_RESOLUTION_SQL),
     (L.surrogate_key_assignment_job, L.SURROGATE_KEY_ASSIGNMENT_SQL),
