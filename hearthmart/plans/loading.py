@@ -240,7 +240,9 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
     out = carried.select(*FACT_SCHEMA.fieldNames()).unionByName(accepted.select(*FACT_SCHEMA.fieldNames()))
     dates = sorted(set(affected) | {ld})
     holder = {}
-    w = observed_write(out, lambda d: holder.setdefault("root", wh.write_partitions("fact_service", run_id, d, "load_date")),
+    # Files are sorted by calendar key, so row-group statistics let period reports skip data.
+    w = observed_write(out, lambda d: holder.setdefault("root", wh.write_partitions("fact_service", run_id, d, "load_date",
+                                                                                    sort_by=("calendar_key",))),
                        max_key=F.max("fact_key"),
                        **{f"n_{i}": F.count_if(F.col("load_date") == F.lit(as_date(x))) for i, x in enumerate(dates)})
     partitions = {k: v for k, v in old_partitions.items() if k not in dates}

@@ -80,7 +80,7 @@ def _generate(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams,
     """Write the calendar (extended when the range has new dates) and the static dimensions.
 
     With ``keep_static`` the band and payment tables already published are carried over, since
-    they never change; otherwise they are overwritten.
+    they never change; otherwise new versions are written.
     """
     generated = {}
     for name, build in (("dim_age_band", dim_age_band), ("dim_payment", dim_payment)):
@@ -106,7 +106,7 @@ def _generate(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadParams,
 def preload_dimensions(spark: SparkSession, wh: Warehouse, p: LoadParams) -> Manifest:
     """Generate the calendar, age bands and payment members and publish them.
 
-    The calendar is extended (existing dates and keys kept); the static tables are overwritten,
+    The calendar is extended (existing dates and keys kept); the static tables are rewritten,
     so rerunning changes nothing.
     """
     base = wh.manifest()

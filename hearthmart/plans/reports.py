@@ -27,9 +27,18 @@ def _days(star: Star) -> DataFrame:
 
 
 def facts_in_period(star: Star, start, end) -> DataFrame:
-    """Facts whose calendar date lies in ``[start, end]``; the date filter runs on the broadcast calendar."""
+    """Facts whose calendar date lies in ``[start, end]``; the date filter runs on the broadcast calendar.
+
+    The period's calendar keys are also bounded by their smallest and largest value (read from
+    the small calendar), and that range is pushed to the fact scan: fact files are sorted by
+    calendar key, so Parquet row groups outside the period are skipped.
+    """
     keys = _days(star).where(F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))).select("calendar_key")
-    return star.fact_service.join(F.broadcast(keys), "calendar_key", "left_semi")
+    lo, hi = keys.agg(F.min("calendar_key"), F.max("calendar_key")).collect()[0]
+    if lo is None:
+        return star.fact_service.limit(0)
+    facts = star.fact_service.where(F.col("calendar_key").between(lo, hi))
+    return facts.join(F.broadcast(keys), "calendar_key", "left_semi")
 
 
 def with_status(facts: DataFrame, star: Star) -> DataFrame:

@@ -5,8 +5,8 @@ Layout under the warehouse root::
     staging/<table>/load_date=YYYY-MM-DD/run=<id>/     one folder per write of a load date's batch
     staging/<table>/_current/load_date=.../<n>.json  numbered pointers; the newest names the current batch
     quarantine/<table>/...                           rejected rows, laid out the same way
-    tables/<table>/run=<id>/...                 immutable versions of dimensions, fact, aggregate
-    _manifests/<seq>.json                       which version of every table is current
+    tables/<table>/run=<id>/...                      immutable versions of dimensions, fact, aggregate
+    _manifests/<seq>.json                            which version of every table is current
 
 Parquet files cannot be updated in place, and a plan must never overwrite a path it is reading, so a
 load writes new table versions into fresh ``run=`` folders and then publishes them together by
@@ -14,8 +14,8 @@ writing the next manifest. Readers always read through the latest manifest, so t
 half-written version, and a load that stops part-way leaves only unpublished folders behind, which
 the next run ignores. One writer per warehouse is assumed.
 
-The fact table is stored per load date (``load_date=`` folders inside a run folder) so that a load
-rewrites only the load dates holding facts it supersedes.
+The fact table is stored per load date (``_load_date=`` folders inside a run folder) so that a load
+rewrites only the load dates holding facts it supersedes. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -159,14 +159,18 @@ class Warehouse:
         df.write.parquet(path)
         return [path]
 
-    def write_partitions(self, table: str, run_id: str, df: DataFrame, by: str) -> str:
+    def write_partitions(self, table: str, run_id: str, df: DataFrame, by: str, sort_by: tuple[str, ...] = ()) -> str:
         """Write rows of a date-partitioned table into ``run=<id>/<by>=<value>`` folders.
 
         The partition column stays inside the files as well, so any set of partition folders can
-        be read together without partition discovery.
+        be read together without partition discovery. Rows are sorted by ``sort_by`` inside each
+        file (after the partition column, which the writer needs first anyway).
         """
         path = f"{self.version_dir(table, run_id)}/part={uuid.uuid4().hex[:8]}"
-        df.withColumn(f"_{by}", F.col(by)).write.partitionBy(f"_{by}").parquet(path)
+        staged = df.withColumn(f"_{by}", F.col(by))
+        if sort_by:
+            staged = staged.sortWithinPartitions(f"_{by}", *sort_by)
+        staged.write.partitionBy(f"_{by}").parquet(path)
         return path
 
     def publish(self, manifest: Manifest) -> Manifest:
