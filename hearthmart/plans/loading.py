@@ -151,14 +151,18 @@ def validate_batch(wh, entity: str, batch: DataFrame, required, p: LoadParams) -
                                                               "accepted": staged - rejected}
 
 
-def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, run_id: str, start_key: int) -> dict:
+def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, run_id: str, start_key: int,
+                   current_paths: list[str] | None = None, current_rows: int | None = None) -> dict:
     """Validate one staged batch, quarantine its rejects and write the merged dimension version.
 
     ``start_key`` is the dimension's largest surrogate key so far. Returns the written paths, the
-    counts (staged, accepted, rejected, rows) and the new largest key.
+    counts (staged, accepted, rejected, rows) and the new largest key. When no batch row is
+    accepted the published version (``current_paths``) is kept as it is, without a rewrite.
     """
     batch = read_staged(wh, spec.entity, p.load_date_str)
     ok, counts = validate_batch(wh, spec.entity, batch, spec.required, p)
+    if counts["accepted"] == 0 and current_paths:
+        return {"paths": current_paths, **counts, "rows": int(current_rows or 0), "max_key": start_key}
     merged = merge_dimension(spec, current, ok, p, start_key, batch_rows=counts["accepted"])
     written = {}
     m = observed_write(merged, lambda d: written.setdefault("paths", wh.write_version(spec.table, run_id, d)),
@@ -219,6 +223,9 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
         "quarantine", "fact", ld, stamp_rejected(d.where(F.size(REASONS) > 0), "fact", p)),
         rejected=F.count_if(F.size(REASONS) > 0))
     staged_n, rejected = int(m["rows"] or 0), int(m["rejected"] or 0)
+    if staged_n == rejected and old_partitions:
+        return {"partitions": dict(old_partitions), "partition_counts": dict(old_counts), "accepted": 0,
+                "affected": [], "rejected": rejected, "staged": staged_n, "max_key": start_key}
     good = resolved.where(F.size(REASONS) == 0).select(
         *[c for c in FACT_SCHEMA.fieldNames() if c not in ("fact_key", "load_date")])
     good_keys = keys_if_small(good, "service_id", staged_n - rejected)

@@ -130,7 +130,9 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
 
     def load(spec):
         current = wh.read_table(spec.table, spec.schema, base)
-        return load_dimension(spec, wh, current, p, run_id, base.max_keys.get(spec.table, 0))
+        return load_dimension(spec, wh, current, p, run_id, base.max_keys.get(spec.table, 0),
+                              current_paths=base.tables.get(spec.table),
+                              current_rows=base.counts.get(spec.table, {}).get("loaded"))
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
         results = list(pool.map(load, DIMENSIONS))
@@ -161,11 +163,15 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
                    .join(keys if keys is not None else added.select("service_id"), "service_id", "left_semi"))
     else:
         removed = old_fact.limit(0)
-    old_monthly = wh.read_table("fact_completed_month", MONTHLY_SCHEMA, base)
-    monthly = monthly_after_load(old_monthly, added, removed, dims["dim_service"], calendar, f["accepted"])
-    out = {}
-    rows = counted_write(monthly, lambda d: out.setdefault("p", wh.write_version("fact_completed_month", run_id, d)))
-    m.tables["fact_completed_month"] = out["p"]
+    if f["accepted"] == 0 and "fact_completed_month" in base.tables:
+        rows = int(base.counts.get("fact_completed_month", {}).get("loaded") or 0)
+        m.tables["fact_completed_month"] = base.tables["fact_completed_month"]
+    else:
+        old_monthly = wh.read_table("fact_completed_month", MONTHLY_SCHEMA, base)
+        monthly = monthly_after_load(old_monthly, added, removed, dims["dim_service"], calendar, f["accepted"])
+        out = {}
+        rows = counted_write(monthly, lambda d: out.setdefault("p", wh.write_version("fact_completed_month", run_id, d)))
+        m.tables["fact_completed_month"] = out["p"]
     m.counts["fact_completed_month"] = {"loaded": rows, "rejected": 0}
     steps["fact_completed_month"] = {"accepted": rows, "rejected": 0}
     m.counts["_steps"] = steps

@@ -199,3 +199,17 @@ def test_monthly_aggregate_by_difference_equals_full_recompute(spark, tmp_path):
     full = sorted(tuple(r) for r in fact_completed_month(star.fact_service, star.dim_service, star.dim_calendar).collect())
     assert stored == full
     assert [(r[1], r[2], r[3]) for r in stored] == [(2023, 4, 1)]
+
+
+def test_empty_daily_batch_keeps_every_published_version(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    src = SourceTables(spark, B.write_sources(spark, str(tmp_path / "src"), B.small_marketplace()))
+    first = full_load(spark, src, wh, _params(1))
+    quiet = LoadParams(load_date=dt.date(2025, 1, 2), since=dt.datetime(2025, 1, 2), until=dt.datetime(2025, 1, 3),
+                       date_basis="service")
+    second = full_load(spark, src, wh, quiet)
+    for table in ("dim_client", "dim_opportunity", "dim_service", "fact_completed_month"):
+        assert second.tables[table] == first.tables[table]
+    assert second.partitions["fact_service"] == first.partitions["fact_service"]
+    assert Star(wh).fact_service.count() == 3
+    assert second.counts["_staged"] == {n: 0 for n in second.counts["_staged"]}
