@@ -131,7 +131,7 @@ tax_id_conflicts_job = _on_sources(tax_id_conflicts)
 application_counts_job = _on_sources(application_counts)
 
 
-# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+# ---- the same results stated in SQL (DuckDB, over the source tables registered as views) -------
 
 def _sql_file(name: str) -> str:
     from pathlib import Path

@@ -57,7 +57,7 @@ def incremental_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1))
 
 
-# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+# ---- the same results stated in SQL (DuckDB, over the source tables registered as views) -------
 
 AGE_BAND_ASSIGNMENT_SQL = """
 SELECT user_id, age, CASE WHEN age BETWEEN 15 AND 24 THEN 'young' WHEN age BETWEEN 25 AND 64 THEN 'adult'

@@ -295,7 +295,7 @@ fact_service_job = _job(fact_rows)
 fact_completed_month_job = _job(completed_months)
 
 
-# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+# ---- the same results stated in SQL (DuckDB, over the source tables registered as views) -------
 
 # The facts of the standard backfill, derived directly from the source tables: finished services
 # changed since 2019-01-01 whose client, provider (each staged, complete and in an age band), meeting

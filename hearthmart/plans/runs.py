@@ -365,7 +365,7 @@ def completed_month_load_dated_job(spark, source_dir):
     return star.fact_completed_month.select("year", "month", "completed", "total_amount")
 
 
-# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+# ---- the same results stated in SQL (DuckDB, over the source tables registered as views) -------
 
 # The seven staged batches of the standard backfill (load date 2025-01-01, rows changed since
 # 2019-01-01), the dimensions they produce in an empty warehouse, and the fact validation.

@@ -121,7 +121,7 @@ def apply_status_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_status_changes(src.services, src.service_status_log, dt.datetime(2025, 1, 1))
 
 
-# ---- reference SQL (DuckDB, over the source tables registered as views) ------------------------
+# ---- the same results stated in SQL (DuckDB, over the source tables registered as views) -------
 
 STATUS_LOG_DEDUP_SQL = """
 SELECT service_id, status, changed_at, min(received_at) AS first_received_at, count(*) AS deliveries,
