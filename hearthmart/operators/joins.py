@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 SMALL_BATCH_ROWS = 1_000_000
 
 
-def keys_if_small(df: DataFrame, key: str, rows: int | None, limit: int = SMALL_BATCH_ROWS) -> DataFrame | None:
-    """The distinct non-NULL keys of ``df`` marked for broadcast, when its row count is known to be small.
-
-    ``rows`` must be a measured count (for example observed while the batch was written); with no
-    count, or a large one, the result is None and callers fall back to shuffle joins.
+def keys_if_small(df: DataFrame, key: str, rows: int | None, target_rows: int | None,
+                  limit: int = SMALL_BATCH_ROWS) -> DataFrame | None:
+    """The distinct non-NULL keys of ``df`` marked for broadcast, when they are worth broadcasting.
+
+    ``rows`` (the batch) and ``target_rows`` (the table it will filter) must be measured counts,
+    for example observed while they were written. Keys are broadcast only when the batch is under
+    ``limit`` rows and under a tenth of the target, as in a daily load against a large table; for
+    a backfill, an unknown count or a large batch the result is None and callers use shuffle joins.
     """
-    if rows is None or rows > limit:
+    if rows is None or target_rows is None or rows > limit or rows * 10 > target_rows:
         return None
     return F.broadcast(df.select(key).where(F.col(key).isNotNull()).distinct())
 

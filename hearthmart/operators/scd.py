@@ -32,7 +32,7 @@ def unique_batch(batch: DataFrame, key: str, cols: Sequence[str], what: str) ->
 
 def scd1_merge(dim: DataFrame, batch: DataFrame, key: str, cols: Sequence[str], surrogate: str,
                insert_only: Sequence[str] = (), start_key: int | None = None,
-               batch_rows: int | None = None) -> DataFrame:
+               batch_rows: int | None = None, dim_rows: int | None = None) -> DataFrame:
     """Merge ``batch`` into ``dim`` (overwrite dimension).
 
     A known ``key`` takes every column of the batch row (except ``insert_only`` ones) and keeps its
@@ -40,13 +40,14 @@ def scd1_merge(dim: DataFrame, batch: DataFrame, key: str, cols: Sequence[str],
     are untouched. A key repeated in the batch is an error. ``start_key`` is the current largest
     surrogate key when the caller knows it (computed from ``dim`` otherwise).
 
-    When ``batch_rows`` (a measured count) shows the batch is small, the dimension is split map-side
+    When ``batch_rows`` and ``dim_rows`` (measured counts) show the batch is small next to the
+    dimension, the dimension is split map-side
     by a broadcast of the batch keys, and only the touched members take part in the merge join;
     otherwise the whole dimension is shuffle-joined with the batch.
     """
     b = unique_batch(batch, key, cols, f"merge into {surrogate}").withColumn("_in_batch", F.lit(True))
     d = dim.select(surrogate, key, *cols)
-    keys = keys_if_small(b, key, batch_rows)
+    keys = keys_if_small(b, key, batch_rows, dim_rows)
     untouched = None if keys is None else d.join(keys, key, "left_anti")
     d = d if keys is None else d.join(keys, key, "left_semi")
     existing = d.alias("d").join(b.alias("b"), key, "left").select(
@@ -62,16 +63,16 @@ def scd1_merge(dim: DataFrame, batch: DataFrame, key: str, cols: Sequence[str],
 
 def scd2_merge(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str], cols: Sequence[str],
                surrogate: str, effective: str | dt.date, start_key: int | None = None,
-               batch_rows: int | None = None) -> DataFrame:
+               batch_rows: int | None = None, dim_rows: int | None = None) -> DataFrame:
     """Merge ``batch`` into a history dimension with ``valid_from``, ``valid_to``, ``is_current``.
 
     Compared with the **current** version of each key (NULL-safe, exact): a new key opens a version;
     a change in any ``tracked`` column closes the current version (``valid_to`` = ``effective``) and
     opens one with a new surrogate key; anything else changes nothing. Closed versions are never
     touched. Versions are half-open ``[valid_from, valid_to)``. A batch dated before the current
-    version's start is rejected, since history must be loaded in order. A small batch (by the
-    measured ``batch_rows``) only joins the current versions it touches, found map-side through a
-    broadcast of its keys.
+    version's start is rejected, since history must be loaded in order. A batch that is small next
+    to the history (measured ``batch_rows`` and ``dim_rows``) only joins the current versions it
+    touches, found map-side through a broadcast of its keys.
     """
     eff = as_date(effective)
     hist_cols = [surrogate, key, *cols, "valid_from", "valid_to", "is_current"]
@@ -79,7 +80,7 @@ def scd2_merge(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence
     closed_before = h.where(~F.col("is_current"))
     current = h.where(F.col("is_current"))
     b = unique_batch(batch, key, cols, f"merge into {surrogate}").withColumn("_in_batch", F.lit(True))
-    keys = keys_if_small(b, key, batch_rows)
+    keys = keys_if_small(b, key, batch_rows, dim_rows)
     untouched = None if keys is None else current.join(keys, key, "left_anti")
     current = current if keys is None else current.join(keys, key, "left_semi")
 

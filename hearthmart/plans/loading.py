@@ -123,17 +123,18 @@ def stamp_rejected(bad: DataFrame, entity: str, p: LoadParams) -> DataFrame:
 
 
 def merge_dimension(spec: DimensionSpec, current: DataFrame, accepted: DataFrame, p: LoadParams,
-                    start_key: int | None = None, batch_rows: int | None = None) -> DataFrame:
+                    start_key: int | None = None, batch_rows: int | None = None,
+                    dim_rows: int | None = None) -> DataFrame:
     """The dimension after merging the accepted batch rows, in the dimension's column order."""
     batch = accepted.select(spec.key, *spec.cols)
     if "is_public" in spec.cols:
         batch = batch.withColumn("is_public", F.col("is_public") == 1)
     if spec.history:
         merged = scd2_merge(current, batch, spec.key, spec.tracked, spec.cols, spec.surrogate, p.effective,
-                            start_key=start_key, batch_rows=batch_rows)
+                            start_key=start_key, batch_rows=batch_rows, dim_rows=dim_rows)
     else:
         merged = scd1_merge(current, batch, spec.key, spec.cols, spec.surrogate, spec.insert_only,
-                            start_key=start_key, batch_rows=batch_rows)
+                            start_key=start_key, batch_rows=batch_rows, dim_rows=dim_rows)
     return merged.select(*spec.schema.fieldNames())
 
 
@@ -163,7 +164,8 @@ def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, r
     ok, counts = validate_batch(wh, spec.entity, batch, spec.required, p)
     if counts["accepted"] == 0 and current_paths:
         return {"paths": current_paths, **counts, "rows": int(current_rows or 0), "max_key": start_key}
-    merged = merge_dimension(spec, current, ok, p, start_key, batch_rows=counts["accepted"])
+    merged = merge_dimension(spec, current, ok, p, start_key, batch_rows=counts["accepted"],
+                             dim_rows=current_rows if current_paths else 0)
     written = {}
     m = observed_write(merged, lambda d: written.setdefault("paths", wh.write_version(spec.table, run_id, d)),
                        max_key=F.max(spec.surrogate))
@@ -172,7 +174,7 @@ def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, r
 
 
 def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataFrame,
-                  staged_rows: int | None = None) -> DataFrame:
+                  staged_rows: int | None = None, dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Attach every surrogate key to the staged facts; unresolved keys stay NULL.
 
     Bands are recomputed from the dimensions' ages, ignoring the staged bands. Opportunity and
@@ -185,7 +187,8 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataF
     spark = staged.sparkSession
 
     def dim(name: str, key: str) -> DataFrame:
-        return restrict_to(dims[name], keys_if_small(staged, key, staged_rows), key)
+        target = (dim_rows or {}).get(name)
+        return restrict_to(dims[name], keys_if_small(staged, key, staged_rows, target), key)
 
     f = staged
     f = f.join(dim("dim_client", "client_id").select("client_id", "client_key", F.col("age").alias("_client_age")),
@@ -208,7 +211,7 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataF
 
 def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_counts: dict[str, int],
                dims: dict[str, DataFrame], calendar: DataFrame, p: LoadParams, run_id: str, start_key: int,
-               staged_rows: int | None = None) -> dict:
+               staged_rows: int | None = None, dim_rows: dict[str, int] | None = None) -> dict:
     """Resolve the staged facts, quarantine unresolved ones and write the new fact partitions.
 
     One fact per service: an accepted fact for a service already in the table replaces it and
@@ -218,7 +221,8 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
     """
     ld = p.load_date_str
     staged = read_staged(wh, "fact", ld)
-    resolved = resolve_facts(staged, dims, calendar, staged_rows if staged_rows is not None else staged.count())
+    resolved = resolve_facts(staged, dims, calendar, staged_rows if staged_rows is not None else staged.count(),
+                             dim_rows)
     m = observed_write(resolved, lambda d: wh.replace_batch(
         "quarantine", "fact", ld, stamp_rejected(d.where(F.size(REASONS) > 0), "fact", p)),
         rejected=F.count_if(F.size(REASONS) > 0))
@@ -228,7 +232,7 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
                 "affected": [], "rejected": rejected, "staged": staged_n, "max_key": start_key}
     good = resolved.where(F.size(REASONS) == 0).select(
         *[c for c in FACT_SCHEMA.fieldNames() if c not in ("fact_key", "load_date")])
-    good_keys = keys_if_small(good, "service_id", staged_n - rejected)
+    good_keys = keys_if_small(good, "service_id", staged_n - rejected, sum(old_counts.values()))
     old = restrict_to(old_fact.select("fact_key", "service_id", "load_date"), good_keys, "service_id")
     kept_keys = good.join(old.select("service_id", "fact_key"), "service_id", "inner")
     new_rows = good.join(old.select("service_id"), "service_id", "left_anti")
@@ -265,9 +269,9 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
 
 
 def _completed_by_month(facts: DataFrame, dim_service: DataFrame, days: DataFrame, sign: int,
-                        rows: int | None) -> DataFrame:
+                        rows: int | None, dim_rows: int | None = None) -> DataFrame:
     statuses = restrict_to(dim_service.where(F.col("status") == "COMPLETED").select("service_key"),
-                           keys_if_small(facts, "service_key", rows), "service_key")
+                           keys_if_small(facts, "service_key", rows, dim_rows), "service_key")
     completed = (facts.select("service_key", "calendar_key", "quantity", "amount")
                  .join(statuses, "service_key", "left_semi").join(F.broadcast(days), "calendar_key"))
     return completed.groupBy("year", "month").agg(
@@ -287,7 +291,8 @@ def _keyed_to_months(agg: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def monthly_after_load(old_monthly: DataFrame, added: DataFrame, removed: DataFrame, dim_service: DataFrame,
-                       calendar: DataFrame, added_rows: int | None = None) -> DataFrame:
+                       calendar: DataFrame, added_rows: int | None = None,
+                       service_rows: int | None = None) -> DataFrame:
     """The monthly aggregate after a load, updated by difference instead of rescanning every fact.
 
     Facts never change in place: a load adds facts and removes the ones it supersedes. So the new
@@ -296,8 +301,8 @@ def monthly_after_load(old_monthly: DataFrame, added: DataFrame, removed: DataFr
     :func:`fact_completed_month` over the whole new fact table, at the cost of the batch only.
     """
     days = calendar.where(F.col("level") == "DAY").select("calendar_key", "year", "month")
-    delta = (_completed_by_month(added, dim_service, days, 1, added_rows)
-             .unionByName(_completed_by_month(removed, dim_service, days, -1, added_rows)))
+    delta = (_completed_by_month(added, dim_service, days, 1, added_rows, service_rows)
+             .unionByName(_completed_by_month(removed, dim_service, days, -1, added_rows, service_rows)))
     totals = (old_monthly.select("year", "month", "completed", "total_amount").unionByName(delta)
               .groupBy("year", "month").agg(F.sum("completed").alias("completed"),
                                             F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))

@@ -147,7 +147,8 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
     old_fact = wh.read_table("fact_service", FACT_SCHEMA, base)
     f = load_facts(wh, old_fact, base.partitions.get("fact_service", {}),
                    base.partition_counts.get("fact_service", {}), dims, calendar, p, run_id,
-                   base.max_keys.get("fact_service", 0), staged_rows=staged_facts)
+                   base.max_keys.get("fact_service", 0), staged_rows=staged_facts,
+                   dim_rows={t: m.counts[t]["loaded"] for t in dims})
     m.partitions["fact_service"] = f["partitions"]
     m.partition_counts["fact_service"] = f["partition_counts"]
     m.max_keys["fact_service"] = f["max_key"]
@@ -158,7 +159,8 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
             else empty_frame(spark, FACT_SCHEMA))
     added = fact.where(F.col("load_date") == F.lit(p.load_date))
     if f["affected"]:
-        keys = keys_if_small(added, "service_id", f["accepted"])
+        keys = keys_if_small(added, "service_id", f["accepted"],
+                             sum(base.partition_counts.get("fact_service", {}).values()))
         removed = (old_fact.where(F.col("load_date").isin([dt.date.fromisoformat(x) for x in f["affected"]]))
                    .join(keys if keys is not None else added.select("service_id"), "service_id", "left_semi"))
     else:
@@ -168,7 +170,8 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
         m.tables["fact_completed_month"] = base.tables["fact_completed_month"]
     else:
         old_monthly = wh.read_table("fact_completed_month", MONTHLY_SCHEMA, base)
-        monthly = monthly_after_load(old_monthly, added, removed, dims["dim_service"], calendar, f["accepted"])
+        monthly = monthly_after_load(old_monthly, added, removed, dims["dim_service"], calendar, f["accepted"],
+                                     m.counts["dim_service"]["loaded"])
         out = {}
         rows = counted_write(monthly, lambda d: out.setdefault("p", wh.write_version("fact_completed_month", run_id, d)))
         m.tables["fact_completed_month"] = out["p"]

@@ -34,7 +34,10 @@ def facts_in_period(star: Star, start, end) -> DataFrame:
     calendar key, so Parquet row groups outside the period are skipped.
     """
     keys = _days(star).where(F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))).select("calendar_key")
-    lo, hi = keys.agg(F.min("calendar_key"), F.max("calendar_key")).collect()[0]
+    bounds = star.__dict__.setdefault("_period_bounds", {})
+    if (start, end) not in bounds:
+        bounds[(start, end)] = tuple(keys.agg(F.min("calendar_key"), F.max("calendar_key")).collect()[0])
+    lo, hi = bounds[(start, end)]
     if lo is None:
         return star.fact_service.limit(0)
     facts = star.fact_service.where(F.col("calendar_key").between(lo, hi))
