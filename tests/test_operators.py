@@ -123,3 +123,17 @@ def test_incremental_extract_is_pushed_to_the_scan(spark, sf001):
     df = incremental_extract(SourceTables(spark, sf001).services, "updated_at", "2024-06-01", "2024-07-01")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(updated_at), GreaterThanOrEqual(updated_at" in plan
+
+
+def test_reports_do_not_depend_on_shuffle_partitions(spark, sf001):
+    from hearthmart.plans import reports
+    from hearthmart.plans.pipeline import backfill_warehouse
+    star = backfill_warehouse(spark, sf001)
+    results = []
+    for parts in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        results.append([sorted(map(tuple, f(star).collect())) for f in
+                        (reports.top_states, reports.age_band_matrix, reports.top_types_by_candidates,
+                         reports.payment_mix_by_month)])
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
