@@ -137,3 +137,11 @@ def test_reports_do_not_depend_on_shuffle_partitions(spark, sf001):
                          reports.payment_mix_by_month)])
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_calendar_gaps_lists_uncovered_dates(spark):
+    from hearthmart.plans.generated import calendar_gaps
+    cal = dim_calendar(spark, "2019-01-01", "2019-01-10")
+    dated = spark.createDataFrame([(dt.datetime(2019, 1, 5, 9),), (dt.datetime(2019, 1, 11, 9),),
+                                   (dt.datetime(2019, 1, 11, 18),), (None,)], "ts timestamp_ntz")
+    assert sorted(tuple(r) for r in calendar_gaps(cal, dated, "ts").collect()) == [(dt.date(2019, 1, 11), 2)]
