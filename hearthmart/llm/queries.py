@@ -55,7 +55,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, *fit_toxicity(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, *fit_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"), "is_toxic")
 
