@@ -49,7 +49,7 @@ def draw_counts(slots: list[int], per_shard: int, seed: int) -> np.ndarray:
     while left.sum():
         rows.append(rng.multivariate_hypergeometric(left, min(per_shard, int(left.sum())), method="marginals"))
         left = left - rows[-1]
-    return np.array(rows, np.int64).reshape(-1, len(slots))
+    return np.array(rows, np.int64).reshape(len(rows), len(slots))
 
 
 def permute(index: np.ndarray, n: np.ndarray, seed: np.ndarray) -> np.ndarray:
