@@ -41,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--warehouse", required=True)
     rep.add_argument("--start")
     rep.add_argument("--end")
+    rep.add_argument("--day")
+    rep.add_argument("--city")
     rep.add_argument("--rows", type=int, default=50)
     aud = sub.add_parser("audit", help="print an audit of the source tables")
     aud.add_argument("name")
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({k: v for k, v in m.counts.items()}, indent=1, default=str))
     elif args.command == "report":
         fn = getattr(reports, args.name)
-        kwargs = {k: getattr(args, k) for k in ("start", "end")
+        kwargs = {k: getattr(args, k) for k in ("start", "end", "day", "city")
                   if getattr(args, k) and k in inspect.signature(fn).parameters}
         fn(Star(Warehouse(spark, args.warehouse)), **kwargs).show(args.rows, truncate=False)
     else:

@@ -17,8 +17,8 @@ def count_and_sum(df: DataFrame, col: str, count_name: str = "services", sum_nam
 
 
 def average(df: DataFrame, col: str, name: str) -> DataFrame:
-    """One row: the mean as a double (sum divided by count), NULL for an empty input."""
-    return df.agg((F.sum(F.col(col).cast("double")) / F.count(F.col(col))).alias(name))
+    """One row: the mean as a double (exact sum divided by count), NULL for an empty input."""
+    return df.agg((F.sum(F.col(col).cast("decimal(28,2)")).cast("double") / F.count(F.col(col))).alias(name))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -42,14 +42,20 @@ def base_manifest(wh: Warehouse, load_date: dt.date) -> Manifest:
     """The state a load of ``load_date`` starts from.
 
     The latest published state, except that a rerun of the latest load date starts from the state
-    before it. A load date older than the latest is refused: history must be loaded in order.
+    before it, with the newest calendar. A load date older than the latest is refused: history must be
+    loaded in order.
     """
-    m = wh.manifest()
+    newest = m = wh.manifest()
     ld = load_date.isoformat()
     while m.load_date == ld and m.base is not None:
         m = wh.manifest(m.base)
     if m.load_date is not None and m.load_date > ld:
         raise ValueError(f"load {ld} is older than the published load {m.load_date}")
+    if "dim_calendar" in newest.tables:
+        for kept, latest in ((m.tables, newest.tables), (m.counts, newest.counts), (m.max_keys, newest.max_keys)):
+            if "dim_calendar" in latest:
+                kept["dim_calendar"] = latest["dim_calendar"]
+        m.calendar_ranges = list(newest.calendar_ranges)
     return m
 
 
@@ -118,6 +124,7 @@ def preload_dimensions(spark: SparkSession, wh: Warehouse, p: LoadParams) -> Man
 def _next_manifest(base: Manifest, load_date: str | None) -> Manifest:
     return Manifest(load_date=load_date, base=base.seq, tables=dict(base.tables), partitions=dict(base.partitions),
                     counts=dict(base.counts), max_keys=dict(base.max_keys),
+                    calendar_ranges=list(base.calendar_ranges),
                     partition_counts={k: dict(v) for k, v in base.partition_counts.items()})
 
 

@@ -9,7 +9,6 @@ folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 from hearthmart.functions.frames import literal_frame
 from hearthmart.operators.quality import REASONS
-from hearthmart.plans.generated import calendar_gaps
+from hearthmart.plans.generated import calendar_gaps, dim_calendar
 from hearthmart.plans.loading import DIMENSIONS, quarantine_schema
 from hearthmart.plans.params import LoadParams, backfill_params
 from hearthmart.plans.pipeline import (WAREHOUSE_TABLES, LoadStopped, Star, backfill_warehouse, full_load,
@@ -28,7 +27,6 @@ from hearthmart.session import scratch_dir
 from hearthmart.sources.tables import SourceTables
 from hearthmart.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
 # Quarantine table of each warehouse table that validates its input.
 QUARANTINE_OF = {d.table: d.entity for d in DIMENSIONS} | {"fact_service": "fact"}
@@ -200,33 +198,22 @@ def incremental_daily_loads(spark: SparkSession, src: SourceTables, first_day: d
     return Star(wh), literal_frame(spark, rows, DAILY_SCHEMA)
 
 
-def _log_calendar_gaps(star: Star, src: SourceTables) -> None:
-    gaps = calendar_gaps(star.dim_calendar, src.meetings, "service_date").agg(
-        F.count("*").alias("dates"), F.sum("rows").alias("rows")).collect()[0]
-    if gaps["dates"]:
-        log.warning("%s meeting dates (%s meetings) fall outside the calendar", gaps["dates"], gaps["rows"])
-
-
 def calendar_extend(spark: SparkSession, src: SourceTables) -> DataFrame:
-    """Generate the 2018-2030 calendar, extend it with 2029-06-01..2031-12-31, and report meeting
-    dates the extended calendar still does not cover."""
+    """Generate the 2018-2030 calendar, extend it with 2029-06-01..2031-12-31."""
     wh = _fresh(spark, "calendar")
     preload_dimensions(spark, wh, LoadParams(load_date=dt.date(2025, 1, 1)))
     preload_dimensions(spark, wh, LoadParams(load_date=dt.date(2025, 1, 1), calendar_start=dt.date(2029, 6, 1),
                                              calendar_end=dt.date(2031, 12, 31)))
     star = Star(wh)
-    _log_calendar_gaps(star, src)
     return star.dim_calendar
 
 
 def preload_counts(spark: SparkSession, src: SourceTables) -> DataFrame:
-    """Generate the calendar, bands and payment members twice and count the published rows; also
-    report meeting dates the calendar does not cover."""
+    """Generate the calendar, bands and payment members twice and count the published rows."""
     wh = _fresh(spark, "preload")
     p = backfill_params()
     preload_dimensions(spark, wh, p)
     star = Star(wh, preload_dimensions(spark, wh, p))
-    _log_calendar_gaps(star, src)
     frames = [star.table(t).agg(F.count("*").cast("bigint").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
               for t in ("dim_calendar", "dim_age_band", "dim_payment")]
     return reduce(DataFrame.unionByName, frames)
@@ -598,3 +585,10 @@ FROM (VALUES (1, 'CASH'), (2, 'CARD'), (3, 'NOT_PAID')) t(payment_key, method)""
 PRELOAD_DIMENSIONS_SQL = f"""
 SELECT 'dim_calendar' AS table_name, count(*) AS row_count FROM ({DIM_CALENDAR_SQL})
 UNION ALL SELECT 'dim_age_band', 3 UNION ALL SELECT 'dim_payment', 3"""
+
+
+def calendar_gaps_job(spark, source_dir):
+    """Meeting dates that the calendar of 2018 to 2030-01-01 doesn't cover, and the meetings on them."""
+    calendar = dim_calendar(spark, dt.date(2018, 1, 1), dt.date(2030, 1, 1))
+    gaps = calendar_gaps(calendar, SourceTables(spark, source_dir).meetings, "service_date")
+    return gaps.select(F.col("date").alias("service_date"), F.col("rows").alias("meetings"))

@@ -213,3 +213,17 @@ def test_empty_daily_batch_keeps_every_published_version(spark, tmp_path):
     assert second.partitions["fact_service"] == first.partitions["fact_service"]
     assert Star(wh).fact_service.count() == 3
     assert second.counts["_staged"] == {n: 0 for n in second.counts["_staged"]}
+
+
+def test_rerun_keeps_a_calendar_extended_after_the_load(spark, tmp_path):
+    from hearthmart.plans.pipeline import base_manifest
+    from hearthmart.sources.warehouse import Manifest, Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    first = wh.publish(Manifest(load_date="2024-01-01", tables={"dim_calendar": ["a"]}))
+    loaded = wh.publish(Manifest(load_date="2024-01-02", base=first.seq, tables={"dim_calendar": ["a"]}))
+    wh.publish(Manifest(load_date="2024-01-02", base=loaded.seq, tables={"dim_calendar": ["b"]},
+                        max_keys={"dim_calendar": 9}, calendar_ranges=[["2018-01-01", "2031-12-31"]]))
+    start = base_manifest(wh, dt.date(2024, 1, 2))
+    assert (start.seq, start.tables["dim_calendar"], start.max_keys["dim_calendar"]) == (first.seq, ["b"], 9)
+    assert start.calendar_ranges == [["2018-01-01", "2031-12-31"]]
