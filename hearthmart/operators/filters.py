@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import as_date, timestamp_literal
@@ -30,13 +30,16 @@ def text_filter(df: DataFrame, col: str, value: str) -> DataFrame:
     return df.where(text_equals_ignoring_case(col, value))
 
 
+def in_window(ts_col: str, since, until=None) -> Column:
+    """True for timestamps in ``[since, until)``; ``until`` None means no upper bound."""
+    cond = F.col(ts_col) >= timestamp_literal(since)
+    return cond if until is None else cond & (F.col(ts_col) < timestamp_literal(until))
+
+
 def incremental_extract(df: DataFrame, ts_col: str, since, until=None) -> DataFrame:
     """Rows changed in ``[since, until)``; ``until`` None means no upper bound.
 
     Deletes are not visible, and a row changed again later shows only its last state.
     The predicate reaches the Parquet scan as a pushed filter.
     """
-    cond = F.col(ts_col) >= timestamp_literal(since)
-    if until is not None:
-        cond = cond & (F.col(ts_col) < timestamp_literal(until))
-    return df.where(cond)
+    return df.where(in_window(ts_col, since, until))

@@ -36,3 +36,40 @@ SELECT a.provider_id, a.applications, COALESCE(c.completed_services, 0) AS compl
        CAST(COALESCE(c.completed_services, 0) AS DOUBLE) / a.applications AS conversion_rate
 FROM applied a LEFT JOIN completed c ON c.provider_id = a.provider_id
 """
+
+
+def request_funnel(src: SourceTables) -> DataFrame:
+    """How far the requests of each month got, public and private apart.
+
+    Each request counts once per step: applied to, served by a service of any status, served by a
+    completed one, and by a completed one with a payment. Applications, services and payments are
+    reduced to one row per request or service before they are joined, so repeats change nothing.
+    """
+    applied = src.applications.groupBy("opportunity_id").agg(F.lit(True).alias("applied"))
+    paid = src.payments.groupBy("service_id").agg(F.lit(True).alias("paid"))
+    done = F.col("status") == "COMPLETED"
+    served = src.services.join(paid, "service_id", "left").groupBy("opportunity_id").agg(
+        F.lit(True).alias("served"), F.max(done).alias("completed"),
+        F.max(done & F.col("paid").isNotNull()).alias("paid"))
+    requests = src.opportunities.select("opportunity_id", "requested_at", "is_public")
+    steps = requests.join(applied, "opportunity_id", "left").join(served, "opportunity_id", "left")
+    return steps.groupBy(F.year("requested_at").alias("year"), F.month("requested_at").alias("month"), "is_public").agg(
+        F.count("*").cast("bigint").alias("requested"),
+        *[F.count_if(F.col(c)).cast("bigint").alias(c) for c in ("applied", "served", "completed", "paid")])
+
+
+def request_funnel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return request_funnel(SourceTables(spark, source_dir))
+
+
+REQUEST_FUNNEL_SQL = """
+SELECT CAST(year(requested_at) AS INTEGER) AS year, CAST(month(requested_at) AS INTEGER) AS month, is_public,
+       count(*) AS requested,
+       count_if(opportunity_id IN (SELECT opportunity_id FROM applications WHERE opportunity_id IS NOT NULL)) AS applied,
+       count_if(opportunity_id IN (SELECT opportunity_id FROM services WHERE opportunity_id IS NOT NULL)) AS served,
+       count_if(opportunity_id IN (SELECT opportunity_id FROM services
+                                   WHERE opportunity_id IS NOT NULL AND status = 'COMPLETED')) AS completed,
+       count_if(opportunity_id IN (SELECT s.opportunity_id FROM services s JOIN payments p ON p.service_id = s.service_id
+                                   WHERE s.opportunity_id IS NOT NULL AND s.status = 'COMPLETED')) AS paid
+FROM opportunities GROUP BY ALL
+"""

@@ -89,7 +89,7 @@ FACT_SCHEMA = _struct(
     ("fact_key", _L), ("calendar_key", _L), ("client_key", _L), ("provider_key", _L), ("location_key", _L),
     ("opportunity_key", _L), ("service_key", _L), ("payment_key", _L), ("client_band_key", _I),
     ("provider_band_key", _I), ("type_key", _L), ("quantity", _I), ("amount", T.DecimalType(18, 2)),
-    ("service_id", _L), ("load_date", _D))
+    ("service_id", _L), ("status", _S), ("load_date", _D))
 
 MONTHLY_SCHEMA = _struct(("calendar_key", _L), ("year", _I), ("month", _I), ("completed", _L),
                          ("total_amount", T.DecimalType(38, 2)))
@@ -178,7 +178,8 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataF
     """Attach every surrogate key to the staged facts; unresolved keys stay NULL.
 
     Bands are recomputed from the dimensions' ages, ignoring the staged bands. Opportunity and
-    service resolve to their current history version. Fact-sized dimensions (location,
+    service resolve to their current history version, and the fact takes that version's status, so
+    reports by status need no join. Fact-sized dimensions (location,
     opportunity, service) are shuffle-joined; the calendar, bands and payment members are bounded
     by construction and broadcast. When ``staged_rows`` shows the batch is small, each dimension is
     first reduced map-side to the members the batch refers to (broadcast keys), so a daily batch
@@ -201,7 +202,7 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataF
     f = f.withColumnRenamed("client_band_code", "client_band_key").withColumnRenamed("provider_band_code", "provider_band_key")
     f = f.join(dim("dim_location", "location_id").select("location_id", "location_key"), "location_id", "left")
     f = current_version_lookup(f, dim("dim_opportunity", "opportunity_id"), "opportunity_id", ["opportunity_key"])
-    f = current_version_lookup(f, dim("dim_service", "service_id"), "service_id", ["service_key"])
+    f = current_version_lookup(f, dim("dim_service", "service_id"), "service_id", ["service_key", "status"])
     f = f.join(dim("dim_service_type", "type_id").select("type_id", "type_key"), "type_id", "left")
     f = calendar_lookup(f, calendar, "fact_date", "calendar_key")
     f = member_lookup(f, payment_frame(spark), "payment_method", "method", "payment_key")
@@ -214,7 +215,8 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
                staged_rows: int | None = None, dim_rows: dict[str, int] | None = None) -> dict:
     """Resolve the staged facts, quarantine unresolved ones and write the new fact partitions.
 
-    One fact per service: an accepted fact for a service already in the table replaces it and
+    The resolved batch is written once (``resolved/fact`` under the warehouse), and the quarantine,
+    the key assignment and the fact itself read that copy. One fact per service: an accepted fact for a service already in the table replaces it and
     keeps its fact key; a rejected reload leaves the old fact. Only the load-date partitions that
     hold superseded facts are rewritten; the others are carried over unchanged. Row counts per
     partition are observed during the write and kept with the published version.
@@ -223,10 +225,11 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
     staged = read_staged(wh, "fact", ld)
     resolved = resolve_facts(staged, dims, calendar, staged_rows if staged_rows is not None else staged.count(),
                              dim_rows)
-    m = observed_write(resolved, lambda d: wh.replace_batch(
-        "quarantine", "fact", ld, stamp_rejected(d.where(F.size(REASONS) > 0), "fact", p)),
-        rejected=F.count_if(F.size(REASONS) > 0))
+    m = observed_write(resolved, lambda d: wh.replace_batch("resolved", "fact", ld, d),
+                       rejected=F.count_if(F.size(REASONS) > 0))
     staged_n, rejected = int(m["rows"] or 0), int(m["rejected"] or 0)
+    resolved = wh.read_batch("resolved", "fact", ld, resolved.schema).drop("load_date")
+    wh.replace_batch("quarantine", "fact", ld, stamp_rejected(resolved.where(F.size(REASONS) > 0), "fact", p))
     if staged_n == rejected and old_partitions:
         return {"partitions": dict(old_partitions), "partition_counts": dict(old_counts), "accepted": 0,
                 "affected": [], "rejected": rejected, "staged": staged_n, "max_key": start_key}
@@ -268,12 +271,8 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
             "max_key": int(w["max_key"]) if w["max_key"] is not None else start_key}
 
 
-def _completed_by_month(facts: DataFrame, dim_service: DataFrame, days: DataFrame, sign: int,
-                        rows: int | None, dim_rows: int | None = None) -> DataFrame:
-    statuses = restrict_to(dim_service.where(F.col("status") == "COMPLETED").select("service_key"),
-                           keys_if_small(facts, "service_key", rows, dim_rows), "service_key")
-    completed = (facts.select("service_key", "calendar_key", "quantity", "amount")
-                 .join(statuses, "service_key", "left_semi").join(F.broadcast(days), "calendar_key"))
+def _completed_by_month(facts: DataFrame, days: DataFrame, sign: int) -> DataFrame:
+    completed = facts.where(F.col("status") == "COMPLETED").join(F.broadcast(days), "calendar_key")
     return completed.groupBy("year", "month").agg(
         (F.sum(F.col("quantity").cast("bigint")) * sign).alias("completed"),
         (F.sum(F.col("amount").cast("decimal(38,2)")) * sign).cast("decimal(38,2)").alias("total_amount"))
@@ -290,9 +289,7 @@ def _keyed_to_months(agg: DataFrame, calendar: DataFrame) -> DataFrame:
                                      F.col("total_amount").cast("decimal(38,2)"))
 
 
-def monthly_after_load(old_monthly: DataFrame, added: DataFrame, removed: DataFrame, dim_service: DataFrame,
-                       calendar: DataFrame, added_rows: int | None = None,
-                       service_rows: int | None = None) -> DataFrame:
+def monthly_after_load(old_monthly: DataFrame, added: DataFrame, removed: DataFrame, calendar: DataFrame) -> DataFrame:
     """The monthly aggregate after a load, updated by difference instead of rescanning every fact.
 
     Facts never change in place: a load adds facts and removes the ones it supersedes. So the new
@@ -301,8 +298,7 @@ def monthly_after_load(old_monthly: DataFrame, added: DataFrame, removed: DataFr
     :func:`fact_completed_month` over the whole new fact table, at the cost of the batch only.
     """
     days = calendar.where(F.col("level") == "DAY").select("calendar_key", "year", "month")
-    delta = (_completed_by_month(added, dim_service, days, 1, added_rows, service_rows)
-             .unionByName(_completed_by_month(removed, dim_service, days, -1, added_rows, service_rows)))
+    delta = _completed_by_month(added, days, 1).unionByName(_completed_by_month(removed, days, -1))
     totals = (old_monthly.select("year", "month", "completed", "total_amount").unionByName(delta)
               .groupBy("year", "month").agg(F.sum("completed").alias("completed"),
                                             F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
@@ -310,10 +306,10 @@ def monthly_after_load(old_monthly: DataFrame, added: DataFrame, removed: DataFr
     return _keyed_to_months(totals, calendar)
 
 
-def fact_completed_month(fact: DataFrame, dim_service: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_completed_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Completed facts and their exact total per calendar month, keyed to the calendar's MONTH row.
 
     A month with completed facts but no MONTH row fails the job rather than being dropped.
     """
     days = calendar.where(F.col("level") == "DAY").select("calendar_key", "year", "month")
-    return _keyed_to_months(_completed_by_month(fact, dim_service, days, 1, None), calendar)
+    return _keyed_to_months(_completed_by_month(fact, days, 1), calendar)

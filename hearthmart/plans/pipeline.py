@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from hearthmart.functions.frames import empty_frame
 from hearthmart.plans.generated import CALENDAR_SCHEMA, dim_age_band, dim_calendar, dim_payment
-from hearthmart.operators.joins import keys_if_small
+from hearthmart.operators.joins import keys_if_small, restrict_to
 from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, MONTHLY_SCHEMA, TABLE_SCHEMAS, load_dimension,
-                                      load_facts, monthly_after_load)
+                                      load_facts, monthly_after_load, quarantine_schema)
 from hearthmart.plans.params import LoadParams, backfill_params
 from hearthmart.plans.staging import counted_write, observed_write, run_staging
 from hearthmart.session import scratch_dir
@@ -177,8 +177,7 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
         m.tables["fact_completed_month"] = base.tables["fact_completed_month"]
     else:
         old_monthly = wh.read_table("fact_completed_month", MONTHLY_SCHEMA, base)
-        monthly = monthly_after_load(old_monthly, added, removed, dims["dim_service"], calendar, f["accepted"],
-                                     m.counts["dim_service"]["loaded"])
+        monthly = monthly_after_load(old_monthly, added, removed, calendar)
         out = {}
         rows = counted_write(monthly, lambda d: out.setdefault("p", wh.write_version("fact_completed_month", run_id, d)))
         m.tables["fact_completed_month"] = out["p"]
@@ -188,6 +187,24 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
     _maybe_stop("fact_completed_month", stop_after)
 
 
+def held_services(wh: Warehouse, base: Manifest) -> DataFrame | None:
+    """Services (``service_id``) that the loads up to ``base`` left without a fact; None when there are none.
+
+    A load retries what the load before it rejected, so the newest quarantine batch names them all.
+    A service whose changed row was rejected keeps its earlier fact and isn't held up.
+    """
+    rejected = base.counts.get("fact_service", {}).get("rejected")
+    if base.load_date is None or not rejected:
+        return None
+    held = wh.read_batch("quarantine", "fact", base.load_date, quarantine_schema("fact")).select("service_id")
+    facts = wh.read_table("fact_service", FACT_SCHEMA, base).select("service_id")
+    known = restrict_to(facts, keys_if_small(held, "service_id", rejected, base.counts["fact_service"]["loaded"]),
+                        "service_id")
+    held = held.join(known, "service_id", "left_anti")
+    small = keys_if_small(held, "service_id", rejected, base.counts["dim_service"]["loaded"])
+    return held if small is None else small
+
+
 def run_warehouse(spark: SparkSession, wh: Warehouse, p: LoadParams, stop_after: str | None = None) -> Manifest:
     """Load the staged batch of ``p.load_date``: six dimension merges, the fact, the monthly aggregate."""
     base = base_manifest(wh, p.load_date)
@@ -209,7 +226,7 @@ def full_load(spark: SparkSession, src: SourceTables, wh: Warehouse, p: LoadPara
     m = _next_manifest(base, p.load_date_str)
     _generate(spark, wh, base, p, run_id, m, keep_static=True)
     _maybe_stop("generate", stop_after)
-    m.counts["_staged"] = run_staging(src, wh, p)
+    m.counts["_staged"] = run_staging(src, wh, p, held_services(wh, base))
     _maybe_stop("staging", stop_after)
     _load_warehouse(spark, wh, base, p, run_id, m, stop_after, staged_facts=m.counts["_staged"]["fact"])
     return wh.publish(m)

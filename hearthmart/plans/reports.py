@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import as_date
@@ -44,11 +44,6 @@ def facts_in_period(star: Star, start, end) -> DataFrame:
     return facts.join(F.broadcast(keys), "calendar_key", "left_semi")
 
 
-def with_status(facts: DataFrame, star: Star) -> DataFrame:
-    """Attach the status of the service version each fact was loaded with."""
-    return facts.join(star.dim_service.select("service_key", "status"), "service_key")
-
-
 def with_dates(facts: DataFrame, star: Star) -> DataFrame:
     return facts.join(F.broadcast(_days(star).select("calendar_key", F.col("date").alias("fact_date"), "year", "month")),
                       "calendar_key")
@@ -79,7 +74,7 @@ def service_count(star: Star, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
 
 
 def _status_count(star: Star, status: str, name: str, start, end) -> DataFrame:
-    f = with_status(facts_in_period(star, start, end), star).where(F.col("status") == status)
+    f = facts_in_period(star, start, end).where(F.col("status") == status)
     return f.agg(F.count("*").cast("bigint").alias(name))
 
 
@@ -93,13 +88,12 @@ def cancelled_count(star: Star, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
 
 def completed_totals(star: Star, start=PERIOD[0], end=PERIOD[1]) -> DataFrame:
     """Count and exact total of completed facts in the period, paid or not; (0, 0.00) when empty."""
-    f = with_status(facts_in_period(star, start, end), star).where(F.col("status") == "COMPLETED")
+    f = facts_in_period(star, start, end).where(F.col("status") == "COMPLETED")
     return count_and_sum(f, "amount")
 
 
 def _method_totals(star: Star, method: str, start, end) -> DataFrame:
     f = with_method(facts_in_period(star, start, end), star).where(F.col("payment_method") == method)
-    f = with_status(f, star).where(F.col("status").isin("COMPLETED", "CANCELLED"))
     return count_and_sum(f, "amount")
 
 
@@ -188,7 +182,7 @@ def city_service_count(star: Star, city: str = "porto celeste", start=PERIOD[0],
 
 
 def _completed(star: Star) -> DataFrame:
-    return with_status(star.fact_service, star).where(F.col("status") == "COMPLETED")
+    return star.fact_service.where(F.col("status") == "COMPLETED")
 
 
 def _sums(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -206,7 +200,7 @@ def monthly_revenue_by_state(star: Star) -> DataFrame:
 
 def cancellation_rate_by_type(star: Star) -> DataFrame:
     """Per care type: facts, cancelled facts and their share."""
-    f = with_type(with_status(star.fact_service, star), star)
+    f = with_type(star.fact_service, star)
     agg = f.groupBy("type_id", "type_name").agg(
         F.count("*").cast("bigint").alias("services"),
         F.count_if(F.col("status") == "CANCELLED").cast("bigint").alias("cancelled"))
@@ -230,7 +224,7 @@ def payment_mix_by_month(star: Star) -> DataFrame:
 
 def age_band_matrix(star: Star) -> DataFrame:
     """Facts, completed facts and amounts for each (client band, provider band) pair."""
-    f = with_status(star.fact_service, star).join(_band(star, "client"), "client_band_key").join(
+    f = star.fact_service.join(_band(star, "client"), "client_band_key").join(
         _band(star, "provider"), "provider_band_key")
     return f.groupBy("client_band", "provider_band").agg(
         F.count("*").cast("bigint").alias("services"),
@@ -246,6 +240,46 @@ def repeat_clients_by_type(star: Star) -> DataFrame:
     return with_type(repeats, star).select("type_id", "type_name", "repeat_clients", "services")
 
 
+def client_retention(star: Star) -> DataFrame:
+    """Clients who come back after their first completed service, and what they spend, by month of that first one.
+
+    A client's cohort is the month of the earliest completed fact. Facts are summed per client and
+    month first, so the rest works on a few rows a client.
+    """
+    f = with_dates(_completed(star), star)
+    monthly = f.groupBy("client_key", F.trunc("fact_date", "month").alias("month")).agg(
+        F.sum(F.col("amount").cast("decimal(38,2)")).alias("amount"))
+    first = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("client_key")))
+    since = ((F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")).cast("int")
+    active = first.groupBy("cohort", since.alias("months_since")).agg(
+        F.count("*").cast("bigint").alias("active_clients"),
+        F.sum("amount").cast("decimal(38,2)").alias("total_amount"))
+    at_start = F.max(F.when(F.col("months_since") == 0, F.col("active_clients"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "months_since", at_start.alias("cohort_clients"), "active_clients", "total_amount")
+
+
+def service_cube(star: Star) -> DataFrame:
+    """Facts, completed facts and their revenue by period, location state and care type, with every subtotal.
+
+    A period is all time, a year or a month of a year. NULL in ``year``, ``month``, ``state`` or
+    ``type_id`` means all of them; none of these is NULL in a fact. Facts are summed to the finest
+    level once, and the twelve groupings are built from those sums.
+    """
+    f = with_dates(star.fact_service, star).join(star.dim_location.select("location_key", "state"), "location_key")
+    done = F.col("status") == "COMPLETED"
+    cells = with_type(f.groupBy("year", "month", "state", "type_key").agg(
+        F.count("*").alias("services"), F.count_if(done).alias("completed"),
+        F.sum(F.when(done, F.col("amount")).otherwise(0).cast("decimal(38,2)")).alias("completed_amount")), star)
+    groupings = [period + state + kind for period in ([], ["year"], ["year", "month"])
+                 for state in ([], ["state"]) for kind in ([], ["type_id"])]
+    sums = cells.groupingSets([[F.col(c) for c in g] for g in groupings], "year", "month", "state", "type_id").agg(
+        F.sum("services").cast("bigint").alias("services"), F.sum("completed").cast("bigint").alias("completed"),
+        F.sum("completed_amount").cast("decimal(38,2)").alias("completed_amount"))
+    return sums.where(F.col("services") > 0).select(
+        F.col("year").cast("int"), F.col("month").cast("int"), "state", "type_id", "services", "completed",
+        "completed_amount")
+
+
 def fact_rows(star: Star) -> DataFrame:
     """The fact table presented with natural keys and attributes instead of surrogate keys."""
     f = star.fact_service
@@ -253,7 +287,7 @@ def fact_rows(star: Star) -> DataFrame:
     f = f.join(star.dim_provider.select("provider_key", "provider_id"), "provider_key")
     f = f.join(star.dim_location.select("location_key", F.col("location_id").alias("meeting_id")), "location_key")
     f = f.join(star.dim_opportunity.select("opportunity_key", "opportunity_id"), "opportunity_key")
-    f = with_type(with_status(f, star), star)
+    f = with_type(f, star)
     f = with_method(with_dates(f, star), star)
     f = f.join(_band(star, "client"), "client_band_key").join(_band(star, "provider"), "provider_band_key")
     return f.select("service_id", "client_id", "provider_id", "meeting_id", "opportunity_id", "type_id", "status",
@@ -294,6 +328,8 @@ top_providers_by_revenue_job = _job(top_providers_by_revenue)
 payment_mix_by_month_job = _job(payment_mix_by_month)
 age_band_matrix_job = _job(age_band_matrix)
 repeat_clients_by_type_job = _job(repeat_clients_by_type)
+client_retention_job = _job(client_retention)
+service_cube_job = _job(service_cube)
 fact_service_job = _job(fact_rows)
 fact_completed_month_job = _job(completed_months)
 
@@ -425,6 +461,18 @@ REPEAT_CLIENTS_BY_TYPE_SQL = BACKFILL_FACTS_SQL + """
 SELECT type_id, type_name, count(*) AS repeat_clients, CAST(sum(n) AS BIGINT) AS services
 FROM (SELECT type_id, type_name, client_id, count(*) AS n FROM facts GROUP BY type_id, type_name, client_id)
 WHERE n >= 2 GROUP BY type_id, type_name"""
+CLIENT_RETENTION_SQL = BACKFILL_FACTS_SQL + """
+, done AS (SELECT client_id, amount, CAST(date_trunc('month', fact_date) AS DATE) AS month FROM facts WHERE status = 'COMPLETED'),
+cohorts AS (SELECT client_id, min(month) AS cohort FROM done GROUP BY client_id)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, d.month) AS INTEGER) AS months_since,
+       (SELECT count(*) FROM cohorts x WHERE x.cohort = c.cohort) AS cohort_clients,
+       count(DISTINCT d.client_id) AS active_clients, CAST(sum(d.amount) AS DECIMAL(38,2)) AS total_amount
+FROM done d JOIN cohorts c ON c.client_id = d.client_id GROUP BY c.cohort, months_since"""
+SERVICE_CUBE_SQL = BACKFILL_FACTS_SQL + """
+SELECT y AS year, m AS month, state, type_id, count(*) AS services, count_if(status = 'COMPLETED') AS completed,
+       CAST(COALESCE(sum(amount) FILTER (status = 'COMPLETED'), 0) AS DECIMAL(38,2)) AS completed_amount
+FROM (SELECT *, CAST(year(fact_date) AS INTEGER) AS y, CAST(month(fact_date) AS INTEGER) AS m FROM facts)
+GROUP BY ROLLUP (y, m), CUBE (state, type_id) HAVING count(*) > 0"""
 FACT_SERVICE_SQL = BACKFILL_FACTS_SQL + """
 SELECT service_id, client_id, provider_id, meeting_id, opportunity_id, type_id, status, fact_date, payment_method,
        client_band, provider_band, CAST(quantity AS INTEGER) AS quantity, amount, DATE '2025-01-01' AS load_date

@@ -104,8 +104,7 @@ def load_reconciliation(star: Star, load_date: str) -> DataFrame:
         frames.append(staged.agg(F.count("*").alias("n")).select(F.lit(entity).alias("entity"), F.lit("staged").alias("m"), "n"))
         frames.append(accepted.agg(F.count("*").alias("n")).select(F.lit(entity).alias("entity"), F.lit("accepted").alias("m"), "n"))
         frames.append(rejected.agg(F.count("*").alias("n")).select(F.lit(entity).alias("entity"), F.lit("rejected").alias("m"), "n"))
-    completed = (star.fact_service.join(star.dim_service.where(F.col("status") == "COMPLETED").select("service_key"),
-                                        "service_key", "left_semi"))
+    completed = star.fact_service.where(F.col("status") == "COMPLETED")
     frames.append(completed.agg(F.count("*").alias("n")).select(F.lit("completed_month").alias("entity"),
                                                                  F.lit("staged").alias("m"), "n"))
     frames.append(star.fact_completed_month.agg(F.coalesce(F.sum("completed"), F.lit(0)).alias("n")).select(
@@ -125,6 +124,22 @@ def quarantine_summary(star: Star, load_date: str) -> DataFrame:
         F.count("*").cast("bigint").alias("rejected_rows"))
 
 
+def quarantine_recovery(star: Star, load_date: str) -> DataFrame:
+    """What became of the rows that the load of ``load_date`` quarantined, per entity.
+
+    ``recovered`` rows are in their dimension or the fact table now; the rest are ``waiting``.
+    """
+    frames = []
+    for table, entity in QUARANTINE_OF.items():
+        key = ENTITY_KEYS[entity]
+        loaded = star.table(table).select(key).distinct().withColumn("_loaded", F.lit(True))
+        rejected = quarantined_batch(star, entity, load_date).select(key).join(loaded, key, "left")
+        frames.append(rejected.agg(F.count("*").alias("rejected"), F.count("_loaded").alias("recovered")).select(
+            F.lit(entity).alias("entity"), "rejected", "recovered",
+            (F.col("rejected") - F.col("recovered")).alias("waiting")))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _fresh(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, scratch_dir(spark, purpose))
 

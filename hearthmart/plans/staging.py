@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from hearthmart.functions.bands import NOT_PAID, age_band_frame
 from hearthmart.functions.dates import age_at
-from hearthmart.operators.filters import incremental_extract, status_filter
+from hearthmart.operators.filters import in_window, incremental_extract, status_filter
 from hearthmart.operators.joins import band_join, child_count, default_member, unique_lookup
 from hearthmart.plans.params import LoadParams
 from hearthmart.sources.tables import SourceTables
@@ -99,12 +99,18 @@ def stage_opportunities(src: SourceTables, p: LoadParams,
     return _shape(counted, "opportunity")
 
 
-def stage_services(src: SourceTables, p: LoadParams) -> DataFrame:
+def stage_services(src: SourceTables, p: LoadParams, held: DataFrame | None = None) -> DataFrame:
     """Changed COMPLETED or CANCELLED services with their meeting's amount.
 
+    ``held`` (``service_id``) names services that earlier loads could not turn into facts; they are
+    staged again although they did not change, because what they were missing may have arrived.
     A staged service with two or more meetings fails the job; unstaged services are never looked up.
     """
     services = status_filter(_changed(src.services, p), "status", FINISHED)
+    if held is not None:
+        unchanged = src.services.where(~F.coalesce(in_window("updated_at", p.since, p.until), F.lit(False)))
+        services = services.unionByName(
+            status_filter(unchanged, "status", FINISHED).join(held, "service_id", "left_semi").select(*services.columns))
     with_amount = unique_lookup(services, src.meetings, "service_id", ["amount"], what="meeting lookup")
     return _shape(with_amount, "service")
 
@@ -165,12 +171,13 @@ def counted_write(df: DataFrame, write) -> int:
     return int(observed_write(df, write)["rows"] or 0)
 
 
-def run_staging(src: SourceTables, wh: Warehouse, p: LoadParams) -> dict[str, int]:
+def run_staging(src: SourceTables, wh: Warehouse, p: LoadParams, held: DataFrame | None = None) -> dict[str, int]:
     """Stage one batch: replace the load date's partition of all seven staging tables.
 
     Clients, providers, locations, opportunities, services and service types are independent and
     run as concurrent Spark jobs; facts run last, since they read the people and services just
-    staged. Returns the staged row count per table.
+    staged. ``held`` services are staged again (:func:`stage_services`). Returns the staged row count
+    per table.
     """
     ld = p.load_date_str
     jobs = {
@@ -178,7 +185,7 @@ def run_staging(src: SourceTables, wh: Warehouse, p: LoadParams) -> dict[str, in
         "provider": lambda: stage_providers(src, p),
         "location": lambda: stage_locations(src, p),
         "opportunity": lambda: stage_opportunities(src, p),
-        "service": lambda: stage_services(src, p),
+        "service": lambda: stage_services(src, p, held),
         "service_type": lambda: stage_service_types(src, p),
         "fact": lambda: stage_facts(src, p, read_staged(wh, "service", ld), read_staged(wh, "client", ld),
                                     read_staged(wh, "provider", ld)),

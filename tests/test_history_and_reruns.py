@@ -40,7 +40,7 @@ def test_status_change_opens_version_and_replaces_fact(spark, tmp_path):
     assert len(facts) == 3
     assert {r.service_id: r.fact_key for r in facts} == first
     assert {r.load_date for r in facts} == {dt.date(2025, 1, 3)}
-    status = star.fact_service.join(star.dim_service.select("service_key", "status"), "service_key").where(
+    status = star.fact_service.where(
         F.col("service_id") == 20).select("status")
     assert [r.status for r in status.collect()] == ["CANCELLED"]
 
@@ -196,7 +196,7 @@ def test_monthly_aggregate_by_difference_equals_full_recompute(spark, tmp_path):
     _load(spark, tmp_path, t, wh, 2)
     star = Star(wh)
     stored = sorted(tuple(r) for r in star.fact_completed_month.collect())
-    full = sorted(tuple(r) for r in fact_completed_month(star.fact_service, star.dim_service, star.dim_calendar).collect())
+    full = sorted(tuple(r) for r in fact_completed_month(star.fact_service, star.dim_calendar).collect())
     assert stored == full
     assert [(r[1], r[2], r[3]) for r in stored] == [(2023, 4, 1)]
 
@@ -227,3 +227,73 @@ def test_rerun_keeps_a_calendar_extended_after_the_load(spark, tmp_path):
     start = base_manifest(wh, dt.date(2024, 1, 2))
     assert (start.seq, start.tables["dim_calendar"], start.max_keys["dim_calendar"]) == (first.seq, ["b"], 9)
     assert start.calendar_ranges == [["2018-01-01", "2031-12-31"]]
+
+
+def test_daily_loads_end_with_the_facts_of_one_load(spark, tmp_path):
+    """Parents that change on later days than their service still give it its fact, once."""
+    days = [dt.datetime(2025, 1, d, 8) for d in (1, 2, 3)]
+    t = B.small_marketplace()
+    t["meetings"][0]["updated_at"] = days[1]
+    t["opportunities"][1]["updated_at"] = days[2]
+    for row in (*t["app_users"], *t["care_types"], *t["services"], t["opportunities"][0], *t["meetings"][1:]):
+        row["updated_at"] = days[0]
+    t["services"].append(B.service(23, 10, 1, 3, updated_at=days[0]))  # never gets a meeting
+    src = SourceTables(spark, B.write_sources(spark, str(tmp_path / "src"), t))
+    daily = Warehouse(spark, str(tmp_path / "daily"))
+    seen = []
+    for day in (1, 2, 3):
+        start = dt.datetime(2025, 1, day)
+        full_load(spark, src, daily, LoadParams(load_date=start.date(), since=start, until=start + dt.timedelta(days=1),
+                                                date_basis="service"))
+        seen.append(sorted(r.service_id for r in Star(daily).fact_service.collect()))
+    once = Warehouse(spark, str(tmp_path / "once"))
+    full_load(spark, src, once, _params(4))
+    assert seen == [[22], [20, 22], [20, 21, 22]]
+    assert seen[-1] == sorted(r.service_id for r in Star(once).fact_service.collect())
+    months = [sorted((r.year, r.month, r.completed, r.total_amount) for r in Star(w).fact_completed_month.collect())
+              for w in (daily, once)]
+    assert months[0] == months[1]
+
+
+def test_service_whose_meeting_arrives_later_gets_its_fact(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    t = B.small_marketplace()
+    late = t["meetings"].pop(0)
+    src = SourceTables(spark, B.write_sources(spark, str(tmp_path / "src1"), t))
+    full_load(spark, src, wh, _params(1))
+    assert sorted(r.service_id for r in Star(wh).fact_service.collect()) == [21, 22]
+    t["meetings"].append({**late, "updated_at": dt.datetime(2025, 1, 2, 8)})
+    src = SourceTables(spark, B.write_sources(spark, str(tmp_path / "src2"), t))
+    full_load(spark, src, wh, _params(2).but(since=dt.datetime(2025, 1, 2)))
+    assert sorted(r.service_id for r in Star(wh).fact_service.collect()) == [20, 21, 22]
+
+
+def test_small_batches_load_the_same_with_and_without_broadcast_keys(spark, tmp_path, monkeypatch):
+    from hearthmart.operators import joins
+    from hearthmart.operators import scd
+    from hearthmart.plans import loading, pipeline
+
+    def tables(root, always):
+        for module in (loading, pipeline, scd):
+            monkeypatch.setattr(module, "keys_if_small", lambda df, key, *_: joins.keys_if_small(df, key, 1, 10) if always else None)
+        wh = Warehouse(spark, str(tmp_path / root))
+        full_load(spark, sources[0], wh, _params(1))
+        full_load(spark, sources[1], wh, _params(2))
+        star = Star(wh)
+        return {n: sorted(map(str, star.table(n).collect())) for n in
+                ("dim_client", "dim_location", "dim_opportunity", "dim_service", "fact_service", "fact_completed_month")}
+
+    t = B.small_marketplace()
+    sources = [SourceTables(spark, B.write_sources(spark, str(tmp_path / "a"), t))]
+    t["services"][0] = B.service(20, 10, 1, 3, status="CANCELLED")
+    t["opportunities"][1] = B.opportunity(11, 2, public=0, title="Other")
+    sources.append(SourceTables(spark, B.write_sources(spark, str(tmp_path / "b"), t)))
+    assert tables("broadcast", True) == tables("shuffle", False)
+
+
+def test_status_reports_read_it_from_the_fact(spark, tmp_path):
+    from hearthmart.plans import reports as R
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    _load(spark, tmp_path, B.small_marketplace(), wh, 1)
+    for report in (R.completed_count, R.cancelled_count, R.completed_totals, R.cash_totals, R.card_totals):
+        assert not [f for f in report(Star(wh)).inputFiles() if "/dim_service/" in f], report.__name__

@@ -27,6 +27,8 @@ CASES = [
     (R.payment_mix_by_month_job, R.PAYMENT_MIX_BY_MONTH_SQL),
     (R.age_band_matrix_job, R.AGE_BAND_MATRIX_SQL),
     (R.repeat_clients_by_type_job, R.REPEAT_CLIENTS_BY_TYPE_SQL),
+    (R.client_retention_job, R.CLIENT_RETENTION_SQL),
+    (R.service_cube_job, R.SERVICE_CUBE_SQL),
     (R.fact_service_job, R.FACT_SERVICE_SQL),
     (R.fact_completed_month_job, R.FACT_COMPLETED_MONTH_SQL),
 ]

@@ -19,6 +19,7 @@ CASES = [
     (A.tax_id_conflicts_job, A.TAX_ID_CONFLICTS_SQL),
     (A.application_counts_job, A.APPLICATION_COUNTS_SQL),
     (V.provider_conversion_job, V.PROVIDER_CONVERSION_SQL),
+    (V.request_funnel_job, V.REQUEST_FUNNEL_SQL),
     (L.age_band_assignment_job, L.AGE_BAND_ASSIGNMENT_SQL),
     (L.payment_method_resolution_job, L.PAYMENT_METHOD_RESOLUTION_SQL),
     (L.surrogate_key_assignment_job, L.SURROGATE_KEY_ASSIGNMENT_SQL),
