@@ -44,12 +44,15 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 
 
 def fingerprint_column(text: Column, words: int) -> Column:
-    """The fingerprint as a signed 64-bit column."""
+    """The fingerprint as a signed 64-bit column.
+
+    It is declared never null, or joins on it would compute it a second time to filter out nulls.
+    """
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words) for t in texts], np.uint64).view(np.int64))
 
-    return fingerprints(text)
+    return F.coalesce(fingerprints(text), F.lit(0))
 
 
 def linked_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,11 +158,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> Da
     """``docs`` with one document of each near-duplicate component, the one with the smallest id.
 
     A component without any id keeps one of its documents. Rows that repeat an id count as copies
-    only if their texts are near-duplicates.
+    only if their texts are near-duplicates. The join and the removal of repeated rows share their
+    keys, so texts cross the network once.
     """
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumns({"_id": F.coalesce(F.col("doc_id"), F.lit(0)), "_no_id": F.col("doc_id").isNull()})
+
     marked = near_duplicates(docs, words, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keep = (marked.groupBy("group").agg(F.min("fingerprint").alias("_simhash"), F.first("doc_id").alias("_id"))
-            .drop("group"))
+    keep = marked.groupBy("group").agg(F.min("fingerprint").alias("_simhash"), F.first("doc_id").alias("doc_id"))
     printed = docs.withColumn("_simhash", fingerprint_column(F.col("text"), words))
-    same = printed["doc_id"].eqNullSafe(keep["_id"]) & (printed["_simhash"] == keep["_simhash"])
-    return printed.join(keep, same, "left_semi").drop("_simhash").dropDuplicates(["doc_id", "text"])
+    keys = ["_id", "_no_id", "_simhash"]
+    return keyed(printed).join(keyed(keep).select(keys), keys, "left_semi").dropDuplicates(keys).drop(*keys)
