@@ -145,7 +145,12 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
     blank texts have fingerprint 0. Repeated rows are kept and share their component. Copies share
     a fingerprint and are compared once, however many there are.
     """
-    prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), words).alias("fingerprint")), "simhash")
+    return _grouped(docs.select("doc_id", fingerprint_column(F.col("text"), words).alias("fingerprint")), radius)
+
+
+def _grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints`` with the ``group`` and ``component_id`` of each row's fingerprint; other columns stay."""
+    prints = stored(prints, "simhash")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-distinct")
     roots = components(fingerprint_links(distinct, radius)).withColumnRenamed("id", "fingerprint")
     grouped = (distinct.join(roots, "fingerprint", "left")
@@ -158,14 +163,17 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> Da
     """``docs`` with one document of each near-duplicate component, the one with the smallest id.
 
     A component without any id keeps one of its documents. Rows that repeat an id count as copies
-    only if their texts are near-duplicates. The join and the removal of repeated rows share their
-    keys, so texts cross the network once.
+    only if their texts are near-duplicates. Each text is fingerprinted once; a hash of it then leads
+    back to the row. The join and the removal of repeated rows share their keys, so texts cross the
+    network once.
     """
     def keyed(df: DataFrame) -> DataFrame:
         return df.withColumns({"_id": F.coalesce(F.col("doc_id"), F.lit(0)), "_no_id": F.col("doc_id").isNull()})
 
-    marked = near_duplicates(docs, words, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keep = marked.groupBy("group").agg(F.min("fingerprint").alias("_simhash"), F.first("doc_id").alias("doc_id"))
-    printed = docs.withColumn("_simhash", fingerprint_column(F.col("text"), words))
-    keys = ["_id", "_no_id", "_simhash"]
-    return keyed(printed).join(keyed(keep).select(keys), keys, "left_semi").dropDuplicates(keys).drop(*keys)
+    body = F.xxhash64("text")
+    prints = docs.select("doc_id", body.alias("body"), fingerprint_column(F.col("text"), words).alias("fingerprint"))
+    first = _grouped(prints, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    keep = first.groupBy("group").agg(F.min("body").alias("_body"), F.first("doc_id").alias("doc_id"))
+    keys = ["_id", "_no_id", "_body"]
+    return (keyed(docs.withColumn("_body", body)).join(keyed(keep).select(keys), keys, "left_semi")
+            .dropDuplicates(keys).drop(*keys))
