@@ -6,6 +6,9 @@ and the leading ones, and below it fields that vary become wildcards.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,12 @@ LONG = 12
 NUMBER = r"[^\s0-9]*[0-9]\S*"
 
 
+def split_tokens(line: Column) -> Column:
+    """The parts of ``line`` between white space; a regular expression is used only where one space isn't enough."""
+    other = [line.contains(blank) for blank in ("  ", "\t", "\r", "\f", "\v")]
+    return F.when(reduce(or_, other), F.split(line, r"\s+")).otherwise(F.split(line, " "))
+
+
 def template_keys(tokens: Column) -> Column:
     """Hashes of the templates that a line with these ``tokens`` fits.
 
@@ -45,12 +54,14 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
     An empty table gives no rows; existing columns of the new names are replaced.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    lines = docs.select(order.alias("doc"), F.xxhash64("text").alias("body"),
-                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Texts are hashed before they are cut into lines, or each line would hash its whole text again.
+    texts = docs.select(order.alias("doc"), F.xxhash64("text").alias("body"), "text")
+    lines = texts.select("doc", "body", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     plain = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", NUMBER, "<*>")).otherwise(F.col("line"))
-    tokens = lines.select("doc", "body", "line_no", F.split(F.trim(plain), r"\s+").alias("tokens"))
-    keyed = stored(tokens.where(F.size("tokens") >= min_tokens)
-                   .select("doc", "body", "line_no", template_keys(F.col("tokens")).alias("keys")), "line-keys")
+    tokens = lines.select("doc", "body", "line_no", split_tokens(F.trim(plain)).alias("tokens"))
+    # Short lines get no keys instead of being filtered out: a filter would cut every line into tokens twice.
+    keys = F.when(F.size("tokens") >= min_tokens, template_keys(F.col("tokens")))
+    keyed = stored(tokens.select("doc", "body", "line_no", keys.alias("keys")), "line-keys")
 
     each = keyed.select("doc", "body", "line_no", F.explode("keys").alias("key"))
     recurring = (each.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
