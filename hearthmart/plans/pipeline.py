@@ -22,6 +22,8 @@ from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, MONTHLY_SCHEMA, T
 from hearthmart.plans.params import LoadParams, backfill_params
 from hearthmart.plans.staging import counted_write, observed_write, run_staging
 from hearthmart.session import scratch_dir
+from hearthmart.sources.fs import file_states
+from hearthmart.sources.schemas import SOURCE_SCHEMAS
 from hearthmart.sources.tables import SourceTables
 from hearthmart.sources.warehouse import Manifest, Warehouse
 
@@ -239,10 +241,12 @@ def backfill_warehouse(spark: SparkSession, source_dir: str, params: LoadParams
     """The warehouse after the standard backfill of ``source_dir``, built once per session.
 
     The warehouse lives in a fresh folder under the session's checkpoint folder; later calls in
-    the same session with the same sources and parameters reuse the published result.
+    the same session with the same parameters reuse the published result until a source file changes.
     """
     p = params or backfill_params()
-    memo_key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), p)
+    source_dir = source_dir.rstrip("/")
+    files = frozenset().union(*(file_states(spark, f"{source_dir}/{table}.parquet") for table in SOURCE_SCHEMAS))
+    memo_key = (spark.sparkContext.applicationId, source_dir, files, p)
     root = _BACKFILLS.get(memo_key)
     if root is not None:
         wh = Warehouse(spark, root)

@@ -30,6 +30,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def file_states(spark: SparkSession, path: str) -> frozenset[tuple[str, int, int]]:
+    """Name, size and modification time of every file at or below ``path``; empty if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return frozenset()
+    files, found = fs.listFiles(p, True), set()
+    while files.hasNext():
+        f = files.next()
+        found.add((str(f.getPath()), f.getLen(), f.getModificationTime()))
+    return frozenset(found)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
