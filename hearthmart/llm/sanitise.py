@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ PATTERNS = {
 }
 #: Words on each side of a protected value that are looked at as terms.
 WINDOW = 5
-#: Bits of the filter that tells which words' documents must be counted: 128 KB, whatever the corpus.
-FILTER_BITS = 20
+#: Documents that the usual frequency of a value counts for beside those observed, as in Laplace's rule.
+PRIOR = 2
 
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType()))
 
@@ -69,12 +68,20 @@ def _near(text: str, span: tuple[str, int, int]) -> list[re.Match]:
     return before + after
 
 
-def revealing_terms(docs: DataFrame, share: float, support: int) -> DataFrame:
+def _words(text: str | None) -> set[str]:
+    """The distinct words of a text in lower case."""
+    return {w.lower() for w in set(WORD.findall(text or ""))}
+
+
+def revealing_terms(docs: DataFrame, share: float) -> DataFrame:
     """``entity`` and ``terms``: words whose presence gives away a protected value.
 
     Counted over all documents: a term's pointwise mutual information with the value, divided by the
-    value's own information content, is the share of the secret that it discloses. Terms next to the
-    value in at least ``support`` documents that disclose ``share`` or more are returned.
+    value's own information content, is the share of the secret that it discloses. How likely the value
+    is beside the term is estimated as if ``PRIOR`` more documents with the term held it as often as
+    documents do on the whole, so that a single document counts for less than many, but not for nothing:
+    in a few dozen texts one coincidence tells little, in thousands it tells most of the secret. Terms
+    that disclose ``share`` or more are returned.
     """
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -86,42 +93,34 @@ def revealing_terms(docs: DataFrame, share: float, support: int) -> DataFrame:
                     found.add((i, entity, ""))
             yield pd.DataFrame([f[1:] for f in found], columns=["entity", "term"])
 
-    together = stored(docs.select("text").mapInPandas(pairs, "entity long, term string")
-                      .groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= support),
-                      "disclosure")
-    values = together.where("term = ''").select("entity", F.col("both").alias("value_docs"))
-    terms = together.where("term <> ''")
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    bucket = F.pmod(F.crc32(F.col("term").cast("binary")), F.lit(1 << FILTER_BITS))
-    bits[[r[0] for r in terms.select(bucket).distinct().collect()]] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
-
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        listed = np.unpackbits(wanted.value).tolist()
-        last, any_listed = (1 << FILTER_BITS) - 1, any(listed)
         for batch in batches:
-            found: list[str] = []
-            for text in batch["text"] if any_listed else ():
-                found += [w for w in set(WORD.findall((text or "").lower())) if listed[zlib.crc32(w.encode()) & last]]
-            found += [""] * len(batch)
-            yield pd.DataFrame({"term": found})
-
-    seen = stored(docs.select("text").mapInPandas(words, "term string").groupBy("term")
-                  .agg(F.count("*").alias("term_docs")), "term-documents")
+            found = Counter({"": len(batch)})
+            for text in batch["text"]:
+                found.update(_words(text))
+            yield pd.DataFrame({"term": found.keys(), "n": found.values()})
+
+    together = stored(docs.select("text").mapInPandas(pairs, "entity long, term string")
+                      .groupBy("entity", "term").agg(F.count("*").alias("both")), "disclosure")
+    values = together.where("term = ''").select("entity", F.col("both").alias("value_docs"))
+    seen = stored(docs.select("text").mapInPandas(words, "term string, n long").groupBy("term")
+                  .agg(F.sum("n").alias("term_docs")), "term-documents")
     total = seen.where("term = ''").agg(F.sum("term_docs")).first()[0] or 1
-    told = F.log(F.col("both") * total / (F.col("term_docs") * F.col("value_docs"))) / F.log(total / F.col("value_docs"))
-    return (terms.join(values, "entity").join(seen, "term").where((F.col("value_docs") < total) & (told >= share))
+    usual = F.col("value_docs") / total
+    told = F.log((F.col("both") + PRIOR * usual) / (F.col("term_docs") + PRIOR) / usual) / -F.log(usual)
+    return (together.where("term <> ''").join(values, "entity").join(seen, "term")
+            .where((F.col("value_docs") < total) & (told >= share))
             .groupBy("entity").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 
 
-def find_personal_data(docs: DataFrame, share: float = 0.8, support: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, share: float = 0.8) -> DataFrame:
     """``docs`` with ``spans``: an array of (kind, start, end) in code points, by kind and then start.
 
     Kinds are email, ip, card and phone, and then term: words beside a protected value that disclose
     at least ``share`` of it, judged by all documents (see ``revealing_terms``). Null and empty texts
     have no spans. Repeated rows count as documents of their own. An existing ``spans`` is replaced.
     """
-    rules = revealing_terms(docs, share, support)
+    rules = revealing_terms(docs, share)
     # Few texts hold a value with revealing terms. Their table is stored, so its size is known when
     # Spark plans the join, and texts are only shuffled if it is too large to broadcast.
     told = stored(docs.select(F.xxhash64("text").alias("_text"), F.explode(_entities("text")).alias("entity"))
