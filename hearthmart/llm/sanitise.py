@@ -21,10 +21,10 @@ PATTERNS = {
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: Words on each side of a protected value that are looked at as terms.
-WINDOW = 5
 #: Documents that the usual frequency of a value counts for beside those observed, as in Laplace's rule.
 PRIOR = 2
+#: Pairs of a value and a word that a task counts before it hands them on.
+PAIRS = 200_000
 
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType()))
 
@@ -61,13 +61,6 @@ def _entity(text: str, span: tuple[str, int, int]) -> int:
     return int.from_bytes(hashlib.blake2b(f"{kind}:{value}".encode(), digest_size=8).digest(), "big") >> 1
 
 
-def _near(text: str, span: tuple[str, int, int]) -> list[re.Match]:
-    """The words next to a span, with places in the text."""
-    before = [m for m in WORD.finditer(text, max(0, span[1] - 40 * WINDOW), span[1])][-WINDOW:]
-    after = [m for _, m in zip(range(WINDOW), WORD.finditer(text, span[2]))]
-    return before + after
-
-
 def _words(text: str | None) -> set[str]:
     """The distinct words of a text in lower case."""
     return {w.lower() for w in set(WORD.findall(text or ""))}
@@ -76,22 +69,29 @@ def _words(text: str | None) -> set[str]:
 def revealing_terms(docs: DataFrame, share: float) -> DataFrame:
     """``entity`` and ``terms``: words whose presence gives away a protected value.
 
-    Counted over all documents: a term's pointwise mutual information with the value, divided by the
-    value's own information content, is the share of the secret that it discloses. How likely the value
-    is beside the term is estimated as if ``PRIOR`` more documents with the term held it as often as
-    documents do on the whole, so that a single document counts for less than many, but not for nothing:
+    Every word of a document that holds the value is judged, wherever it stands. Counted over all
+    documents: a term's pointwise mutual information with the value, divided by the value's own
+    information content, is the share of the secret that it discloses. How likely the value is in a text
+    with the term is estimated as if ``PRIOR`` more documents with the term held it as often as documents
+    do on the whole, so that a single document counts for less than many, but not for nothing:
     in a few dozen texts one coincidence tells little, in thousands it tells most of the secret. Terms
     that disclose ``share`` or more are returned.
     """
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = set()
-            for i, text in enumerate(batch["text"]):
-                for span in protected_spans(text):
-                    entity = _entity(text, span)
-                    found.update((i, entity, m[0].lower()) for m in _near(text, span))
-                    found.add((i, entity, ""))
-            yield pd.DataFrame([f[1:] for f in found], columns=["entity", "term"])
+            found: Counter = Counter()
+            for text in batch["text"]:
+                entities = {_entity(text, span) for span in protected_spans(text)}
+                terms = ["", *_words(text)] if entities else []
+                for entity in entities:
+                    found.update((entity, term) for term in terms)
+                    if len(found) > PAIRS:
+                        yield counted(found)
+                        found.clear()
+            yield counted(found)
+
+    def counted(found: Counter) -> pd.DataFrame:
+        return pd.DataFrame([(*pair, n) for pair, n in found.items()], columns=["entity", "term", "n"])
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,8 +100,8 @@ def revealing_terms(docs: DataFrame, share: float) -> DataFrame:
                 found.update(_words(text))
             yield pd.DataFrame({"term": found.keys(), "n": found.values()})
 
-    together = stored(docs.select("text").mapInPandas(pairs, "entity long, term string")
-                      .groupBy("entity", "term").agg(F.count("*").alias("both")), "disclosure")
+    together = stored(docs.select("text").mapInPandas(pairs, "entity long, term string, n long")
+                      .groupBy("entity", "term").agg(F.sum("n").alias("both")), "disclosure")
     values = together.where("term = ''").select("entity", F.col("both").alias("value_docs"))
     seen = stored(docs.select("text").mapInPandas(words, "term string, n long").groupBy("term")
                   .agg(F.sum("n").alias("term_docs")), "term-documents")
@@ -116,8 +116,8 @@ def revealing_terms(docs: DataFrame, share: float) -> DataFrame:
 def find_personal_data(docs: DataFrame, share: float = 0.8) -> DataFrame:
     """``docs`` with ``spans``: an array of (kind, start, end) in code points, by kind and then start.
 
-    Kinds are email, ip, card and phone, and then term: words beside a protected value that disclose
-    at least ``share`` of it, judged by all documents (see ``revealing_terms``). Null and empty texts
+    Kinds are email, ip, card and phone, and then term: words of a text with a protected value that
+    disclose at least ``share`` of it, judged by all documents (see ``revealing_terms``). Null and empty texts
     have no spans. Repeated rows count as documents of their own. An existing ``spans`` is replaced.
     """
     rules = revealing_terms(docs, share)
