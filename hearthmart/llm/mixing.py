@@ -16,6 +16,8 @@ from hearthmart.llm.storage import stored
 CELLS = 1024
 #: Most output shards for which source counts are drawn; larger mixes get larger shards.
 SHARDS = 10_000
+#: A word with the white space after it, and before the first; together a text's pieces are the whole text.
+PIECE = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 
 def targets(sizes: dict, weights: dict, repeats: float) -> dict:
@@ -109,8 +111,9 @@ def mix_documents(docs: DataFrame, weigh: Callable[[list], dict] = cycled_weight
     ``target`` (words it has and words wanted of it), ``cell`` and ``row`` (together with ``source`` they
     number the document), ``key`` (a hash of its id and text), ``doc_id``, ``size`` (its words), ``block``,
     ``start`` and ``at`` (words before the part in the block and in the document), ``words``, ``shard``, ``slot``
-    and, unless ``with_text`` is off, the part's ``text`` with words joined by single spaces. Parts that the mix leaves out have one row without shard and slot, and
-    so have documents without words (null and blank texts). A null source is a source like any
+    and, unless ``with_text`` is off, the part's ``text``, cut before its first word and before the next
+    part's, with its white space as it was. Parts that the mix leaves out have one row without shard and
+    slot, and so have documents without words (null and blank texts). A null source is a source like any
     other; repeated rows count as documents of their own. An empty table gives no rows. There must
     be few sources, since their totals go through the driver, but each may be as large as it likes.
     """
@@ -143,29 +146,43 @@ def mix_documents(docs: DataFrame, weigh: Callable[[list], dict] = cycled_weight
 
     low, high = F.col("from"), F.col("from") + F.col("size")
     touched = F.when(F.col("size") > 0, F.sequence(F.floor(low / block), F.floor((high - 1) / block)))
-    all_words = F.regexp_extract_all("text", words, 0)
+    pieces = F.regexp_extract_all("text", F.lit(PIECE), 0)
 
     def part(b: Column) -> Column:
         start, end = F.greatest(b * block, low), F.least((b + 1) * block, high)
-        text = [F.array_join(F.slice("all_words", (start - low + 1).cast("int"), (end - start).cast("int")), " ")
+        text = [F.array_join(F.slice("pieces", (start - low + 1).cast("int"), (end - start).cast("int")), "")
                 .alias("text")] if with_text else []
         return F.struct(b.alias("block"), (start - b * block).alias("start"), (start - low).alias("at"),
                         (end - start).alias("words"), *text)
 
     if with_text:
-        placed = placed.withColumn("all_words", all_words)
+        placed = placed.withColumn("pieces", pieces)
     parts = (placed.withColumn("part", F.explode_outer(F.transform(touched, part)))
              .select("source", "source_no", "source_size", "target", "cell", "row", "key", "doc_id", "size",
                      "part.*"))
     return parts.join(mix_slots(spark, blocks, slots, shard_blocks, seed), ["source_no", "block"], "left")
 
 
+def _runs(parts: Column, copy: Column) -> Column:
+    """The stretches of adjacent ``parts`` that are used at least ``copy`` times, as first word and number of words."""
+    def joined(one: Column, other: Column) -> Column:
+        return F.coalesce((one["times"] >= copy) & (other["times"] >= copy) & (one["at"] + one["words"] == other["at"]),
+                          F.lit(False))
+
+    first = F.filter(parts, lambda p, i: (p["times"] >= copy) & ~joined(F.get(parts, i - 1), p))
+    last = F.filter(parts, lambda p, i: (p["times"] >= copy) & ~joined(p, F.get(parts, i + 1)))
+    return F.zip_with(first, last, lambda a, b: F.struct(
+        a["at"].alias("at"), (b["at"] + b["words"] - a["at"]).alias("words")))
+
+
 def mixed_copies(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents again: the columns of ``docs``, with a row for each time that a document is used.
+    """The mix as documents again: the columns of ``docs``, with a row for each use of a stretch of a document.
 
-    A copy's ``text`` holds the words taken that time, in their order and joined by single spaces, and
-    ``n_chars`` its length. Documents that the mix leaves out are missing. ``options`` are those of
-    ``mix_documents``. Only word counts are mixed; each text is moved once, to be cut.
+    A row's ``text`` is a stretch of the document without gaps, with its line breaks and other white
+    space, and ``n_chars`` its length: a document used whole is one row with its text as it was, and
+    where the mix leaves words out, those before and after are rows of their own. Documents that the
+    mix leaves out are missing. ``options`` are those of ``mix_documents``. Only word counts are mixed;
+    each text is moved once, to be cut.
     """
     used = mix_documents(docs, **options, with_text=False).where(F.col("shard").isNotNull())
     parts = (used.groupBy("key", "source_no", "cell", "row", "at", "words").agg(F.count("*").alias("times"))
@@ -173,10 +190,11 @@ def mixed_copies(docs: DataFrame, **options) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("at", "words", "times"))).alias("parts"))
              # Rows equal in id and text are cut alike.
              .groupBy(F.col("key").alias("_key")).agg(F.min_by("parts", "row").alias("_parts")))
-    copies = F.sequence(F.lit(1).cast("long"), F.array_max(F.col("_parts.times")))
-    words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    taken = F.flatten(F.transform(F.filter("_parts", lambda p: p["times"] >= F.col("_copy")),
-                                  lambda p: F.slice("_words", (p["at"] + 1).cast("int"), p["words"].cast("int"))))
-    return (docs.join(parts, F.xxhash64("doc_id", "text") == F.col("_key")).withColumn("_words", words)
-            .withColumn("_copy", F.explode(copies)).withColumn("text", F.array_join(taken, " "))
+    copies = F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("_parts", lambda p: p["times"])))
+    runs = parts.select("_key", F.flatten(F.transform(copies, lambda c: _runs(F.col("_parts"), c))).alias("_runs"))
+    texts = F.transform("_runs", lambda r: F.array_join(
+        F.slice("_pieces", (r["at"] + 1).cast("int"), r["words"].cast("int")), ""))
+    return (docs.join(runs, F.xxhash64("doc_id", "text") == F.col("_key"))
+            .withColumn("_pieces", F.regexp_extract_all("text", F.lit(PIECE), 0))
+            .withColumn("_text", F.explode(texts)).withColumn("text", F.col("_text"))
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
