@@ -1,7 +1,7 @@
 """Removing lines whose template recurs across documents, with DataFrame functions only.
 
 A line's template is found as a log parser's tree does: the path to a leaf is the number of tokens
-and the leading ones, and below it fields that vary become wildcards.
+and the leading ones, and below it tokens that are rare at their position become wildcards.
 """
 
 from __future__ import annotations
@@ -16,10 +16,8 @@ from hearthmart.llm.storage import stored
 
 #: Leading tokens on the path to a leaf.
 DEPTH = 2
-#: The other tokens of a long line are cut into so many fields, of which one may vary.
-FIELDS = 4
-#: Lines from this many tokens on may have a varying field; in shorter ones only numbers vary.
-LONG = 12
+#: A line has a template if at most one in so many of its tokens is a wildcard, or ``FEW`` and less than half of them.
+SHARE, FEW = 5, 2
 #: A token with a digit in it: always a wildcard.
 NUMBER = r"[^\s0-9]*[0-9]\S*"
 
@@ -30,18 +28,55 @@ def split_tokens(line: Column) -> Column:
     return F.when(reduce(or_, other), F.split(line, r"\s+")).otherwise(F.split(line, " "))
 
 
-def template_keys(tokens: Column) -> Column:
-    """Hashes of the templates that a line with these ``tokens`` fits.
+def template_keys(leaf: Column, fields: Column) -> Column:
+    """Hashes of the templates of a line of ``leaf``; ``fields`` are its other tokens.
 
-    A long line fits one template for each field that could vary; two lines of a leaf that differ
-    in one field only therefore share a key.
+    What is rare depends on how many lines share a template, so there is one for each power of two up
+    to which tokens (``seen`` so often at their place) count as rare. In another, each token gives way
+    to the ``usual`` one after the same token, so that copies with changes at different places meet.
+    A line whose varying part is long has text of its own and no template.
     """
-    n = F.size(tokens)
-    width = F.ceil((n - DEPTH) / FIELDS).cast("int")
-    fields = [F.xxhash64(F.slice(tokens, F.lit(DEPTH + 1) + i * width, width)) for i in range(FIELDS)]
-    path = [n, F.slice(tokens, 1, DEPTH)]
-    varied = [F.xxhash64(F.lit(i), *path, *[f for j, f in enumerate(fields) if j != i]) for i in range(FIELDS)]
-    return F.when(n < LONG, F.array(F.xxhash64(*path, tokens))).otherwise(F.array(*varied))
+    n = F.size(fields) + DEPTH
+    most = F.greatest(F.floor(n / SHARE), F.least(F.lit(FEW), F.floor((n - 1) / 2)))
+    seen = F.array_max(F.transform(fields, lambda f: f["seen"]))
+    levels = F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor(F.log2(seen)).cast("int")))
+
+    def rare(field: Column, level: Column) -> Column:
+        return field["seen"] < F.pow(F.lit(2), level)
+
+    fitting = F.filter(levels, lambda level: F.size(F.filter(fields, lambda f: rare(f, level))) <= most)
+    varied = F.transform(fitting, lambda level: F.xxhash64(
+        leaf, F.transform(fields, lambda f: F.when(rare(f, level), 0).otherwise(f["token"]))))
+    unusual = F.size(F.filter(fields, lambda f: f["token"] != f["usual"]))
+    usual = F.array(F.xxhash64(leaf, F.transform(fields, lambda f: f["usual"])))
+    return F.array_distinct(F.when(unusual <= most, F.concat(varied, usual)).otherwise(varied))
+
+
+def recurring_forms(lines: DataFrame) -> DataFrame:
+    """``form`` and ``first``: lines whose template several documents have, and the first document that has it."""
+    shared = lines.groupBy("leaf").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    forms = stored(lines.join(shared.select("leaf"), "leaf", "left_semi").groupBy("leaf", "form")
+                   .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("times"),
+                        F.first("tokens").alias("tokens")), "line-forms")
+    rest = F.transform(F.slice("tokens", F.lit(DEPTH + 1), F.size("tokens")), lambda t, i: F.struct(
+        t.alias("token"), F.get(F.col("tokens"), i + DEPTH - 1).alias("before")))
+    fields = (forms.select("leaf", "form", "times", F.posexplode(rest).alias("place", "field"))
+              .select("leaf", "form", "times", "place", "field.*"))
+    often = fields.groupBy("leaf", "place", "token").agg(F.sum("times").alias("seen")).where("seen > 1")
+    usual = (fields.groupBy("leaf", "place", "before", "token").agg(F.sum("times").alias("n"))
+             .groupBy("leaf", "place", "before").agg(F.max(F.struct("n", "token"))["token"].alias("usual"),
+                                                     F.count("*").alias("choices")).where("choices > 1"))
+    field = F.struct("place", "token", F.coalesce("seen", F.lit(1)).alias("seen"),
+                     F.coalesce("usual", "token").alias("usual"))
+    counted = (fields.join(often, ["leaf", "place", "token"], "left")
+               .join(usual, ["leaf", "place", "before"], "left").groupBy("leaf", "form")
+               .agg(F.sort_array(F.collect_list(field)).alias("fields")))
+    varied = counted.select("form", F.explode(template_keys(F.col("leaf"), F.col("fields"))).alias("key"))
+    ends = forms.select("form", "first", "last")
+    keys = stored(varied.join(ends, "form").unionByName(ends.withColumn("key", F.col("form"))), "line-templates")
+    recurring = (keys.groupBy("key").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+                 .where("first < last").select("key", "first"))
+    return keys.select("form", "key").join(recurring, "key").groupBy("form").agg(F.min("first").alias("first"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
@@ -59,14 +94,15 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
     lines = texts.select("doc", "body", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     plain = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", NUMBER, "<*>")).otherwise(F.col("line"))
     tokens = lines.select("doc", "body", "line_no", split_tokens(F.trim(plain)).alias("tokens"))
-    # Short lines get no keys instead of being filtered out: a filter would cut every line into tokens twice.
-    keys = F.when(F.size("tokens") >= min_tokens, template_keys(F.col("tokens")))
-    keyed = stored(tokens.select("doc", "body", "line_no", keys.alias("keys")), "line-keys")
+    # Short lines get no leaf instead of being filtered out: a filter would cut every line into tokens twice.
+    long = F.size("tokens") >= min_tokens
+    keyed = stored(tokens.select(
+        "doc", "body", "line_no", F.when(long, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))).alias("leaf"),
+        F.when(long, F.xxhash64("tokens")).alias("form"),
+        F.when(long, F.transform("tokens", lambda t: F.hash(t))).alias("tokens")), "line-tokens")
+    keyed = keyed.where("leaf IS NOT NULL")
 
-    each = keyed.select("doc", "body", "line_no", F.explode("keys").alias("key"))
-    recurring = (each.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                 .where("first < last").select("key", "first"))
-    dropped = (each.join(recurring, "key").where("doc > first")
+    dropped = (keyed.select("doc", "body", "line_no", "form").join(recurring_forms(keyed), "form").where("doc > first")
                .groupBy(F.col("doc").alias("_doc"), F.col("body").alias("_body"))
                .agg(F.collect_set("line_no").alias("_lines")))
     marked = docs.join(dropped, (order == F.col("_doc")) & (F.xxhash64("text") == F.col("_body")), "left")
