@@ -17,6 +17,8 @@ INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i
 ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 #: Elements whose content is no text of the page.
 SILENT = ("script", "style", "noscript", "template", "title", "textarea", "iframe", "object", "svg", "select", "button")
+#: Those whose content is never markup, so that it reaches to the page's end if they aren't closed.
+RAW = ("script", "style", "textarea", "title")
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role by which pages name parts that are not the article.
@@ -72,14 +74,27 @@ def _flags(tag: str, attributes: str, outer: frozenset) -> frozenset:
     return frozenset(found)
 
 
+def _ends(page: str, start: int, tag: str) -> dict[int, int]:
+    """Where elements end, by the end of their opening tags; those without a closing tag are missing."""
+    opened, ends = [], {}
+    same = re.compile(rf"""<(/?){re.escape(tag)}(?=[\s/>]|\Z)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.I)
+    for m in same.finditer(page, start):
+        if m[1]:
+            if opened:
+                ends[opened.pop()] = m.end()
+        elif not m[2].rstrip().endswith("/"):
+            opened.append(m.end())
+    return ends
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space made single."""
     page, at, number = page or "", 0, 0
     top = element = Element("", 0, frozenset())
-    block, blocks, links, silent = Block(top), [], 0, ""
+    block, blocks, links, ends = Block(top), [], 0, {}
 
     def add(text: str) -> None:
-        if text and not silent:
+        if text:
             block.parts.append(text)
             block.linked += len(text) if links else 0
 
@@ -92,8 +107,13 @@ def page_blocks(page: str | None) -> list[Block]:
             continue
         if tag in SILENT and not closing:
             # Markup inside these elements is not markup of the page.
-            end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if tag in RAW:
+                end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            else:
+                if tag not in ends:
+                    ends[tag] = _ends(page, m.start(), tag)
+                at = ends[tag].get(at, at)
             add(" ")
             continue
         if tag == "a":
