@@ -27,8 +27,11 @@ masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|repl
 sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""",
                  re.S)
-NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NAMES = ("class", "id", "role", "aria-label")
+#: Names that say what an element has or lacks, not what it is.
+HAVING = re.compile(r"(?:has|have|with|without|no|not|hide|show)[_-]", re.I)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 #: What the classifier looks at in a block.
 FEATURES = ("base", "article", "main", "boilerplate element", "boilerplate name", "form", "hidden", "linked share",
@@ -45,6 +48,10 @@ class Element:
     number: int
     flags: frozenset
     parent: Element | None = None
+    #: Flags read from names and forms, which may be wrong about an element that wraps the page.
+    loose: frozenset = frozenset()
+    size: int = 0
+    article: int = 0
 
 
 @dataclass
@@ -57,23 +64,47 @@ class Block:
     text: str = ""
 
 
-def _flags(tag: str, attributes: str, outer: frozenset) -> frozenset:
+def _flags(tag: str, outer: frozenset) -> frozenset:
     found = set(outer)
     if tag in ("article", "main"):
         found.add(tag)
     if tag in ("nav", "aside", "footer", "menu", "dialog") or tag == "header" and "article" not in outer:
         found.add("boilerplate element")
-    if tag in ("form", "fieldset", "input"):
-        found.add("form")
+    return frozenset(found)
+
+
+def _loose_flags(tag: str, attributes: str) -> frozenset:
+    found = {"form"} if tag in ("form", "fieldset") else set()
     if attributes:
-        names = " ".join("".join(m) for m in NAMES.findall(attributes))
-        if names and tag not in ("html", "body", "article", "main") and NAMED.search(names):
+        given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+        names = [name for a in NAMES for name in given.get(a, "").split() if not HAVING.match(name)]
+        if tag not in ("html", "body", "article", "main") and any(map(NAMED.search, names)):
             found.add("boilerplate name")
-        if HIDDEN.search(attributes):
+        if (given.get("hidden", "until-found").lower() != "until-found"
+                or given.get("aria-hidden", "").lower() == "true" or NOT_SHOWN.search(given.get("style", ""))):
             found.add("hidden")
     return frozenset(found)
 
 
+def _pass_on(elements: list[Element], blocks: list[Block]) -> None:
+    """Give every element the loose flags of those around it, but for wrappers of most of the page's text.
+
+    A wrapper outside of which an article stands isn't one: long comments are still comments.
+    """
+    for b in blocks:
+        b.element.size += len(b.text)
+        b.element.article += len(b.text) if b.element.flags & {"article", "main"} else 0
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+        e.parent.article += e.article
+    top = elements[0]
+    for e in elements[1:]:
+        wraps = 2 * e.size > top.size and e.article == top.article and not e.parent.flags & {"article", "main"}
+        e.loose = e.parent.loose if wraps else e.parent.loose | e.loose
+    for e in elements:
+        e.flags |= e.loose
+
+
 def _ends(page: str, start: int, tag: str) -> dict[int, int]:
     """Where elements end, by the end of their opening tags; those without a closing tag are missing."""
     opened, ends = [], {}
@@ -91,6 +122,7 @@ def page_blocks(page: str | None) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space made single."""
     page, at, number = page or "", 0, 0
     top = element = Element("", 0, frozenset())
+    elements = [top]
     block, blocks, links, ends = Block(top), [], 0, {}
 
     def add(text: str) -> None:
@@ -132,12 +164,15 @@ def page_blocks(page: str | None) -> list[Block]:
             if element.tag == "p" or element.tag == tag and tag in ("li", "option", "tr", "td", "dt", "dd"):
                 element = element.parent or element
             number += 1
-            element = Element(tag, number, _flags(tag, m[3], element.flags), element)
+            element = Element(tag, number, _flags(tag, element.flags), element, _loose_flags(tag, m[3]))
+            elements.append(element)
         block = Block(element)
     add(page[at:])
     for b in [*blocks, block]:
         b.text = " ".join(html.unescape("".join(b.parts)).split())
-    return [b for b in [*blocks, block] if b.text]
+    blocks = [b for b in [*blocks, block] if b.text]
+    _pass_on(elements, blocks)
+    return blocks
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
