@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -14,12 +15,16 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hearthmart.llm.storage import stored
 
 #: Pieces packed together by one task; more pieces make more groups, each with one part-filled sequence.
 GROUP = 200_000
 
+#: White space in one run up to which ``tiktoken`` is used; its expressions fail on very long runs.
+BLANKS = 50_000
+
 #: How the byte-level vocabulary splits a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -51,15 +56,34 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+class ByteLevel:
+    """A byte-level vocabulary file, for texts of any kind."""
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+        with open(path, encoding="utf-8") as f:
+            self.fast = load_encoding(f.read())
+
+    @cached_property
+    def slow(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def ids(self, text: str, special: bool) -> list[int]:
+        """Token ids of ``text``; names of special tokens in it become these tokens only if ``special``."""
+        if len(text) > BLANKS and any(run.end() - run.start() > BLANKS for run in re.finditer(r"\s+", text)):
+            self.slow.encode_special_tokens = not special
+            return self.slow.encode(text, add_special_tokens=False).ids
+        return self.fast.encode(text, allowed_special="all") if special else self.fast.encode_ordinary(text)
+
+
 @lru_cache(maxsize=1)
-def _encoding(name: str) -> tiktoken.Encoding:
-    with open(SparkFiles.get(name), encoding="utf-8") as f:
-        return load_encoding(f.read())
+def _vocabulary(name: str) -> ByteLevel:
+    return ByteLevel(SparkFiles.get(name))
 
 
-def document_ids(encoding: tiktoken.Encoding, text: str | None, end: int = 0) -> np.ndarray:
+def document_ids(vocabulary: ByteLevel, text: str | None, end: int = 0) -> np.ndarray:
     """Token ids of one document and the ``end`` id that closes it; a null text is empty."""
-    return np.array([*encoding.encode(text or "", allowed_special="all"), end], "<u4")
+    return np.array([*vocabulary.ids(text or "", special=True), end], "<u4")
 
 
 def cuts(n: int, length: int) -> list[int]:
@@ -135,7 +159,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
             for at in range(0, batch.num_rows, 256):
                 part, rows, parts = batch.slice(at, 256), [], []
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    ids = document_ids(_encoding(name), text)
+                    ids = document_ids(_vocabulary(name), text)
                     where = cuts(len(ids), length)
                     for k, (s, e) in enumerate(zip(where, where[1:])):
                         rows.append((i, k, s, e - s, zlib.crc32(ids[s:e].tobytes())))

@@ -12,10 +12,13 @@ from hearthmart.llm.mixing import mix_documents
 from hearthmart.llm.neighbours import nearest
 from hearthmart.llm.packing import pack_documents
 from hearthmart.llm.page_text import extract_text
+from hearthmart.llm.passages import remove_recurring
 from hearthmart.llm.sanitise import find_personal_data
 from hearthmart.llm.sharding import shard_documents
 from hearthmart.llm.simhash import near_duplicates
+from hearthmart.llm.token_links import count_token_links
 from hearthmart.llm.toxicity import fit_toxicity, score_toxicity
+from hearthmart.llm.vector_codes import encode_vectors
 from hearthmart.llm.vector_links import vector_links
 
 
@@ -97,3 +100,33 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = extract_text(_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands elsewhere too, in passages of 200 bytes or more, and a digest of the rest."""
+    cleaned = remove_recurring(_table(spark, folder, "documents"), length=200)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return cleaned.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding compressed to eight numbers below 16, and how much is lost, for itself and its label."""
+    coded, books = encode_vectors(_table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c.cast("long")), 2, "0"))), "")
+    components = ",".join(str(x) for x in books.ravel().tolist())
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", code.alias("code"), "error", "label_error",
+                    F.sha2(F.lit(components), 256).alias("codebooks_sha256")))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common those meetings are."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    linked = count_token_links(_table(spark, folder, "documents"), os.path.join(vocabularies, "byte_bpe_50k.json"),
+                               os.path.join(vocabularies, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         digest.alias("groups_sha256"))
