@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -79,7 +80,7 @@ class Alignment:
     @property
     def pairs(self) -> np.ndarray:
         """The two tokens that end each group, as one number."""
-        return self.a[self.ends_a].astype(np.int64) << 32 | self.b[self.ends_b]
+        return self.a[self.ends_a] << 32 | self.b[self.ends_b]
 
 
 def align(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
@@ -106,15 +107,20 @@ def written_groups(found: Alignment, names: np.ndarray) -> np.ndarray:
     return words
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def id_type(sizes: tuple[np.ndarray, np.ndarray]) -> str:
+    """The smallest number type for the ids of both vocabularies; ids are stored as bytes to save memory."""
+    return "<u2" if max(map(len, sizes)) <= 1 << 16 else "<u4"
+
+
+def _parts(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches of ``ROWS`` documents with their joined ids."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
             part = batch.slice(at, ROWS)
-            yield part, *(part.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("a", "b"))
+            yield part, *(np.frombuffer(b"".join(part.column(c).to_pylist()), kind).astype(np.int64) for c in ("a", "b"))
 
 
-def encoded(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+def encoded(docs: DataFrame, byte_level: str, pieces: str, kind: str) -> DataFrame:
     """The other columns of ``docs`` as ``row``, and the ids of ``text`` in both vocabularies as ``a`` and ``b``."""
     for path in (byte_level, pieces):
         docs.sparkSession.sparkContext.addFile(path)
@@ -124,12 +130,12 @@ def encoded(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                a, b = zip(*map(_vocabularies(*names).encode, part.column("text").to_pylist()))
-                ids = [pa.array(x, pa.list_(pa.int32())) for x in (a, b)]
+                both = zip(*map(_vocabularies(*names).encode, part.column("text").to_pylist()))
+                ids = [pa.array([np.array(i, kind).tobytes() for i in column], pa.binary()) for column in both]
                 yield pa.RecordBatch.from_arrays([part.column("row"), *ids], ["row", "a", "b"])
 
     rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, a array<int>, b array<int>")
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, a binary, b binary")
 
 
 def count_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[PerfectHash, np.ndarray]:
@@ -139,7 +145,7 @@ def count_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> tupl
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for _, a, b in _parts(batches):
+        for _, a, b in _parts(batches, id_type(sizes)):
             new, n = np.unique(align(a, b, *sizes).pairs, return_counts=True)
             known = np.searchsorted(pairs, new).clip(max=max(len(pairs) - 1, 0))
             seen = pairs[known] == new if len(pairs) else np.zeros(len(new), bool)
@@ -176,9 +182,10 @@ def count_token_links(docs: DataFrame, byte_level: str, pieces: str) -> DataFram
     vocabulary doesn't give back, have no tokens. Repeated rows each count. An empty table gives no
     rows; existing columns of the new names are replaced.
     """
-    tokens = stored(encoded(docs, byte_level, pieces), "token-ids")
     model = sentencepiece.SentencePieceProcessor(model_file=pieces)
     sizes = tuple(np.array([len(t) for t in table]) for table in (byte_tokens(byte_level), piece_tokens(model)))
+    kind = id_type(sizes)
+    tokens = stored(encoded(docs, byte_level, pieces, kind), "token-ids")
     slots, counts = count_pairs(tokens, sizes)
     second = (slots.keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
     most = np.zeros(len(sizes[1]), np.int64)
@@ -187,11 +194,12 @@ def count_token_links(docs: DataFrame, byte_level: str, pieces: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, counts, best = shared.value
+        width = np.dtype(kind).itemsize
         names = np.array([[f"{i}{end}" for i in range(max(map(len, sizes)))] for end in ",|;"], object)
-        for part, a, b in _parts(batches):
+        for part, a, b in _parts(batches, kind):
             found = align(a, b, *sizes)
             slot = slots.slots(found.pairs)
-            to_a, to_b = (np.concatenate([[0], np.cumsum(part.column(c).value_lengths().to_numpy())]) for c in ("a", "b"))
+            to_a, to_b = (np.concatenate([[0], np.cumsum(pc.binary_length(part.column(c)).to_numpy()) // width]) for c in ("a", "b"))
             links = np.searchsorted(found.ends_a, to_a)
             n_best, total = (np.concatenate([[0], np.cumsum(x[slot])]) for x in (best, counts))
             words, ends = written_groups(found, names), (to_a + to_b).tolist()
