@@ -212,8 +212,9 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataF
 
 def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_counts: dict[str, int],
                dims: dict[str, DataFrame], calendar: DataFrame, p: LoadParams, run_id: str, start_key: int,
-               staged_rows: int | None = None, dim_rows: dict[str, int] | None = None) -> dict:
-    """Resolve the staged facts, quarantine unresolved ones and write the new fact partitions.
+               staged_rows: int | None = None, dim_rows: dict[str, int] | None = None,
+               held: DataFrame | None = None) -> dict:
+    """Resolve the staged facts and those ``held`` from earlier loads, quarantine unresolved ones and write the new fact partitions.
 
     The resolved batch is written once (``resolved/fact`` under the warehouse), and the quarantine,
     the key assignment and the fact itself read that copy. One fact per service: an accepted fact for a service already in the table replaces it and
@@ -223,6 +224,8 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
     """
     ld = p.load_date_str
     staged = read_staged(wh, "fact", ld)
+    if held is not None:
+        staged, staged_rows = staged.unionByName(held), None
     resolved = resolve_facts(staged, dims, calendar, staged_rows if staged_rows is not None else staged.count(),
                              dim_rows)
     m = observed_write(resolved, lambda d: wh.replace_batch("resolved", "fact", ld, d),

@@ -20,7 +20,7 @@ from hearthmart.operators.joins import keys_if_small, restrict_to
 from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, MONTHLY_SCHEMA, TABLE_SCHEMAS, load_dimension,
                                       load_facts, monthly_after_load, quarantine_schema)
 from hearthmart.plans.params import LoadParams, backfill_params
-from hearthmart.plans.staging import counted_write, observed_write, run_staging
+from hearthmart.plans.staging import HELD_SCHEMA, STAGING_SCHEMAS, counted_write, observed_write, read_staged, stage_batch
 from hearthmart.session import scratch_dir
 from hearthmart.sources.fs import file_states
 from hearthmart.sources.schemas import SOURCE_SCHEMAS
@@ -156,7 +156,7 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
     old_fact = wh.read_table("fact_service", FACT_SCHEMA, base)
     f = load_facts(wh, old_fact, base.partitions.get("fact_service", {}),
                    base.partition_counts.get("fact_service", {}), dims, calendar, p, run_id,
-                   base.max_keys.get("fact_service", 0), staged_rows=staged_facts,
+                   base.max_keys.get("fact_service", 0), staged_rows=staged_facts, held=held_facts(wh, base, p),
                    dim_rows={t: m.counts[t]["loaded"] for t in dims})
     m.partitions["fact_service"] = f["partitions"]
     m.partition_counts["fact_service"] = f["partition_counts"]
@@ -207,8 +207,38 @@ def held_services(wh: Warehouse, base: Manifest) -> DataFrame | None:
     return held if small is None else small
 
 
+def held_facts(wh: Warehouse, base: Manifest, p: LoadParams) -> DataFrame | None:
+    """Staged facts that the loads up to ``base`` rejected and the batch of ``p.load_date`` leaves out; None without any.
+
+    A batch staged after the load before it brings the held-up services itself, with fresh lookups. One
+    staged earlier, while loads were behind, couldn't know of them, so their rejected rows are tried again.
+    """
+    held = held_services(wh, base)
+    if held is None:
+        return None
+    ld = p.load_date_str
+    brought = (read_staged(wh, "fact", ld).select("service_id")
+               .unionByName(wh.read_batch("staging", "held", ld, HELD_SCHEMA).select("service_id")))
+    rejected = wh.read_batch("quarantine", "fact", base.load_date, quarantine_schema("fact"))
+    again = rejected.select(*STAGING_SCHEMAS["fact"].fieldNames()).join(held.join(brought, "service_id", "left_anti"),
+                                                                       "service_id", "left_semi")
+    return again if p.date_basis == "service" else again.withColumn("fact_date", F.lit(p.load_date))
+
+
+def run_staging(src: SourceTables, wh: Warehouse, p: LoadParams) -> dict[str, int]:
+    """Stage the batch of ``p.load_date``, with the services that the loads published before it hold up."""
+    m = wh.manifest()
+    while m.load_date is not None and m.load_date >= p.load_date_str:
+        m = wh.manifest(m.base or 0)
+    return stage_batch(src, wh, p, held_services(wh, m))
+
+
 def run_warehouse(spark: SparkSession, wh: Warehouse, p: LoadParams, stop_after: str | None = None) -> Manifest:
-    """Load the staged batch of ``p.load_date``: six dimension merges, the fact, the monthly aggregate."""
+    """Load the staged batch of ``p.load_date``: six dimension merges, the fact, the monthly aggregate.
+
+    Batches may have been staged long before; each must be loaded in date order. Either way the facts
+    are those of loading every batch right after staging it.
+    """
     base = base_manifest(wh, p.load_date)
     m = _next_manifest(base, p.load_date_str)
     m.counts.pop("_staged", None)
@@ -228,7 +258,7 @@ def full_load(spark: SparkSession, src: SourceTables, wh: Warehouse, p: LoadPara
     m = _next_manifest(base, p.load_date_str)
     _generate(spark, wh, base, p, run_id, m, keep_static=True)
     _maybe_stop("generate", stop_after)
-    m.counts["_staged"] = run_staging(src, wh, p, held_services(wh, base))
+    m.counts["_staged"] = run_staging(src, wh, p)
     _maybe_stop("staging", stop_after)
     _load_warehouse(spark, wh, base, p, run_id, m, stop_after, staged_facts=m.counts["_staged"]["fact"])
     return wh.publish(m)

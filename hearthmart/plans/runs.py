@@ -21,7 +21,7 @@ from hearthmart.plans.generated import calendar_gaps, dim_calendar
 from hearthmart.plans.loading import DIMENSIONS, quarantine_schema
 from hearthmart.plans.params import LoadParams, backfill_params
 from hearthmart.plans.pipeline import (WAREHOUSE_TABLES, LoadStopped, Star, backfill_warehouse, full_load,
-                                       preload_dimensions)
+                                       preload_dimensions, run_staging, run_warehouse)
 from hearthmart.plans.staging import STAGING_ORDER, STAGING_SCHEMAS, counted_write, stage_services
 from hearthmart.session import scratch_dir
 from hearthmart.sources.tables import SourceTables
@@ -213,6 +213,26 @@ def incremental_daily_loads(spark: SparkSession, src: SourceTables, first_day: d
     return Star(wh), literal_frame(spark, rows, DAILY_SCHEMA)
 
 
+def staged_backlog_load(spark: SparkSession, src: SourceTables, first_day: dt.date = dt.date(2024, 6, 1),
+                        days: int = 7) -> DataFrame:
+    """The facts after loads catch up with staging that went on without them.
+
+    An initial batch of everything changed before ``first_day`` and one for each of the next ``days`` are all
+    staged before the first is loaded. Facts whose client, provider, place, request or care type comes
+    with a later batch are held up until the load of that batch.
+    """
+    wh = _fresh(spark, "backlog")
+    batches = [LoadParams(load_date=first_day - dt.timedelta(days=1), since=dt.datetime(2019, 1, 1), until=first_day)]
+    batches += [LoadParams(load_date=day, since=day, until=day + dt.timedelta(days=1))
+                for day in (first_day + dt.timedelta(days=i) for i in range(days))]
+    preload_dimensions(spark, wh, batches[0])
+    for p in batches:
+        run_staging(src, wh, p)
+    for p in batches:
+        run_warehouse(spark, wh, p)
+    return Star(wh).fact_service.select("service_id", "status", "amount", "load_date")
+
+
 def calendar_extend(spark: SparkSession, src: SourceTables) -> DataFrame:
     """Generate the 2018-2030 calendar, extend it with 2029-06-01..2031-12-31."""
     wh = _fresh(spark, "calendar")
@@ -362,6 +382,10 @@ def incremental_daily_loads_job(spark, source_dir):
     return incremental_daily_loads(spark, SourceTables(spark, source_dir))[1]
 
 
+def staged_backlog_load_job(spark, source_dir):
+    return staged_backlog_load(spark, SourceTables(spark, source_dir))
+
+
 def completed_month_load_dated_job(spark, source_dir):
     star = completed_month_load_dated(spark, SourceTables(spark, source_dir))
     return star.fact_completed_month.select("year", "month", "completed", "total_amount")

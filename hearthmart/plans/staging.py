@@ -1,7 +1,7 @@
 """Source-to-staging jobs: extract the rows changed since a point in time into dated batches.
 
 Each job filters its source table by ``updated_at`` (pushed to the Parquet scan), shapes the batch
-and is written by :func:`run_staging` as the load date's partition of its staging table, replacing
+and is written by :func:`stage_batch` as the load date's partition of its staging table, replacing
 that partition entirely so reruns are safe. Values are copied unchanged: no trimming, case folding
 or truncation. Lookups into other tables use the full source tables, because a parent that did not
 change is not in the batch.
@@ -53,6 +53,9 @@ STAGING_SCHEMAS: dict[str, T.StructType] = {
                     ("client_band", _S), ("provider_band", _S), ("quantity", _I), ("amount", T.DecimalType(18, 2))),
 }
 
+# Services that a batch staged again because earlier loads had left them without a fact.
+HELD_SCHEMA = _struct(("service_id", _L))
+
 STAGING_ORDER = ("client", "provider", "location", "opportunity", "service", "service_type", "fact")
 
 
@@ -171,15 +174,17 @@ def counted_write(df: DataFrame, write) -> int:
     return int(observed_write(df, write)["rows"] or 0)
 
 
-def run_staging(src: SourceTables, wh: Warehouse, p: LoadParams, held: DataFrame | None = None) -> dict[str, int]:
+def stage_batch(src: SourceTables, wh: Warehouse, p: LoadParams, held: DataFrame | None = None) -> dict[str, int]:
     """Stage one batch: replace the load date's partition of all seven staging tables.
 
     Clients, providers, locations, opportunities, services and service types are independent and
     run as concurrent Spark jobs; facts run last, since they read the people and services just
-    staged. ``held`` services are staged again (:func:`stage_services`). Returns the staged row count
-    per table.
+    staged. ``held`` services are staged again (:func:`stage_services`) and noted beside the batch, so
+    that its load doesn't retry them a second way. Returns the staged row count per table.
     """
     ld = p.load_date_str
+    if held is not None:
+        wh.replace_batch("staging", "held", ld, held)
     jobs = {
         "client": lambda: stage_clients(src, p),
         "provider": lambda: stage_providers(src, p),

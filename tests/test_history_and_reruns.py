@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthmart.plans.params import LoadParams
-from hearthmart.plans.pipeline import LoadStopped, Star, full_load
+from hearthmart.plans.pipeline import (LoadStopped, Star, full_load, preload_dimensions, run_staging,
+                                       run_warehouse)
 from hearthmart.sources.tables import SourceTables
 from hearthmart.sources.warehouse import Warehouse
 from tests import builders as B
@@ -255,6 +256,39 @@ def test_daily_loads_end_with_the_facts_of_one_load(spark, tmp_path):
     assert months[0] == months[1]
 
 
+@pytest.mark.parametrize("way", ["backlog", "mixed"])
+def test_loads_in_two_steps_end_with_the_facts_of_whole_loads(spark, tmp_path, way):
+    """Service 20 waits for its place until day 2, service 21 for its request until day 3."""
+    days = [dt.datetime(2025, 1, d, 8) for d in (1, 2, 3)]
+    t = B.small_marketplace()
+    for row in (*t["app_users"], *t["care_types"], *t["services"], *t["opportunities"], *t["meetings"]):
+        row["updated_at"] = days[0]
+    t["opportunities"][1]["updated_at"] = days[2]
+    t["meetings"][0]["updated_at"] = days[1]
+    src = SourceTables(spark, B.write_sources(spark, str(tmp_path / "src"), t))
+    batches = [LoadParams(load_date=d.date(), since=d.date(), until=d.date() + dt.timedelta(days=1)) for d in days]
+    whole, parts = (Warehouse(spark, str(tmp_path / name)) for name in ("whole", "parts"))
+    for p in batches:
+        full_load(spark, src, whole, p)
+    preload_dimensions(spark, parts, batches[0])
+    if way == "backlog":
+        for p in batches:
+            run_staging(src, parts, p)
+    for p in batches:
+        if way == "mixed" and p is batches[1]:
+            full_load(spark, src, parts, p)
+            continue
+        if way != "backlog":
+            run_staging(src, parts, p)
+        run_warehouse(spark, parts, p)
+    facts = [sorted((r.service_id, r.status, r.amount, r.load_date) for r in Star(w).fact_service.collect())
+             for w in (whole, parts)]
+    assert facts[0] == facts[1]
+    assert [(f[0], f[3].day) for f in facts[0]] == [(20, 2), (21, 3), (22, 1)]
+    run_warehouse(spark, parts, batches[2])
+    assert sorted((r.service_id, r.status, r.amount, r.load_date) for r in Star(parts).fact_service.collect()) == facts[0]
+
+
 def test_service_whose_meeting_arrives_later_gets_its_fact(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     t = B.small_marketplace()
