@@ -18,7 +18,10 @@ from hearthmart.functions.dates import as_date
 from hearthmart.operators.aggregates import average, count_and_sum, most_frequent, top_k
 from hearthmart.operators.filters import text_equals_ignoring_case
 from hearthmart.plans.pipeline import Star, backfill_warehouse
+from hearthmart.session import scratch_dir
 
+# Base-2 logarithm of the registers in a sketch of distinct clients: 16,384 of them, for an error under 1 percent.
+REACH_PRECISION = 14
 PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 12, 31))
 
 
@@ -280,6 +283,57 @@ def service_cube(star: Star) -> DataFrame:
         "completed_amount")
 
 
+def reach_summaries(star: Star) -> DataFrame:
+    """A mergeable sketch of the clients served for each month, state and care type."""
+    f = with_dates(star.fact_service, star).join(star.dim_location.select("location_key", "state"), "location_key")
+    # Client keys stand for client ids one to one, so the client dimension isn't read.
+    return with_type(f.groupBy("year", "month", "state", "type_key")
+                     .agg(F.hll_sketch_agg("client_key", F.lit(REACH_PRECISION)).alias("clients")), star)
+
+
+def client_reach(summaries: DataFrame) -> DataFrame:
+    """How many clients were served by period, state and care type, with every subtotal, from stored sketches.
+
+    Sketches are merged, so a client served in several months or states counts once in a subtotal.
+    NULL in ``year``, ``month``, ``state`` or ``type_id`` means all of them. The standard error is under 1 percent.
+    """
+    groupings = [period + state + kind for period in ([], ["year"], ["year", "month"])
+                 for state in ([], ["state"]) for kind in ([], ["type_id"])]
+    merged = summaries.groupingSets([[F.col(c) for c in g] for g in groupings], "year", "month", "state", "type_id").agg(
+        F.count("*").alias("cells"), F.hll_union_agg("clients").alias("clients"))
+    return merged.where("cells > 0").select(F.col("year").cast("int"), F.col("month").cast("int"), "state", "type_id",
+                                            F.hll_sketch_estimate("clients").cast("double").alias("clients"))
+
+
+def exact_percentiles(values: DataFrame, by: str, value: str, percents: dict[str, int], width: int = 100) -> DataFrame:
+    """For each group of ``by`` its ``count`` and, per name, the smallest value that so many percent don't exceed.
+
+    Equal values are counted first. Then the counts of ranges of ``width`` are summed up in order, and only inside
+    a range those of its values, so no task sorts a whole group, however large.
+    """
+    counted = (values.groupBy(by, value).agg(F.count("*").alias("n"))
+               .withColumn("range", F.floor(F.col(value) / width)))
+    ranges = counted.groupBy(by, "range").agg(F.sum("n").alias("n"))
+    below = Window.partitionBy(by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(F.col(by).alias("_by"), F.col("range").alias("_range"),
+                           F.coalesce(F.sum("n").over(below), F.lit(0)).alias("below"),
+                           F.sum("n").over(Window.partitionBy(by)).alias("count"))
+    placed = counted.join(ranges, F.col(by).eqNullSafe(F.col("_by")) & F.col("range").eqNullSafe(F.col("_range")))
+    upto = F.col("below") + F.sum("n").over(Window.partitionBy(by, "range").orderBy(value))
+    placed = placed.withColumn("upto", upto)
+    return placed.groupBy(by).agg(F.first("count").alias("count"), *(
+        F.min(F.when(F.col("upto") * 100 >= F.col("count") * percent, F.col(value))).alias(name)
+        for name, percent in percents.items()))
+
+
+def amount_percentiles(star: Star) -> DataFrame:
+    """Quartiles and 95th percentile of the amounts of completed services, by care type and over all (NULL)."""
+    done = with_type(star.fact_service.where("status = 'COMPLETED'"), star).select("type_id", "amount")
+    both = done.unionByName(done.withColumn("type_id", F.lit(None).cast("bigint")))
+    names = {"p25": 25, "p50": 50, "p75": 75, "p95": 95}
+    return exact_percentiles(both, "type_id", "amount", names).select("type_id", F.col("count").alias("services"), *names)
+
+
 def fact_rows(star: Star) -> DataFrame:
     """The fact table presented with natural keys and attributes instead of surrogate keys."""
     f = star.fact_service
@@ -330,10 +384,18 @@ age_band_matrix_job = _job(age_band_matrix)
 repeat_clients_by_type_job = _job(repeat_clients_by_type)
 client_retention_job = _job(client_retention)
 service_cube_job = _job(service_cube)
+amount_percentiles_job = _job(amount_percentiles)
 fact_service_job = _job(fact_rows)
 fact_completed_month_job = _job(completed_months)
 
 
+def client_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Client reach over the standard backfill of the sources in ``source_dir``, from summaries stored first."""
+    folder = scratch_dir(spark, "client-reach")
+    reach_summaries(backfill_warehouse(spark, source_dir)).write.parquet(folder)
+    return client_reach(spark.read.parquet(folder))
+
+
 # ---- the same results stated in SQL (DuckDB, over the source tables registered as views) -------
 
 # The facts of the standard backfill, derived directly from the source tables: finished services
@@ -481,3 +543,14 @@ FACT_COMPLETED_MONTH_SQL = BACKFILL_FACTS_SQL + """
 SELECT CAST(year(fact_date) AS INTEGER) AS year, CAST(month(fact_date) AS INTEGER) AS month,
        count(*) AS completed, CAST(sum(amount) AS DECIMAL(38,2)) AS total_amount
 FROM facts WHERE status = 'COMPLETED' GROUP BY ALL"""
+
+AMOUNT_PERCENTILES_SQL = BACKFILL_FACTS_SQL + """,
+done AS (SELECT type_id, amount FROM facts WHERE status = 'COMPLETED'
+         UNION ALL SELECT NULL, amount FROM facts WHERE status = 'COMPLETED')
+SELECT type_id, count(*) AS services, quantile_disc(amount, 0.25) AS p25, quantile_disc(amount, 0.5) AS p50,
+       quantile_disc(amount, 0.75) AS p75, quantile_disc(amount, 0.95) AS p95
+FROM done GROUP BY type_id"""
+CLIENT_REACH_SQL = BACKFILL_FACTS_SQL + """
+SELECT y AS year, m AS month, state, type_id, CAST(count(DISTINCT client_id) AS DOUBLE) AS clients
+FROM (SELECT *, CAST(year(fact_date) AS INTEGER) AS y, CAST(month(fact_date) AS INTEGER) AS m FROM facts)
+GROUP BY ROLLUP (y, m), CUBE (state, type_id) HAVING count(*) > 0"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthmart.functions.dates import as_timestamp, timestamp_literal
+from hearthmart.operators.asof import as_of_join
 from hearthmart.operators.updates import keyed_update
 from hearthmart.sources.tables import SourceTables
 
@@ -99,6 +100,31 @@ def apply_status_changes(services: DataFrame, log: DataFrame, run_ts) -> DataFra
     return keyed_update(services, latest, "service_id", ["status"], as_timestamp(run_ts))
 
 
+def status_at_payment(payments: DataFrame, log: DataFrame) -> DataFrame:
+    """The status each payment's service had when it was paid, and since when; nulls if none was logged by then."""
+    changes = log.select("service_id", "status", F.col("changed_at").alias("since")).distinct()
+    paid = payments.select("payment_id", "service_id", "paid_at")
+    return as_of_join(paid, changes, "service_id", "paid_at", "since", ["status"]).select(*paid.columns, "status", "since")
+
+
+def status_reversals(log: DataFrame) -> DataFrame:
+    """Changes that directly follow a service's completion or cancellation with another status."""
+    changes = log.select("service_id", F.col("status").alias("to_status"), F.col("changed_at").alias("to_at")).distinct()
+    order = Window.partitionBy("service_id").orderBy("to_at", "to_status")
+    before = changes.withColumns({"from_status": F.lag("to_status").over(order), "from_at": F.lag("to_at").over(order)})
+    return before.where("from_status IN ('COMPLETED', 'CANCELLED') AND from_status <> to_status").select(
+        "service_id", "from_status", "from_at", "to_status", "to_at")
+
+
+def status_at_payment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    return status_at_payment(src.payments, src.service_status_log)
+
+
+def status_reversals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return status_reversals(SourceTables(spark, source_dir).service_status_log)
+
+
 def status_log_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_log_dedup(SourceTables(spark, source_dir).service_status_log)
 
@@ -168,3 +194,18 @@ SELECT s.service_id, s.opportunity_id, s.client_id, s.provider_id, COALESCE(l.st
        CASE WHEN l.service_id IS NULL THEN s.updated_at ELSE TIMESTAMP '2025-01-01 00:00:00' END AS updated_at
 FROM services s LEFT JOIN latest l ON l.service_id = s.service_id
 """
+
+STATUS_AT_PAYMENT_SQL = """
+SELECT payment_id, service_id, paid_at, l.status, l.since
+FROM payments p LEFT JOIN LATERAL (
+    SELECT status, changed_at AS since FROM service_status_log l
+    WHERE l.service_id = p.service_id AND l.changed_at <= p.paid_at ORDER BY changed_at DESC, status DESC LIMIT 1) l ON true
+"""
+
+STATUS_REVERSALS_SQL = """
+WITH changes AS (SELECT DISTINCT service_id, status, changed_at FROM service_status_log),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY service_id ORDER BY changed_at, status) AS i FROM changes)
+SELECT a.service_id, a.status AS from_status, a.changed_at AS from_at, b.status AS to_status, b.changed_at AS to_at
+FROM numbered a JOIN numbered b ON a.service_id = b.service_id AND b.i = a.i + 1
+WHERE a.status IN ('COMPLETED', 'CANCELLED') AND b.status <> a.status
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from hearthmart.plans import reports as R
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, duck_rows
 
 CASES = [
     (R.service_count_job, R.SERVICE_COUNT_SQL),
@@ -29,6 +29,7 @@ CASES = [
     (R.repeat_clients_by_type_job, R.REPEAT_CLIENTS_BY_TYPE_SQL),
     (R.client_retention_job, R.CLIENT_RETENTION_SQL),
     (R.service_cube_job, R.SERVICE_CUBE_SQL),
+    (R.amount_percentiles_job, R.AMOUNT_PERCENTILES_SQL),
     (R.fact_service_job, R.FACT_SERVICE_SQL),
     (R.fact_completed_month_job, R.FACT_COMPLETED_MONTH_SQL),
 ]
@@ -37,3 +38,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
+
+
+def test_client_reach_is_near_the_exact_counts(spark, sf001):
+    exact = {row[:4]: row[4] for row in duck_rows(sf001, R.CLIENT_REACH_SQL)[1]}
+    found = {tuple(row)[:4]: row["clients"] for row in R.client_reach_job(spark, sf001).collect()}
+    assert found.keys() == exact.keys() and exact[None, None, None, None] > 100
+    assert all(abs(found[cell] - n) <= 0.05 * n for cell, n in exact.items())
+
+
+def test_percentiles_of_made_up_values(spark):
+    rows = [("a", v) for v in (5, 1, 1, 1, 300, 200)] + [("b", 7)] + [(None, v) for v in range(1, 1001)]
+    values = spark.createDataFrame(rows, "kind string, value int").repartition(4)
+    found = {r["kind"]: tuple(r)[1:] for r in R.exact_percentiles(values, "kind", "value", {"half": 50, "most": 95}).collect()}
+    assert found == {"a": (6, 1, 300), "b": (1, 7, 7), None: (1000, 500, 950)}

@@ -4,6 +4,7 @@ import pytest
 
 from hearthmart.plans import activity as V
 from hearthmart.plans import audits as A
+from hearthmart.plans import bookings as B
 from hearthmart.plans import lookups as L
 from hearthmart.plans import status_log as S
 from tests.oracle import assert_matches_sql
@@ -24,6 +25,9 @@ CASES = [
     (L.payment_method_resolution_job, L.PAYMENT_METHOD_RESOLUTION_SQL),
     (L.surrogate_key_assignment_job, L.SURROGATE_KEY_ASSIGNMENT_SQL),
     (L.incremental_extract_job, L.INCREMENTAL_EXTRACT_SQL),
+    (B.double_bookings_job, B.DOUBLE_BOOKINGS_SQL),
+    (S.status_at_payment_job, S.STATUS_AT_PAYMENT_SQL),
+    (S.status_reversals_job, S.STATUS_REVERSALS_SQL),
     (S.status_log_dedup_job, S.STATUS_LOG_DEDUP_SQL),
     (S.service_status_as_of_job, S.SERVICE_STATUS_AS_OF_SQL),
     (S.service_status_history_job, S.SERVICE_STATUS_HISTORY_SQL),
