@@ -255,11 +255,21 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
     carried = (old_fact.where(F.col("load_date").isin([as_date(a) for a in affected]))
                .join(superseded_keys, "service_id", "left_anti") if affected else old_fact.limit(0))
     out = carried.select(*FACT_SCHEMA.fieldNames()).unionByName(accepted.select(*FACT_SCHEMA.fieldNames()))
-    dates = sorted(set(affected) | {ld})
+    written = replace_fact_dates(wh, run_id, out, sorted(set(affected) | {ld}), old_partitions, old_counts)
+    return {**written, "accepted": staged_n - rejected, "affected": affected, "rejected": rejected, "staged": staged_n,
+            "max_key": written["max_key"] if written["max_key"] is not None else start_key}
+
+
+def replace_fact_dates(wh, run_id: str, rows: DataFrame, dates: list[str], old_partitions: dict[str, str],
+                       old_counts: dict[str, int]) -> dict:
+    """Write ``rows`` as the facts of the load ``dates``; the partitions of other dates are carried over.
+
+    Returns all partitions with their row counts, and the largest fact key written.
+    """
     holder = {}
     # Files are sorted by calendar key, so row-group statistics let period reports skip data.
-    w = observed_write(out, lambda d: holder.setdefault("root", wh.write_partitions("fact_service", run_id, d, "load_date",
-                                                                                    sort_by=("calendar_key",))),
+    w = observed_write(rows, lambda d: holder.setdefault("root", wh.write_partitions("fact_service", run_id, d, "load_date",
+                                                                                     sort_by=("calendar_key",))),
                        max_key=F.max("fact_key"),
                        **{f"n_{i}": F.count_if(F.col("load_date") == F.lit(as_date(x))) for i, x in enumerate(dates)})
     partitions = {k: v for k, v in old_partitions.items() if k not in dates}
@@ -269,9 +279,8 @@ def load_facts(wh, old_fact: DataFrame, old_partitions: dict[str, str], old_coun
         if n:
             partitions[x] = f"{holder['root']}/_load_date={x}"
             counts[x] = n
-    return {"partitions": partitions, "partition_counts": counts, "accepted": staged_n - rejected, "affected": affected,
-            "rejected": rejected, "staged": staged_n,
-            "max_key": int(w["max_key"]) if w["max_key"] is not None else start_key}
+    return {"partitions": partitions, "partition_counts": counts,
+            "max_key": int(w["max_key"]) if w["max_key"] is not None else None}
 
 
 def _completed_by_month(facts: DataFrame, days: DataFrame, sign: int) -> DataFrame:

@@ -18,7 +18,7 @@ from hearthmart.functions.frames import empty_frame
 from hearthmart.plans.generated import CALENDAR_SCHEMA, dim_age_band, dim_calendar, dim_payment
 from hearthmart.operators.joins import keys_if_small, restrict_to
 from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, MONTHLY_SCHEMA, TABLE_SCHEMAS, load_dimension,
-                                      load_facts, monthly_after_load, quarantine_schema)
+                                      load_facts, monthly_after_load, quarantine_schema, replace_fact_dates)
 from hearthmart.plans.params import LoadParams, backfill_params
 from hearthmart.plans.staging import HELD_SCHEMA, STAGING_SCHEMAS, counted_write, observed_write, read_staged, stage_batch
 from hearthmart.session import scratch_dir
@@ -264,6 +264,38 @@ def full_load(spark: SparkSession, src: SourceTables, wh: Warehouse, p: LoadPara
     return wh.publish(m)
 
 
+def remove_services(spark: SparkSession, wh: Warehouse, gone: DataFrame, p: LoadParams) -> Manifest:
+    """Take out the facts of services that no longer exist and end their current versions on ``p``'s effective date.
+
+    ``gone`` holds each ``service_id`` once. Only load dates with such facts are rewritten, and the monthly
+    aggregate is updated by what they summed up to.
+    """
+    base = wh.manifest()
+    m = _next_manifest(base, base.load_date)
+    run_id = wh.new_run_id()
+    services = wh.read_table("dim_service", TABLE_SCHEMAS["dim_service"], base)
+    ends = F.col("is_current") & F.col("_gone").isNotNull()
+    closed = (services.join(gone.select("service_id", F.lit(True).alias("_gone")), "service_id", "left")
+              .withColumn("valid_to", F.when(ends, F.lit(p.effective)).otherwise(F.col("valid_to")))
+              .withColumn("is_current", F.col("is_current") & ~ends))
+    m.tables["dim_service"] = wh.write_version("dim_service", run_id, closed.select(*services.columns))
+
+    facts = wh.read_table("fact_service", FACT_SCHEMA, base)
+    removed = facts.join(gone, "service_id", "left_semi")
+    dates = [r[0].isoformat() for r in removed.select("load_date").distinct().collect()]
+    if dates:
+        kept = (facts.where(F.col("load_date").isin([dt.date.fromisoformat(d) for d in dates]))
+                .join(gone, "service_id", "left_anti").select(*facts.columns))
+        w = replace_fact_dates(wh, run_id, kept, dates, base.partitions["fact_service"], base.partition_counts["fact_service"])
+        m.partitions["fact_service"], m.partition_counts["fact_service"] = w["partitions"], w["partition_counts"]
+        m.counts["fact_service"] = {**m.counts["fact_service"], "loaded": sum(w["partition_counts"].values())}
+        calendar = wh.read_table("dim_calendar", CALENDAR_SCHEMA, base)
+        months = monthly_after_load(wh.read_table("fact_completed_month", MONTHLY_SCHEMA, base), facts.limit(0), removed, calendar)
+        rows = counted_write(months, lambda d: m.tables.update(fact_completed_month=wh.write_version("fact_completed_month", run_id, d)))
+        m.counts["fact_completed_month"] = {"loaded": rows, "rejected": 0}
+    return wh.publish(m)
+
+
 _BACKFILLS: dict[tuple, str] = {}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from hearthmart.functions.bands import NOT_PAID, age_band_frame
 from hearthmart.functions.dates import age_at
 from hearthmart.operators.filters import in_window, incremental_extract, status_filter
-from hearthmart.operators.joins import band_join, child_count, default_member, unique_lookup
+from hearthmart.operators.joins import band_join, child_count, default_member, keys_if_small, restrict_to, unique_lookup
 from hearthmart.plans.params import LoadParams
 from hearthmart.sources.tables import SourceTables
 from hearthmart.sources.warehouse import Warehouse
@@ -68,6 +68,11 @@ def _shape(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _referred(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` that ``batch`` refers to if it is small, so that only they are aggregated; else all."""
+    return restrict_to(table, keys_if_small(batch, key, batch.count(), table.count()), key)
+
+
 def _people(users: DataFrame, p: LoadParams) -> DataFrame:
     return _changed(users, p).select(
         "user_id", "full_name", "tax_id", "phone", "gender", "username", "birth_date",
@@ -98,7 +103,7 @@ def stage_opportunities(src: SourceTables, p: LoadParams,
                         statuses: tuple[str, ...] = STAGED_OPPORTUNITY_STATUSES) -> DataFrame:
     """Changed opportunities with an exact status in ``statuses`` and their all-time application count."""
     opps = status_filter(_changed(src.opportunities, p), "status", statuses)
-    counted = child_count(opps, src.applications, "opportunity_id", "candidate_count")
+    counted = child_count(opps, _referred(src.applications, opps, "opportunity_id"), "opportunity_id", "candidate_count")
     return _shape(counted, "opportunity")
 
 
@@ -114,7 +119,7 @@ def stage_services(src: SourceTables, p: LoadParams, held: DataFrame | None = No
         unchanged = src.services.where(~F.coalesce(in_window("updated_at", p.since, p.until), F.lit(False)))
         services = services.unionByName(
             status_filter(unchanged, "status", FINISHED).join(held, "service_id", "left_semi").select(*services.columns))
-    with_amount = unique_lookup(services, src.meetings, "service_id", ["amount"], what="meeting lookup")
+    with_amount = unique_lookup(services, _referred(src.meetings, services, "service_id"), "service_id", ["amount"], what="meeting lookup")
     return _shape(with_amount, "service")
 
 
@@ -137,10 +142,12 @@ def stage_facts(src: SourceTables, p: LoadParams, services: DataFrame, clients:
     ``providers``; a person not staged in that role gets no band.
     """
     s = services.select("service_id", "client_id", "provider_id", "opportunity_id", "amount")
-    s = unique_lookup(s, src.meetings.select("service_id", F.col("meeting_id").alias("location_id"), "service_date"),
+    meetings, payments = _referred(src.meetings, s, "service_id"), _referred(src.payments, s, "service_id")
+    requests = _referred(src.opportunities, s, "opportunity_id").select("opportunity_id", "type_id")
+    s = unique_lookup(s, meetings.select("service_id", F.col("meeting_id").alias("location_id"), "service_date"),
                       "service_id", ["location_id", "service_date"], what="meeting lookup")
-    s = unique_lookup(s, src.payments, "service_id", ["method"], what="payment lookup")
-    s = s.join(src.opportunities.select("opportunity_id", "type_id"), "opportunity_id", "left")
+    s = unique_lookup(s, payments, "service_id", ["method"], what="payment lookup")
+    s = s.join(requests, "opportunity_id", "left")
     s = s.join(clients.select("client_id", F.col("age").alias("_client_age")), "client_id", "left")
     s = s.join(providers.select("provider_id", F.col("age").alias("_provider_age")), "provider_id", "left")
     s = _band_label(s, "_client_age", "client_band_")

@@ -1,6 +1,7 @@
 """Operators on small hand-built inputs: keys, calendar, ages and bands, lookups, audits, plans."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from hearthmart.operators.keys import surrogate_keys
 from hearthmart.operators.quality import foreign_key_audit, primary_key_audit, required_split
 from hearthmart.operators.scd import scd1_merge, scd2_merge
 from hearthmart.plans.generated import dim_calendar
+from hearthmart.plans.params import LoadParams
+from hearthmart.plans.staging import stage_opportunities, stage_services
+from hearthmart.sources.tables import SourceTables
 
 
 def test_surrogate_keys_do_not_depend_on_partitioning(spark):
@@ -145,3 +149,16 @@ def test_calendar_gaps_lists_uncovered_dates(spark):
     dated = spark.createDataFrame([(dt.datetime(2019, 1, 5, 9),), (dt.datetime(2019, 1, 11, 9),),
                                    (dt.datetime(2019, 1, 11, 18),), (None,)], "ts timestamp_ntz")
     assert sorted(tuple(r) for r in calendar_gaps(cal, dated, "ts").collect()) == [(dt.date(2019, 1, 11), 2)]
+
+
+def test_small_batches_aggregate_only_the_rows_they_refer_to(spark, sf001, monkeypatch):
+    src = SourceTables(spark, sf001)
+    day = LoadParams(load_date="2024-06-04", since="2024-06-04", until="2024-06-05")
+    for stage in (stage_services, stage_opportunities):
+        small = stage(src, day)
+        plan = small._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"Aggregate [^\n]*\n[^\n]*(Project [^\n]*\n[^\n]*)?Join LeftSemi[^\n]*strategy=broadcast", plan), plan
+        rows = sorted(map(tuple, small.collect()))
+        with monkeypatch.context() as m:
+            m.setattr("hearthmart.plans.staging.keys_if_small", lambda *_: None)
+            assert rows == sorted(map(tuple, stage(src, day).collect())) and rows
