@@ -1,7 +1,7 @@
-"""Removing lines whose template recurs across documents, with DataFrame functions only.
+"""Removing lines that recur across documents, as they are or as a template, with DataFrame functions only.
 
-A line's template is found as a log parser's tree does: the path to a leaf is the number of tokens
-and the leading ones, and below it tokens that are rare at their position become wildcards.
+Templates are found as a log parser's tree does: the path to a leaf is the number of tokens and the
+leading ones, and below it tokens that few lines of the leaf have at their place are variable fields.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from hearthmart.llm.storage import stored
 
 #: Leading tokens on the path to a leaf.
 DEPTH = 2
-#: A line has a template if at most one in so many of its tokens is a wildcard, or ``FEW`` and less than half of them.
-SHARE, FEW = 5, 2
-#: A token with a digit in it: always a wildcard.
-NUMBER = r"[^\s0-9]*[0-9]\S*"
+#: A template has at most one variable word for so many tokens; numbers don't count as words.
+SHARE = 5
+#: A token is a field's fixed text only if at least one in so many lines of its leaf has it, which bounds their number.
+FIXED = 100
+#: What a number is replaced with: any token with a digit in it.
+NUMBER, DIGITS = "<*>", r"[^\s0-9]*[0-9]\S*"
 
 
 def split_tokens(line: Column) -> Column:
@@ -28,81 +30,65 @@ def split_tokens(line: Column) -> Column:
     return F.when(reduce(or_, other), F.split(line, r"\s+")).otherwise(F.split(line, " "))
 
 
-def template_keys(leaf: Column, fields: Column) -> Column:
-    """Hashes of the templates of a line of ``leaf``; ``fields`` are its other tokens.
+def template_forms(forms: DataFrame, documents: int) -> DataFrame:
+    """``form`` and ``first`` of the lines whose template at least so many documents have, in as many forms.
 
-    What is rare depends on how many lines share a template, so there is one for each power of two up
-    to which tokens (``seen`` so often at their place) count as rare. In another, each token gives way
-    to the ``usual`` one after the same token, so that copies with changes at different places meet.
-    A line whose varying part is long has text of its own and no template.
+    ``forms`` has a row for each distinct line: ``form``, ``first`` document, ``leaf`` and hashed ``tokens``. Tokens
+    are counted by their place in the leaf, and each leaf gets one row that lists its fixed tokens. A line's
+    template is its tokens with all others left open.
     """
-    n = F.size(fields) + DEPTH
-    most = F.greatest(F.floor(n / SHARE), F.least(F.lit(FEW), F.floor((n - 1) / 2)))
-    seen = F.array_max(F.transform(fields, lambda f: f["seen"]))
-    levels = F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor(F.log2(seen)).cast("int")))
-
-    def rare(field: Column, level: Column) -> Column:
-        return field["seen"] < F.pow(F.lit(2), level)
-
-    fitting = F.filter(levels, lambda level: F.size(F.filter(fields, lambda f: rare(f, level))) <= most)
-    varied = F.transform(fitting, lambda level: F.xxhash64(
-        leaf, F.transform(fields, lambda f: F.when(rare(f, level), 0).otherwise(f["token"]))))
-    unusual = F.size(F.filter(fields, lambda f: f["token"] != f["usual"]))
-    usual = F.array(F.xxhash64(leaf, F.transform(fields, lambda f: f["usual"])))
-    return F.array_distinct(F.when(unusual <= most, F.concat(varied, usual)).otherwise(varied))
-
-
-def recurring_forms(lines: DataFrame) -> DataFrame:
-    """``form`` and ``first``: lines whose template several documents have, and the first document that has it."""
-    shared = lines.groupBy("leaf").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    forms = stored(lines.join(shared.select("leaf"), "leaf", "left_semi").groupBy("leaf", "form")
-                   .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("times"),
-                        F.first("tokens").alias("tokens")), "line-forms")
-    rest = F.transform(F.slice("tokens", F.lit(DEPTH + 1), F.size("tokens")), lambda t, i: F.struct(
-        t.alias("token"), F.get(F.col("tokens"), i + DEPTH - 1).alias("before")))
-    fields = (forms.select("leaf", "form", "times", F.posexplode(rest).alias("place", "field"))
-              .select("leaf", "form", "times", "place", "field.*"))
-    often = fields.groupBy("leaf", "place", "token").agg(F.sum("times").alias("seen")).where("seen > 1")
-    usual = (fields.groupBy("leaf", "place", "before", "token").agg(F.sum("times").alias("n"))
-             .groupBy("leaf", "place", "before").agg(F.max(F.struct("n", "token"))["token"].alias("usual"),
-                                                     F.count("*").alias("choices")).where("choices > 1"))
-    field = F.struct("place", "token", F.coalesce("seen", F.lit(1)).alias("seen"),
-                     F.coalesce("usual", "token").alias("usual"))
-    counted = (fields.join(often, ["leaf", "place", "token"], "left")
-               .join(usual, ["leaf", "place", "before"], "left").groupBy("leaf", "form")
-               .agg(F.sort_array(F.collect_list(field)).alias("fields")))
-    varied = counted.select("form", F.explode(template_keys(F.col("leaf"), F.col("fields"))).alias("key"))
-    ends = forms.select("form", "first", "last")
-    keys = stored(varied.join(ends, "form").unionByName(ends.withColumn("key", F.col("form"))), "line-templates")
-    recurring = (keys.groupBy("key").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-                 .where("first < last").select("key", "first"))
-    return keys.select("form", "key").join(recurring, "key").groupBy("form").agg(F.min("first").alias("first"))
-
-
-def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4) -> DataFrame:
-    """``docs`` without the lines whose template an earlier document has; adds ``n_lines`` and ``n_dropped``.
-
-    The document with the smallest ``doc_id`` that has a template keeps its lines, so nothing is lost
-    from the corpus as a whole; repetition inside one document is left alone. Lines of fewer than
-    ``min_tokens`` tokens are too short to be templates and always stay. Null texts stay null. Rows
-    that repeat a ``doc_id`` count as one document, and so do all rows without one, which come last.
-    An empty table gives no rows; existing columns of the new names are replaced.
+    large = forms.groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") >= documents)
+    kept = stored(forms.join(large, "leaf"), "large-leaves")
+    counted = (kept.select("leaf", "size", F.posexplode("tokens").alias("place", "token"))
+               .groupBy("leaf", "place", "token").agg(F.count("*").alias("n"), F.first("size").alias("size")))
+    fixed = (counted.where((F.col("n") >= documents) & (F.col("n") * FIXED >= F.col("size")))
+             .groupBy("leaf").agg(F.collect_set(F.struct("place", "token")).alias("fixed")))
+    number = F.hash(F.lit(NUMBER))
+    template = F.transform("tokens", lambda t, i: F.when(
+        F.array_contains("fixed", F.struct(i.alias("place"), t.alias("token"))), t))
+    words = F.size(F.filter("template", lambda t: t.isNull()))
+    lines = (kept.join(fixed, "leaf").withColumn("template", template)
+             .where((words * SHARE <= F.size("tokens")) & F.exists("template", lambda t: t.isNotNull() & (t != number)))
+             .select("form", "first", F.xxhash64("leaf", F.transform("template", lambda t: F.coalesce(t, F.lit(0)))).alias("template")))
+    lines = stored(lines, "line-templates")
+    common = (lines.groupBy("template").agg(F.min("first").alias("start"), F.count_distinct("first").alias("documents"))
+              .where(F.col("documents") >= documents))
+    return lines.join(common, "template").select("form", F.col("start").alias("first"))
+
+
+def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4, documents: int = 20) -> DataFrame:
+    """``docs`` without the lines that an earlier document has too; adds ``n_lines`` and ``n_dropped``.
+
+    A line goes if an earlier document has the same one, outer white space aside. Lines of fewer than
+    ``min_tokens`` tokens go only if at least so many ``documents`` have them. Lines that differ in a variable
+    field, such as a name or number, go only if that many documents have their template, each with its own line:
+    where few do, what differs may be what they say. The document with the smallest ``doc_id`` keeps its
+    lines, so nothing is lost from the corpus as a whole; repetition inside one document is left alone.
+
+    Null texts stay null. Rows that repeat a ``doc_id`` count as one document, and so do all rows without
+    one, which come last. An empty table gives no rows; existing columns of the new names are replaced.
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     # Texts are hashed before they are cut into lines, or each line would hash its whole text again.
     texts = docs.select(order.alias("doc"), F.xxhash64("text").alias("body"), "text")
-    lines = texts.select("doc", "body", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    plain = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", NUMBER, "<*>")).otherwise(F.col("line"))
-    tokens = lines.select("doc", "body", "line_no", split_tokens(F.trim(plain)).alias("tokens"))
-    # Short lines get no leaf instead of being filtered out: a filter would cut every line into tokens twice.
+    lines = (texts.select("doc", "body", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).where("line <> ''"))
+    plain = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", DIGITS, NUMBER)).otherwise(F.col("line"))
+    hashed = F.transform(split_tokens(plain), lambda t: F.hash(t))
+    keyed = stored(lines.select("doc", "body", "line_no", F.xxhash64("line").alias("form"), hashed.alias("tokens")), "line-tokens")
+
+    forms = stored(keyed.groupBy("form").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.first("tokens").alias("tokens"))
+                   .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))), "line-forms")
+    again = forms.where("first < last")
     long = F.size("tokens") >= min_tokens
-    keyed = stored(tokens.select(
-        "doc", "body", "line_no", F.when(long, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))).alias("leaf"),
-        F.when(long, F.xxhash64("tokens")).alias("form"),
-        F.when(long, F.transform("tokens", lambda t: F.hash(t))).alias("tokens")), "line-tokens")
-    keyed = keyed.where("leaf IS NOT NULL")
-
-    dropped = (keyed.select("doc", "body", "line_no", "form").join(recurring_forms(keyed), "form").where("doc > first")
+    short = (keyed.where(~long).join(again.where(~long).select("form"), "form", "left_semi").groupBy("form")
+             .agg(F.min("doc").alias("first"), F.count_distinct("doc").alias("documents"))
+             .where(F.col("documents") >= documents).select("form", "first"))
+    recurring = (again.where(long).select("form", "first").unionByName(short)
+                 .unionByName(template_forms(forms.where(long), documents))
+                 .groupBy("form").agg(F.min("first").alias("first")))
+
+    dropped = (keyed.select("doc", "body", "line_no", "form").join(recurring, "form").where("doc > first")
                .groupBy(F.col("doc").alias("_doc"), F.col("body").alias("_body"))
                .agg(F.collect_set("line_no").alias("_lines")))
     marked = docs.join(dropped, (order == F.col("_doc")) & (F.xxhash64("text") == F.col("_body")), "left")
