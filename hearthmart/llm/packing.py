@@ -6,7 +6,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -76,11 +76,6 @@ class ByteLevel:
         return self.fast.encode(text, allowed_special="all") if special else self.fast.encode_ordinary(text)
 
 
-@lru_cache(maxsize=1)
-def _vocabulary(name: str) -> ByteLevel:
-    return ByteLevel(SparkFiles.get(name))
-
-
 def document_ids(vocabulary: ByteLevel, text: str | None, end: int = 0) -> np.ndarray:
     """Token ids of one document and the ``end`` id that closes it; a null text is empty."""
     return np.array([*vocabulary.ids(text or "", special=True), end], "<u4")
@@ -155,11 +150,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     name = _ship(docs, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = ByteLevel(SparkFiles.get(name))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows, parts = batch.slice(at, 256), [], []
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    ids = document_ids(_vocabulary(name), text)
+                    ids = document_ids(vocabulary, text)
                     where = cuts(len(ids), length)
                     for k, (s, e) in enumerate(zip(where, where[1:])):
                         rows.append((i, k, s, e - s, zlib.crc32(ids[s:e].tobytes())))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -14,17 +15,16 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from hearthmart.llm.storage import stored
 
-#: Patterns of the protected kinds, in the order in which spans are listed.
+#: What stands before and after an address's sign.
+LOCAL, DOMAIN = re.compile(r"[A-Za-z0-9._%+-]*"), re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+#: Patterns of the other protected kinds, in the order in which spans are listed. None is tried twice on a run of digits.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: Documents that the usual frequency of a value counts for beside those observed, as in Laplace's rule.
-PRIOR = 2
-#: Pairs of a value and a word that a task counts before it hands them on.
-PAIRS = 200_000
+#: Terms expected to meet a value so often by chance, over all pairs judged, from which on a pair is not believed.
+CHANCE = 0.05
 
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType()))
 
@@ -38,20 +38,29 @@ def _luhn(digits: str) -> bool:
 
 def _valid(kind: str, value: str) -> bool:
     digits = "".join(DIGIT.findall(value)) if kind in ("card", "phone") else ""
-    return (kind == "email" or kind == "ip" and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in value.split("."))
+    return (kind == "ip" and all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in value.split(".")))
             or kind == "card" and 13 <= len(digits) <= 19 and _luhn(digits)
             or kind == "phone" and 9 <= len(digits) <= 15)
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of all addresses, leftmost first, found from their signs so that long runs of letters cost little."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = at - LOCAL.match(text[free:at][::-1]).end()
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
 def protected_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all protected values, by kind and then start, in code points."""
     text = text or ""
-    numbers, kinds = DIGIT.search(text) is not None, []
-    if "@" in text:
-        kinds.append("email")
-    if numbers:
-        kinds += ["ip", "card", "phone"]
-    return [(kind, *m.span()) for kind in kinds for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+    kinds = PATTERNS if DIGIT.search(text) else {}
+    return [("email", *span) for span in email_spans(text)] + [
+        (kind, *m.span()) for kind, pattern in kinds.items() for m in pattern.finditer(text) if _valid(kind, m[0])]
 
 
 def _entity(text: str, span: tuple[str, int, int]) -> int:
@@ -66,33 +75,16 @@ def _words(text: str | None) -> set[str]:
     return {w.lower() for w in set(WORD.findall(text or ""))}
 
 
-def revealing_terms(docs: DataFrame, share: float) -> DataFrame:
+def revealing_terms(docs: DataFrame, holders: DataFrame, share: float) -> DataFrame:
     """``entity`` and ``terms``: words whose presence gives away a protected value.
 
-    Every word of a document that holds the value is judged, wherever it stands. Counted over all
-    documents: a term's pointwise mutual information with the value, divided by the value's own
-    information content, is the share of the secret that it discloses. How likely the value is in a text
-    with the term is estimated as if ``PRIOR`` more documents with the term held it as often as documents
-    do on the whole, so that a single document counts for less than many, but not for nothing:
-    in a few dozen texts one coincidence tells little, in thousands it tells most of the secret. Terms
-    that disclose ``share`` or more are returned.
+    ``holders`` tells which distinct texts hold which values (``_text``, ``entity``). Every word of a text
+    that holds a value is judged, wherever it stands, by counts over all documents: a term's pointwise
+    mutual information with the value, divided by the value's own information content, is the share
+    of the secret that it discloses. Terms that disclose ``share`` or more are returned, but only if the two
+    meet too often for chance: of all pairs judged, fewer than ``CHANCE`` would meet so often if values
+    were dealt to texts at random. A value in one text only can't pass, since any rare word there meets it as often.
     """
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: Counter = Counter()
-            for text in batch["text"]:
-                entities = {_entity(text, span) for span in protected_spans(text)}
-                terms = ["", *_words(text)] if entities else []
-                for entity in entities:
-                    found.update((entity, term) for term in terms)
-                    if len(found) > PAIRS:
-                        yield counted(found)
-                        found.clear()
-            yield counted(found)
-
-    def counted(found: Counter) -> pd.DataFrame:
-        return pd.DataFrame([(*pair, n) for pair, n in found.items()], columns=["entity", "term", "n"])
-
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = Counter({"": len(batch)})
@@ -100,16 +92,26 @@ def revealing_terms(docs: DataFrame, share: float) -> DataFrame:
                 found.update(_words(text))
             yield pd.DataFrame({"term": found.keys(), "n": found.values()})
 
-    together = stored(docs.select("text").mapInPandas(pairs, "entity long, term string, n long")
-                      .groupBy("entity", "term").agg(F.sum("n").alias("both")), "disclosure")
-    values = together.where("term = ''").select("entity", F.col("both").alias("value_docs"))
-    seen = stored(docs.select("text").mapInPandas(words, "term string, n long").groupBy("term")
-                  .agg(F.sum("n").alias("term_docs")), "term-documents")
+    values = holders.groupBy("entity").agg(F.count("*").alias("value_docs")).where("value_docs > 1")
+    shared = stored(holders.join(values, "entity"), "shared-values")
+    own = (docs.select(F.xxhash64("text").alias("_text"), "text").join(shared.select("_text").distinct(), "_text")
+           .dropDuplicates(["_text"]).select("_text", F.explode(_terms_of("text")).alias("term")))
+    together = stored(own.join(shared, "_text").groupBy("entity", "term").agg(
+        F.count("*").alias("both"), F.first("value_docs").alias("value_docs")).where("both > 1"), "disclosure")
+    # Only words that met a value twice are counted over all documents. Their table is stored, so that
+    # Spark knows its size and sends it to the documents' words if it is small.
+    terms = stored(together.select("term").distinct().unionByName(docs.sparkSession.range(1).select(F.lit("").alias("term"))), "terms")
+    seen = stored(docs.select("text").mapInPandas(words, "term string, n long").join(terms, "term")
+                  .groupBy("term").agg(F.sum("n").alias("term_docs")), "term-documents")
     total = seen.where("term = ''").agg(F.sum("term_docs")).first()[0] or 1
+    judged = max(1, together.count())
     usual = F.col("value_docs") / total
-    told = F.log((F.col("both") + PRIOR * usual) / (F.col("term_docs") + PRIOR) / usual) / -F.log(usual)
-    return (together.where("term <> ''").join(values, "entity").join(seen, "term")
-            .where((F.col("value_docs") < total) & (told >= share))
+    told = F.log(F.col("both") / F.col("term_docs") / usual) / -F.log(usual)
+    # The Chernoff bound of a Poisson count: how likely a pair meets so often by chance, as a logarithm.
+    expected = F.col("term_docs") * usual
+    chance = F.col("both") * (1 + F.log(expected / F.col("both")))
+    return (together.join(seen, "term").where("term <> ''")
+            .where((F.col("value_docs") < total) & (told >= share) & (expected < F.col("both")) & (chance + F.log(F.lit(judged)) < math.log(CHANCE)))
             .groupBy("entity").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 
 
@@ -118,18 +120,22 @@ def find_personal_data(docs: DataFrame, share: float = 0.8) -> DataFrame:
 
     Kinds are email, ip, card and phone, and then term: words of a text with a protected value that
     disclose at least ``share`` of it, judged by all documents (see ``revealing_terms``). Null and empty texts
-    have no spans. Repeated rows count as documents of their own. An existing ``spans`` is replaced.
+    have no spans. Repeated texts tell nothing new about a value. An existing ``spans`` is replaced.
     """
-    rules = revealing_terms(docs, share)
+    holders = stored(docs.select(F.xxhash64("text").alias("_text"), F.explode(_entities("text")).alias("entity")).distinct(), "values")
     # Few texts hold a value with revealing terms. Their table is stored, so its size is known when
     # Spark plans the join, and texts are only shuffled if it is too large to broadcast.
-    told = stored(docs.select(F.xxhash64("text").alias("_text"), F.explode(_entities("text")).alias("entity"))
-                  .distinct().join(rules, "entity").groupBy("_text")
+    told = stored(holders.join(revealing_terms(docs, holders, share), "entity").groupBy("_text")
                   .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_terms")), "revealed")
     return (docs.join(told, F.xxhash64("text") == F.col("_text"), "left")
             .withColumn("spans", _spans("text", "_terms")).drop("_text", "_terms"))
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _terms_of(texts: pd.Series) -> pd.Series:
+    return pd.Series([sorted(_words(t)) for t in texts], dtype=object)
+
+
 @F.pandas_udf(ArrayType(LongType()))
 def _entities(texts: pd.Series) -> pd.Series:
     return pd.Series([[_entity(t, s) for s in protected_spans(t)] for t in texts], dtype=object)
