@@ -30,15 +30,16 @@ def split_tokens(line: Column) -> Column:
     return F.when(reduce(or_, other), F.split(line, r"\s+")).otherwise(F.split(line, " "))
 
 
-def template_forms(forms: DataFrame, documents: int) -> DataFrame:
+def template_forms(lines: DataFrame, forms: DataFrame, documents: int) -> DataFrame:
     """``form`` and ``first`` of the lines whose template at least so many documents have, in as many forms.
 
-    ``forms`` has a row for each distinct line: ``form``, ``first`` document, ``leaf`` and hashed ``tokens``. Tokens
-    are counted by their place in the leaf, and each leaf gets one row that lists its fixed tokens. A line's
-    template is its tokens with all others left open.
+    ``lines`` have a ``doc``, ``form``, ``leaf`` and hashed ``tokens``, and ``forms`` the ``leaf`` of each distinct line.
+    Only lines of leaves with enough forms are looked at. Their tokens are counted by place, and each leaf
+    gets one row that lists its fixed tokens. A line's template is its tokens with all others left open.
     """
-    large = forms.groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") >= documents)
-    kept = stored(forms.join(large, "leaf"), "large-leaves")
+    large = stored(forms.groupBy("leaf").agg(F.count("*").alias("size")).where(F.col("size") >= documents), "large-leaves")
+    kept = stored(lines.join(large, "leaf").groupBy("form", "leaf", "size").agg(
+        F.min("doc").alias("first"), F.first("tokens").alias("tokens")), "large-leaf-forms")
     counted = (kept.select("leaf", "size", F.posexplode("tokens").alias("place", "token"))
                .groupBy("leaf", "place", "token").agg(F.count("*").alias("n"), F.first("size").alias("size")))
     fixed = (counted.where((F.col("n") >= documents) & (F.col("n") * FIXED >= F.col("size")))
@@ -75,17 +76,20 @@ def drop_recurring_lines(docs: DataFrame, min_tokens: int = 4, documents: int =
              .withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).where("line <> ''"))
     plain = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", DIGITS, NUMBER)).otherwise(F.col("line"))
     hashed = F.transform(split_tokens(plain), lambda t: F.hash(t))
-    keyed = stored(lines.select("doc", "body", "line_no", F.xxhash64("line").alias("form"), hashed.alias("tokens")), "line-tokens")
-
-    forms = stored(keyed.groupBy("form").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.first("tokens").alias("tokens"))
-                   .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH))), "line-forms")
+    tokens = lines.select("doc", "body", "line_no", F.xxhash64("line").alias("form"), hashed.alias("tokens"))
+    long = F.col("long")
+    keyed = stored(tokens.select(
+        "*", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, DEPTH)).alias("leaf"), (F.size("tokens") >= min_tokens).alias("long")),
+        "line-tokens")
+
+    forms = stored(keyed.groupBy("form").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.first("leaf").alias("leaf"),
+                                             F.first("long").alias("long")), "line-forms")
     again = forms.where("first < last")
-    long = F.size("tokens") >= min_tokens
     short = (keyed.where(~long).join(again.where(~long).select("form"), "form", "left_semi").groupBy("form")
              .agg(F.min("doc").alias("first"), F.count_distinct("doc").alias("documents"))
              .where(F.col("documents") >= documents).select("form", "first"))
     recurring = (again.where(long).select("form", "first").unionByName(short)
-                 .unionByName(template_forms(forms.where(long), documents))
+                 .unionByName(template_forms(keyed.where(long), forms.where(long), documents))
                  .groupBy("form").agg(F.min("first").alias("first")))
 
     dropped = (keyed.select("doc", "body", "line_no", "form").join(recurring, "form").where("doc > first")
