@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from heapq import heappop, heappush
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +19,8 @@ LAST = (1 << KEY_BITS) - 1
 CELL = 20_000
 
 
-def sort_key(docs: DataFrame) -> Column:
-    """Neighbouring values for equal texts, and in them an order by the rest of the row.
-
-    A text that fills many shards is therefore cut between any two of its rows.
-    """
+def row_key(docs: DataFrame) -> Column:
+    """Neighbouring values for equal texts, and in them an order by the rest of the row."""
     rest = F.xxhash64(*[docs[c] for c in docs.columns if c != "text"])
     return F.shiftrightunsigned(F.xxhash64(docs["text"]), 33) * F.lit(1 << 32) + F.shiftrightunsigned(rest, 32)
 
@@ -60,45 +61,74 @@ def splitters(keys: DataFrame, targets: list[float], slack: float) -> list[int]:
     return [found.get(i, LAST) for i in range(len(targets))]
 
 
+def lay_out(units: list[tuple[int, int]], shards: int, each: float) -> tuple[dict[int, int], list[int]]:
+    """A shard for each of a few large ``units`` (key, size), and the bytes that every shard then holds.
+
+    The largest come first, each into the emptiest shard. Rows of a text too large for one shard fill
+    up the shard that has the last of them before they go on to another.
+    """
+    held, places, last = [0] * shards, {}, {}
+    emptiest = [(0, i) for i in range(shards)]
+    for key, size in sorted(units, key=lambda unit: (-unit[1], unit[0])):
+        at = last.get(key >> 32)
+        if at is None or held[at] + size > each:
+            while held[emptiest[0][1]] != emptiest[0][0]:
+                heappop(emptiest)
+            at = emptiest[0][1]
+        held[at] += size
+        heappush(emptiest, (held[at], at))
+        places[key] = last[key >> 32] = at
+    return places, held
+
+
+def room(held: list[int], rest: float) -> list[float]:
+    """What every shard takes of ``rest`` more bytes, so that those that take any end equally full."""
+    level, below = 0.0, 0
+    for n, size in enumerate(sorted(held)):
+        if n and level <= size:
+            break
+        below += size
+        level = (rest + below) / (n + 1)
+    return [max(0.0, level - size) for size in held]
+
+
 def shard_documents(docs: DataFrame, shards: int = 40, tolerance: float = 0.001, row_bytes: int = 16) -> DataFrame:
     """All rows of ``docs`` with ``size``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0).
 
-    A row's size is its text's UTF-8 bytes (null: none) plus ``row_bytes``. Shards hold nearly equal
-    bytes: they differ from the mean by ``tolerance`` and the size of a document at each end. Equal
-    texts lie together, over several shards where they are too many for one. Rows equal in every
-    column share a key and a shard. Columns of ``docs`` named like the new ones are replaced.
-    An empty table gives no rows. The documents are exchanged once.
+    A row's size is its text's UTF-8 bytes (null: none) plus ``row_bytes``. Equal texts lie in one
+    shard, unless together they are larger than the mean shard; then they are cut between rows.
+    Shards hold nearly equal bytes: those of up to a hundredth of a shard are cut by key, within
+    ``tolerance`` and half a text at each end, so that they make up for the larger ones. Rows equal in
+    every column share a shard. Columns of ``docs`` named like the new ones are replaced; names that
+    start with ``_shard`` are reserved. An empty table gives no rows. The documents are exchanged once.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_bytes
-    keys = stored(docs.select(sort_key(docs).alias("key"), size.alias("size")), "shard-keys")
+    keys = stored(docs.select(row_key(docs).alias("_shard_row"), size.alias("size")), "shard-keys")
     n, total = keys.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    each = total / shards
-    # Documents that alone unbalance a shard are laid out first; the others make up for them.
-    large, cells = max(each / 100, 1), max(1, round(n / shards / CELL))
-    wide = splitters(keys.where(F.col("size") > large), _targets(keys.where(F.col("size") > large), shards), 0)
-
-    def shard(bounds: list[int]) -> Column:
-        return F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<bigint>"), lambda b: b <= F.col("key")))
-
-    held = {r[0]: r[1] for r in keys.where(F.col("size") > large).groupBy(shard(wide)).agg(F.sum("size")).collect()}
-    wanted, taken = [], 0
-    for i in range(shards - 1):
-        taken += held.get(i, 0)
-        wanted.append(max(each * (i + 1) - taken, wanted[-1] if wanted else 0))
-    fine = splitters(keys.where(F.col("size") <= large), wanted, tolerance * each)
+    each, cells = total / shards, max(1, round(n / shards / CELL))
+    text = F.shiftright("_shard_row", 32)
+    # Fewer texts than shards are larger than the mean shard.
+    parted = [r[0] for r in keys.groupBy(text).agg(F.sum("size").alias("size")).where(F.col("size") > each).collect()]
+    unit = F.when(text.isin(parted), F.col("_shard_row")).otherwise(text * F.lit(1 << 32))
+    units = stored(keys.groupBy(unit.alias("key")).agg(F.sum("size").alias("size")), "shard-units")
+    # There are at most a hundred large units for every shard.
+    large = F.col("size") > each / 100
+    places, held = lay_out([tuple(r) for r in units.where(large).collect()], shards, each)
+    bounds = splitters(units.where(~large), list(accumulate(room(held, total - sum(held))))[:-1], tolerance * each)
+    by_range = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<bigint>"), lambda b: b <= F.col("_shard_unit")))
+    listed = F.from_json(F.lit(json.dumps([{"_shard_unit": k, "_shard_place": i} for k, i in places.items()])),
+                         "array<struct<_shard_unit:bigint,_shard_place:int>>")
+    laid_out = F.broadcast(docs.sparkSession.range(1).select(F.inline(listed)))
 
     def placed(df: DataFrame) -> DataFrame:
-        return df.withColumns({"shard": F.when(F.col("size") > large, shard(wide)).otherwise(shard(fine)),
-                               "_cell": F.pmod(F.xxhash64("key"), F.lit(cells)).cast("int")})
-
-    counts = placed(keys).groupBy("shard", "_cell").agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("shard", "_cell", F.coalesce(before, F.lit(0)).alias("_before"))
-    rows = placed(docs.withColumns({"key": sort_key(docs), "size": size})).join(offsets, ["shard", "_cell"])
-    order = Window.partitionBy("shard", "_cell").orderBy("key")
-    return rows.withColumn("slot", F.col("_before") + F.row_number().over(order) - 1).drop("key", "_cell", "_before")
-
-
-def _targets(keys: DataFrame, shards: int) -> list[float]:
-    total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    return [total * i / shards for i in range(1, shards)]
+        cell = F.pmod(F.xxhash64("_shard_row"), F.lit(cells)).cast("int")
+        return (df.withColumns({"_shard_unit": unit, "_shard_cell": cell}).join(laid_out, "_shard_unit", "left")
+                .withColumn("shard", F.coalesce("_shard_place", by_range)).drop("_shard_unit", "_shard_place"))
+
+    counts = placed(keys).groupBy("shard", "_shard_cell").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("shard").orderBy("_shard_cell").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("shard", "_shard_cell", F.coalesce(before, F.lit(0)).alias("_shard_before"))
+    rows = placed(docs.withColumns({"_shard_row": row_key(docs), "size": size})).join(offsets, ["shard", "_shard_cell"])
+    order = Window.partitionBy("shard", "_shard_cell").orderBy("_shard_row")
+    return (rows.withColumn("slot", F.col("_shard_before") + F.row_number().over(order) - 1)
+            .drop("_shard_row", "_shard_cell", "_shard_before"))
