@@ -33,6 +33,10 @@ NAMES = ("class", "id", "role", "aria-label")
 HAVING = re.compile(r"(?:has|have|with|without|no|not|hide|show)[_-]", re.I)
 NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
+SENTENCE_ENDS = ".!?\"'»”…:"
+#: Flags of what isn't the article.
+UNWANTED = {"boilerplate element", "boilerplate name", "form", "hidden"}
+
 #: What the classifier looks at in a block.
 FEATURES = ("base", "article", "main", "boilerplate element", "boilerplate name", "form", "hidden", "linked share",
             "long", "sentence", "heading")
@@ -40,6 +44,14 @@ FEATURES = ("base", "article", "main", "boilerplate element", "boilerplate name"
 PRIOR = np.array([-1.0, 5.0, 2.5, -9.0, -9.0, -9.0, -9.0, -2.5, 1.5, 0.7, 0.3])
 #: What it costs to part neighbouring blocks, and blocks of the same parent element.
 ADJACENT, SIBLINGS = 0.4, 0.4
+#: Capacities up to this are rounding errors.
+EMPTY = 1e-9
+
+
+#: The share of a page's prose that the part taken for its article holds.
+MOST = 0.8
+#: Elements that set parts of a page apart from each other.
+PARTS = ("div", "section", "table", "form", "fieldset")
 
 
 @dataclass
@@ -105,6 +117,35 @@ def _pass_on(elements: list[Element], blocks: list[Block]) -> None:
         e.flags |= e.loose
 
 
+def _find_article(elements: list[Element], blocks: list[Block]) -> None:
+    """Flag the part that holds most of the prose of a page which marks no article.
+
+    Prose is text outside of links in blocks that end like sentences. If only the page as a whole holds
+    most of it, the flag goes to what lies in no part of its own.
+    """
+    if any(b.element.flags & {"article", "main"} for b in blocks):
+        return
+    prose = [0] * len(elements)
+    for b in blocks:
+        if b.text[-1] in SENTENCE_ENDS and not b.element.flags & UNWANTED:
+            prose[b.element.number] += max(0, len(b.text) - b.linked)
+    for e in reversed(elements[1:]):
+        prose[e.parent.number] += prose[e.number]
+    if not prose[0]:
+        return
+    # Elements come in page order, so the last one with most of the prose is the innermost.
+    found = [e for e in elements if prose[e.number] >= MOST * prose[0]][-1]
+    while found.parent and found.tag not in (*PARTS, "body"):
+        found = found.parent
+    whole = found.tag not in PARTS
+    inside = {found.number}
+    for e in elements[found.number + 1:]:
+        if e.parent.number in inside and not (whole and e.tag in PARTS):
+            inside.add(e.number)
+    for number in inside:
+        elements[number].flags |= {"main"}
+
+
 def _ends(page: str, start: int, tag: str) -> dict[int, int]:
     """Where elements end, by the end of their opening tags; those without a closing tag are missing."""
     opened, ends = [], {}
@@ -172,6 +213,7 @@ def page_blocks(page: str | None) -> list[Block]:
         b.text = " ".join(html.unescape("".join(b.parts)).split())
     blocks = [b for b in [*blocks, block] if b.text]
     _pass_on(elements, blocks)
+    _find_article(elements, blocks)
     return blocks
 
 
@@ -181,7 +223,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     for b in blocks:
         flags = b.element.flags
         rows.append([1, *(f in flags for f in FEATURES[1:7]), min(1.0, b.linked / len(b.text)),
-                     min(1.0, len(b.text) / 200), b.text[-1] in ".!?\"'»”…:", b.element.tag in ("h1", "h2", "h3", "h4")])
+                     min(1.0, len(b.text) / 200), b.text[-1] in SENTENCE_ENDS, b.element.tag in ("h1", "h2", "h3", "h4")])
     return np.array(rows, float).reshape(-1, len(FEATURES))
 
 
@@ -191,7 +233,9 @@ def fit_blocks(pages: DataFrame, sample: int = 500, pull: float = 20.0) -> np.nd
     Pages whose markup says what is article and what is navigation, footer or aside label their own
     blocks. ``pull`` holds the weights to ``PRIOR``, so that features these pages lack keep theirs.
     """
-    chosen = pages.select("html").where(F.col("html").contains("<article")).orderBy(F.xxhash64("html")).limit(sample)
+    marked, digest = pages.select("html").where(F.col("html").contains("<article")), F.xxhash64("html")
+    hashes = [r[0] for r in marked.select(digest.alias("h")).distinct().orderBy("h").limit(sample).collect()]
+    chosen = marked.where(digest.isin(hashes)).groupBy(digest.alias("h")).agg(F.min("html")).orderBy("h").drop("h")
     rows, labels = [np.zeros((0, len(FEATURES)))], []
     for (page,) in chosen.collect():
         blocks = page_blocks(page)
@@ -227,32 +271,71 @@ def minimum_cut(odds: list[float], edges: dict[tuple[int, int], float]) -> list[
                 queue.append(j)
     left = [i for i in range(n) if label[i] is None]
     if left:
-        room = {i: dict(near[i]) for i in left} | {"s": {}, "t": {}}
+        source, sink = len(left), len(left) + 1
+        at = {i: k for k, i in enumerate(left)}
+        arcs = [(at[i], at[j], w, w) for i in left for j, w in near[i].items() if i < j]
+        arcs += [(source, at[i], odds[i], 0.0) if odds[i] > 0 else (at[i], sink, -odds[i], 0.0) for i in left]
+        reached = maximum_flow(len(left) + 2, arcs, source, sink)
         for i in left:
-            ends = ("s", i) if odds[i] > 0 else (i, "t")
-            room[ends[0]][ends[1]] = abs(odds[i])
-            room[ends[1]].setdefault(ends[0], 0.0)
+            label[i] = reached[at[i]]
+    return label
+
+
+def maximum_flow(n: int, arcs: list[tuple[int, int, float, float]], source: int, sink: int) -> list[bool]:
+    """Which of ``n`` nodes the source still reaches when the flow to the sink is largest.
+
+    ``arcs`` are (from, to, capacity, capacity back). In each phase nodes are levelled by their
+    distance to the sink, and flow takes steps to the next level only, until all such paths are full.
+    """
+    outgoing, head, left = [[] for _ in range(n)], [], []
+    for a, b, there, back in arcs:
+        outgoing[a].append(len(head))
+        outgoing[b].append(len(head) + 1)
+        head += (b, a)
+        left += (there, back)
+    while True:
+        level, queue = [n] * n, deque([sink])
+        level[sink] = 0
+        while queue:
+            b = queue.popleft()
+            for e in outgoing[b]:
+                if left[e ^ 1] > EMPTY and level[head[e]] == n:
+                    level[head[e]] = level[b] + 1
+                    queue.append(head[e])
+        if level[source] == n:
+            break
+        turn, path, a = [0] * n, [], source
         while True:
-            came, queue = {"s": None}, deque("s")
-            while queue and "t" not in came:
-                a = queue.popleft()
-                for b, w in room[a].items():
-                    if w > 1e-9 and b not in came:
-                        came[b] = a
-                        queue.append(b)
-            if "t" not in came:
+            if a == sink:
+                flow = min(left[e] for e in path)
+                for e in path:
+                    left[e] -= flow
+                    left[e ^ 1] += flow
+                # Go on from the first arc that is full.
+                full = next(k for k, e in enumerate(path) if left[e] <= EMPTY)
+                a = head[path[full] ^ 1]
+                del path[full:]
+            while turn[a] < len(outgoing[a]):
+                e = outgoing[a][turn[a]]
+                if left[e] > EMPTY and level[head[e]] == level[a] - 1:
+                    break
+                turn[a] += 1
+            if turn[a] < len(outgoing[a]):
+                path.append(e)
+                a = head[e]
+            elif path:
+                a = head[path.pop() ^ 1]
+                turn[a] += 1
+            else:
                 break
-            path, b = [], "t"
-            while came[b] is not None:
-                path.append((came[b], b))
-                b = came[b]
-            flow = min(room[a][b] for a, b in path)
-            for a, b in path:
-                room[a][b] -= flow
-                room[b][a] = room[b].get(a, 0.0) + flow
-        for i in left:
-            label[i] = i in came
-    return label
+    reached, queue = [False] * n, deque([source])
+    reached[source] = True
+    while queue:
+        for e in outgoing[queue.popleft()]:
+            if left[e] > EMPTY and not reached[head[e]]:
+                reached[head[e]] = True
+                queue.append(head[e])
+    return reached
 
 
 def main_text(page: str | None, weights: np.ndarray) -> str:
