@@ -20,9 +20,11 @@ from hearthmart.operators.joins import (band_join, calendar_lookup, current_vers
 from hearthmart.operators.keys import surrogate_keys
 from hearthmart.operators.quality import REASONS, null_reasons
 from hearthmart.operators.scd import scd1_merge, scd2_merge
+from hearthmart.plans.buckets import touched_portion, write_portion
 from hearthmart.plans.generated import CALENDAR_SCHEMA
 from hearthmart.plans.params import LoadParams
 from hearthmart.plans.staging import STAGING_SCHEMAS, observed_write, read_staged
+from hearthmart.sources.warehouse import Manifest
 
 _L, _S, _D, _I, _B = T.LongType(), T.StringType(), T.DateType(), T.IntegerType(), T.BooleanType()
 
@@ -152,25 +154,27 @@ def validate_batch(wh, entity: str, batch: DataFrame, required, p: LoadParams) -
                                                               "accepted": staged - rejected}
 
 
-def load_dimension(spec: DimensionSpec, wh, current: DataFrame, p: LoadParams, run_id: str, start_key: int,
-                   current_paths: list[str] | None = None, current_rows: int | None = None) -> dict:
-    """Validate one staged batch, quarantine its rejects and write the merged dimension version.
+def load_dimension(spec: DimensionSpec, wh, base: Manifest, p: LoadParams, run_id: str) -> dict:
+    """Validate one staged batch, quarantine its rejects and merge the rest into the dimension published in ``base``.
 
-    ``start_key`` is the dimension's largest surrogate key so far. Returns the written paths, the
-    counts (staged, accepted, rejected, rows) and the new largest key. When no batch row is
-    accepted the published version (``current_paths``) is kept as it is, without a rewrite.
+    Only the buckets that hold members of the batch are read and rewritten. Returns the dimension's paths
+    and number of buckets, the counts (staged, accepted, rejected, rows) and the new largest surrogate
+    key. When no batch row is accepted the published version is kept as it is, without a rewrite.
     """
+    start_key, paths = base.max_keys.get(spec.table, 0), base.tables.get(spec.table)
+    before = int(base.counts.get(spec.table, {}).get("loaded") or 0) if paths else 0
     batch = read_staged(wh, spec.entity, p.load_date_str)
     ok, counts = validate_batch(wh, spec.entity, batch, spec.required, p)
-    if counts["accepted"] == 0 and current_paths:
-        return {"paths": current_paths, **counts, "rows": int(current_rows or 0), "max_key": start_key}
-    merged = merge_dimension(spec, current, ok, p, start_key, batch_rows=counts["accepted"],
-                             dim_rows=current_rows if current_paths else 0)
-    written = {}
-    m = observed_write(merged, lambda d: written.setdefault("paths", wh.write_version(spec.table, run_id, d)),
-                       max_key=F.max(spec.surrogate))
-    return {"paths": written["paths"], **counts, "rows": int(m["rows"] or 0),
-            "max_key": int(m["max_key"]) if m["max_key"] is not None else start_key}
+    if counts["accepted"] == 0 and paths:
+        return {"paths": paths, "buckets": base.buckets.get(spec.table, 1), **counts, "rows": before, "max_key": start_key}
+    portion = touched_portion(wh, base, spec.table, spec.schema, ok, spec.key, before + counts["accepted"], p.bucket_rows)
+    merged = merge_dimension(spec, portion.rows, ok, p, start_key, batch_rows=counts["accepted"],
+                             dim_rows=round(before * portion.share))
+    written, m = write_portion(wh, spec.table, run_id, portion, merged, spec.key, max_key=F.max(spec.surrogate),
+                               added=F.count_if(F.col(spec.surrogate) > start_key))
+    # Merges take no row out, so those of the other buckets needn't be counted.
+    return {"paths": written, "buckets": portion.buckets, **counts, "rows": before + int(m["added"] or 0),
+            "max_key": max(start_key, int(m["max_key"] or 0))}
 
 
 def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame], calendar: DataFrame,

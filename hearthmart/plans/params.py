@@ -16,7 +16,8 @@ class LoadParams:
     (``since`` defaults to the load date, ``until`` to no bound). ``run_ts`` stamps quarantine rows
     and refreshed rows; ``valid_from`` of history versions is its date. ``date_basis`` dates facts by
     the load date (``'load'``, the incremental default) or by the meeting date (``'service'``, for
-    backfills). The calendar covers ``calendar_start..calendar_end`` inclusive.
+    backfills). The calendar covers ``calendar_start..calendar_end`` inclusive. Dimensions are stored
+    in buckets of about ``bucket_rows``, the least that a load rewrites.
     """
 
     load_date: dt.date
@@ -26,6 +27,7 @@ class LoadParams:
     calendar_start: dt.date = dt.date(2018, 1, 1)
     calendar_end: dt.date = dt.date(2030, 1, 1)
     date_basis: str = "load"
+    bucket_rows: int = 1_000_000
 
     def __post_init__(self):
         object.__setattr__(self, "load_date", as_date(self.load_date))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthmart.functions.frames import empty_frame
+from hearthmart.plans.buckets import touched_portion, write_portion
 from hearthmart.plans.generated import CALENDAR_SCHEMA, dim_age_band, dim_calendar, dim_payment
 from hearthmart.operators.joins import keys_if_small, restrict_to
 from hearthmart.plans.loading import (DIMENSIONS, FACT_SCHEMA, MONTHLY_SCHEMA, TABLE_SCHEMAS, load_dimension,
@@ -126,7 +127,7 @@ def preload_dimensions(spark: SparkSession, wh: Warehouse, p: LoadParams) -> Man
 def _next_manifest(base: Manifest, load_date: str | None) -> Manifest:
     return Manifest(load_date=load_date, base=base.seq, tables=dict(base.tables), partitions=dict(base.partitions),
                     counts=dict(base.counts), max_keys=dict(base.max_keys),
-                    calendar_ranges=list(base.calendar_ranges),
+                    calendar_ranges=list(base.calendar_ranges), buckets=dict(base.buckets),
                     partition_counts={k: dict(v) for k, v in base.partition_counts.items()})
 
 
@@ -137,18 +138,12 @@ def _load_warehouse(spark: SparkSession, wh: Warehouse, base: Manifest, p: LoadP
     steps = {}
     dims = {}
 
-    def load(spec):
-        current = wh.read_table(spec.table, spec.schema, base)
-        return load_dimension(spec, wh, current, p, run_id, base.max_keys.get(spec.table, 0),
-                              current_paths=base.tables.get(spec.table),
-                              current_rows=base.counts.get(spec.table, {}).get("loaded"))
-
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        results = list(pool.map(load, DIMENSIONS))
+        results = list(pool.map(lambda spec: load_dimension(spec, wh, base, p, run_id), DIMENSIONS))
     for spec, r in zip(DIMENSIONS, results):
-        m.tables[spec.table] = r["paths"]
+        m.tables[spec.table], m.buckets[spec.table] = r["paths"], r["buckets"]
         m.max_keys[spec.table] = r["max_key"]
-        dims[spec.table] = spark.read.schema(spec.schema).parquet(*r["paths"])
+        dims[spec.table] = wh.read_table(spec.table, spec.schema, m)
         m.counts[spec.table] = {"loaded": r["rows"], "rejected": r["rejected"]}
         steps[spec.table] = {"accepted": r["accepted"], "rejected": r["rejected"], "staged": r["staged"]}
         _maybe_stop(spec.table, stop_after)
@@ -273,12 +268,15 @@ def remove_services(spark: SparkSession, wh: Warehouse, gone: DataFrame, p: Load
     base = wh.manifest()
     m = _next_manifest(base, base.load_date)
     run_id = wh.new_run_id()
-    services = wh.read_table("dim_service", TABLE_SCHEMAS["dim_service"], base)
+    portion = touched_portion(wh, base, "dim_service", TABLE_SCHEMAS["dim_service"], gone, "service_id",
+                              base.counts["dim_service"]["loaded"], p.bucket_rows)
+    services = portion.rows
     ends = F.col("is_current") & F.col("_gone").isNotNull()
     closed = (services.join(gone.select("service_id", F.lit(True).alias("_gone")), "service_id", "left")
               .withColumn("valid_to", F.when(ends, F.lit(p.effective)).otherwise(F.col("valid_to")))
               .withColumn("is_current", F.col("is_current") & ~ends))
-    m.tables["dim_service"] = wh.write_version("dim_service", run_id, closed.select(*services.columns))
+    m.tables["dim_service"], _ = write_portion(wh, "dim_service", run_id, portion, closed.select(*services.columns), "service_id")
+    m.buckets["dim_service"] = portion.buckets
 
     facts = wh.read_table("fact_service", FACT_SCHEMA, base)
     removed = facts.join(gone, "service_id", "left_semi")

@@ -6,6 +6,7 @@ Layout under the warehouse root::
     staging/<table>/_current/load_date=.../<n>.json  numbered pointers; the newest names the current batch
     quarantine/<table>/...                           rejected rows, laid out the same way
     tables/<table>/run=<id>/...                      immutable versions of dimensions, fact, aggregate
+    tables/<dimension>/run=<id>/.../_bucket=<n>/     one folder per bucket of a large dimension
     _manifests/<seq>.json                            which version of every table is current
 
 Parquet files cannot be updated in place, and a plan must never overwrite a path it is reading, so a
@@ -45,6 +46,7 @@ class Manifest:
     max_keys: dict[str, int] = field(default_factory=dict)
     partition_counts: dict[str, dict[str, int]] = field(default_factory=dict)
     calendar_ranges: list[list[str]] = field(default_factory=list)
+    buckets: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(self.__dict__, sort_keys=True, indent=1)
