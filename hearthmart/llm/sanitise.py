@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
@@ -25,6 +27,8 @@ PATTERNS = {
 }
 #: Terms expected to meet a value so often by chance, over all pairs judged, from which on a pair is not believed.
 CHANCE = 0.05
+#: Bits of a table of marks, which every task gets whole: two megabytes.
+MARKS = 1 << 24
 
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", LongType()).add("end", LongType()))
 
@@ -75,6 +79,26 @@ def _words(text: str | None) -> set[str]:
     return {w.lower() for w in set(WORD.findall(text or ""))}
 
 
+def marks(keys: DataFrame, number: Column) -> np.ndarray:
+    """``MARKS`` bits, of which those at the rows' ``number`` modulo ``MARKS`` are set.
+
+    Rows whose bit isn't set have no partner in ``keys``, and needn't be shuffled to find that out.
+    """
+    place = F.pmod(number, F.lit(MARKS)).cast("long") + 1
+    rows = (keys.groupBy(F.bitmap_bucket_number(place).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    table = np.zeros((MARKS // 32768, 4096), np.uint8)
+    for r in rows:
+        table[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return table.ravel()
+
+
+def marked(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Whether the bits of ``numbers`` are set."""
+    places = numbers % MARKS
+    return (table[places >> 3] >> (places & 7) & 1).astype(bool)
+
+
 def revealing_terms(docs: DataFrame, holders: DataFrame, share: float) -> DataFrame:
     """``entity`` and ``terms``: words whose presence gives away a protected value.
 
@@ -90,7 +114,9 @@ def revealing_terms(docs: DataFrame, holders: DataFrame, share: float) -> DataFr
             found = Counter({"": len(batch)})
             for text in batch["text"]:
                 found.update(_words(text))
-            yield pd.DataFrame({"term": found.keys(), "n": found.values()})
+            counts = pd.DataFrame({"term": found.keys(), "n": found.values()})
+            numbers = np.fromiter((zlib.crc32(t.encode()) for t in found), np.int64, len(found))
+            yield counts[marked(met.value, numbers) | (counts["term"] == "")]
 
     values = holders.groupBy("entity").agg(F.count("*").alias("value_docs")).where("value_docs > 1")
     shared = stored(holders.join(values, "entity"), "shared-values")
@@ -98,10 +124,9 @@ def revealing_terms(docs: DataFrame, holders: DataFrame, share: float) -> DataFr
            .dropDuplicates(["_text"]).select("_text", F.explode(_terms_of("text")).alias("term")))
     together = stored(own.join(shared, "_text").groupBy("entity", "term").agg(
         F.count("*").alias("both"), F.first("value_docs").alias("value_docs")).where("both > 1"), "disclosure")
-    # Only words that met a value twice are counted over all documents. Their table is stored, so that
-    # Spark knows its size and sends it to the documents' words if it is small.
-    terms = stored(together.select("term").distinct().unionByName(docs.sparkSession.range(1).select(F.lit("").alias("term"))), "terms")
-    seen = stored(docs.select("text").mapInPandas(words, "term string, n long").join(terms, "term")
+    # Of the other documents' words, only those that met a value twice are counted.
+    met = docs.sparkSession.sparkContext.broadcast(marks(together, F.crc32("term")))
+    seen = stored(docs.select("text").mapInPandas(words, "term string, n long")
                   .groupBy("term").agg(F.sum("n").alias("term_docs")), "term-documents")
     total = seen.where("term = ''").agg(F.sum("term_docs")).first()[0] or 1
     judged = max(1, together.count())
@@ -123,12 +148,20 @@ def find_personal_data(docs: DataFrame, share: float = 0.8) -> DataFrame:
     have no spans. Repeated texts tell nothing new about a value. An existing ``spans`` is replaced.
     """
     holders = stored(docs.select(F.xxhash64("text").alias("_text"), F.explode(_entities("text")).alias("entity")).distinct(), "values")
-    # Few texts hold a value with revealing terms. Their table is stored, so its size is known when
-    # Spark plans the join, and texts are only shuffled if it is too large to broadcast.
     told = stored(holders.join(revealing_terms(docs, holders, share), "entity").groupBy("_text")
                   .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_terms")), "revealed")
-    return (docs.join(told, F.xxhash64("text") == F.col("_text"), "left")
-            .withColumn("spans", _spans("text", "_terms")).drop("_text", "_terms"))
+    # Few texts hold a value with revealing terms; only they are shuffled.
+    table = docs.sparkSession.sparkContext.broadcast(marks(told, F.col("_text")))
+
+    @F.pandas_udf("boolean")
+    def may_reveal(numbers: pd.Series) -> pd.Series:
+        return pd.Series(marked(table.value, numbers.to_numpy()))
+
+    number = F.xxhash64("text")
+    revealing = docs.where(may_reveal(number)).join(told, number == F.col("_text"), "left")
+    others = docs.where(~may_reveal(number)).withColumn("_terms", F.lit(None).cast("array<string>"))
+    return (revealing.drop("_text").unionByName(others)
+            .withColumn("spans", _spans("text", "_terms")).drop("_terms"))
 
 
 @F.pandas_udf(ArrayType(StringType()))
